@@ -2,8 +2,10 @@
 
 Each ``<query>.sql`` selects from the input tables or from three shared views:
 ``records`` (distinct bus records with ``obj``, the value when it is a JSON
-object), ``facts`` (valid notifications) and ``ledger`` (latest stored
-positions).  :func:`reference_sql` inlines the views a query uses.
+object), ``facts`` (valid notifications), ``ledger`` (latest stored
+positions), ``docs`` (distinct stored documents) and ``doc_reqs`` (distinct
+document requests with their bodies checked) and ``doc_tokens`` (search
+tokens per document field).  :func:`reference_sql` inlines the views a query uses.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-VIEWS = ("records", "facts", "ledger")
+VIEWS = ("records", "facts", "ledger", "docs", "doc_reqs", "doc_tokens")
 
 
 def _read(name: str) -> str:
@@ -31,8 +33,16 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Self-contained SQL for ``name`` over tables registered under their own names."""
     body = _strip_comments(_read(name)).strip()
-    ctes = [f"{v} AS (\n{_strip_comments(_read(v)).strip()}\n)" for v in VIEWS
-            if re.search(rf"\b{v}\b", body)]
+    texts = {v: _strip_comments(_read(v)).strip() for v in VIEWS}
+    needed: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for v in VIEWS:
+            if v not in needed and re.search(rf"\b{v}\b", text):
+                needed.add(v)
+                pending.append(texts[v])
+    ctes = [f"{v} AS (\n{texts[v]}\n)" for v in VIEWS if v in needed]
     if not ctes:
         return body
     if re.match(r"(?is)^with\s", body):
