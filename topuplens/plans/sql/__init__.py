@@ -16,6 +16,20 @@ from importlib import resources
 VIEWS = ("records", "facts", "ledger", "docs", "doc_reqs", "doc_tokens")
 
 
+# Queries whose result is by definition another query's result.
+SAME_AS = {
+    "stream_daily_overview": "daily_overview",
+    "stream_hourly_order_trend": "hourly_order_trend",
+    "stream_province_failure_ratio": "province_failure_ratio",
+    "stream_log_rejects": "log_rejects",
+    "stream_daily_counters_job": "daily_counters",
+    "batch_province_revenue_job": "province_hourly_revenue",
+    "province_failure_ratio_job": "province_failure_ratio",
+    "replace_top10_snapshot": "province_top10",
+    "merge_hourly_totals": "hourly_revenue",
+}
+
+
 def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
@@ -27,12 +41,12 @@ def _strip_comments(sql: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in VIEWS)
+    return sorted({n for n in names if n not in VIEWS} | set(SAME_AS))
 
 
 def reference_sql(name: str) -> str:
     """Self-contained SQL for ``name`` over tables registered under their own names."""
-    body = _strip_comments(_read(name)).strip()
+    body = _strip_comments(_read(SAME_AS.get(name, name))).strip()
     texts = {v: _strip_comments(_read(v)).strip() for v in VIEWS}
     needed: set[str] = set()
     pending = [body]

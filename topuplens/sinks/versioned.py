@@ -1,0 +1,102 @@
+"""Tables published together in atomic versions.
+
+Plain Parquet folders cannot be replaced or merged in place, and jobs often
+must publish several tables at once -- report totals together with the
+offsets they cover.  ``VersionedTables`` writes each new table version to a
+fresh folder that no reader uses yet, then appends one small file to a commit
+log naming the folders of every table in the new version.  A version is
+visible exactly when its commit file is: a job that dies before that leaves
+only unreferenced folders, and readers never see a half-written or empty
+table.  The log is an ordinary Parquet folder, so this works on any file
+system Spark writes to.  Folders of older versions are left in place for
+readers still using them; removing them is an operations decision.
+
+One writer per root is assumed (a streaming query's batch function runs on
+the driver, one batch at a time).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType(), False),
+    T.StructField("table", T.StringType(), False),
+    T.StructField("location", T.StringType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+class VersionedTables:
+    """A set of tables under ``root`` whose versions are committed together."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/_commits"
+        self._cache: tuple[int, dict[str, list[str]]] | None = None
+
+    def _latest(self) -> tuple[int, dict[str, list[str]]]:
+        if self._cache is not None:
+            return self._cache
+        try:
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
+            top = commits.agg(F.max("version")).first()[0]
+        except AnalysisException:
+            top = None
+        if top is None:
+            self._cache = (0, {})
+            return self._cache
+        rows = commits.where(F.col("version") == top).select("table", "location").collect()
+        tables: dict[str, list[str]] = {}
+        for r in rows:
+            tables.setdefault(r["table"], []).append(r["location"])
+        self._cache = (int(top), tables)
+        return self._cache
+
+    @property
+    def version(self) -> int:
+        """The latest committed version; 0 before the first commit."""
+        return self._latest()[0]
+
+    def tables(self) -> list[str]:
+        return sorted(self._latest()[1])
+
+    def read(self, table: str) -> DataFrame | None:
+        """The table as of the latest committed version, or None if it was never written."""
+        locations = self._latest()[1].get(table)
+        if not locations:
+            return None
+        return self.spark.read.parquet(*locations)
+
+    def commit(self, replace: dict[str, DataFrame] | None = None,
+               append: dict[str, DataFrame] | None = None) -> int:
+        """Write new contents and publish them as one version.
+
+        ``replace`` tables get a new folder holding exactly the given rows;
+        ``append`` tables keep their folders and gain one more.  Tables not
+        named carry over unchanged.
+        """
+        replace, append = dict(replace or {}), dict(append or {})
+        version, current = self._latest()
+        new_version = version + 1
+        token = uuid.uuid4().hex[:12]
+        tables = {t: list(locs) for t, locs in current.items()}
+        for name, df in list(replace.items()) + list(append.items()):
+            location = f"{self.root}/{name}/v{new_version:08d}-{token}"
+            df.write.mode("errorifexists").parquet(location)
+            if name in replace:
+                tables[name] = [location]
+            else:
+                tables.setdefault(name, []).append(location)
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(new_version, t, loc, now) for t, locs in sorted(tables.items()) for loc in locs]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+        self._cache = (new_version, tables)
+        return new_version
