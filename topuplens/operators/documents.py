@@ -34,7 +34,8 @@ DOC_SCHEMA = T.StructType(
     + [T.StructField("version", T.LongType(), False)]
 )
 
-_NEVER = F.lit(-(2 ** 62)).cast("long")
+# Sequence number below every real one.
+NEVER_SEQ = -(2 ** 62)
 
 
 def body_map(c) -> Column:
@@ -145,7 +146,7 @@ def apply_requests(docs: DataFrame, requests: DataFrame, actions=None) -> DataFr
     stored_keys = store.select(*DOC_KEY, F.lit(True).alias("__stored"))
     reqs1 = _join_keys(_join_keys(reqs, deletes), stored_keys)
     missing_at_start = F.col("__del").isNotNull() | F.col("__stored").isNull()
-    after_delete = F.col("seq") > F.coalesce(F.col("__del"), _NEVER)
+    after_delete = F.col("seq") > F.coalesce(F.col("__del"), F.lit(NEVER_SEQ).cast("long"))
 
     # 2. First (re)creating request after the last delete, when the key is missing then.
     creates = ((act == "index") & m_ok) | ((act == "upsert") & u_ok)
