@@ -42,6 +42,13 @@ def unapplied(records: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(keep).drop("__topic", "__partition", "__next")
 
 
+def applied_flag(records: DataFrame, ledger: DataFrame, out: str = "applied") -> DataFrame:
+    """Records with a flag: true when the ledger says they were applied already."""
+    joined = _with_ledger(records, ledger)
+    flag = F.col("offset") < F.coalesce(F.col("__next"), F.lit(0).cast("long"))
+    return joined.withColumn(out, flag).drop("__topic", "__partition", "__next")
+
+
 def resume_from_offsets(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """Distinct records not yet applied according to the (latest) ledger."""
     fresh = unapplied(records.select(*RECORD_KEY, "value"), latest_ledger(ledger))

@@ -215,12 +215,31 @@ def latency_quantiles_approx(facts: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def daily_distinct_phones_approx(facts: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct phone numbers per date (HyperLogLog++, mergeable map-side)."""
+# HLL sketch size: 2**16 buckets, a relative standard error near 0.4%.
+HLL_LG_K = 16
+
+
+def phone_sketches(facts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per date, a mergeable HyperLogLog sketch of the phone numbers topped up.
+
+    Sketches of different batches or days combine with ``hll_union_agg``, so
+    streams and longer periods never revisit the facts.
+    """
     return (
         facts.where(F.col("phoneno").isNotNull())
         .groupBy("date")
-        .agg(F.approx_count_distinct("phoneno", rsd).alias("phones"))
+        .agg(F.hll_sketch_agg("phoneno", lg_k).alias("sketch"))
+    )
+
+
+def daily_distinct_phones_approx(facts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct phone numbers per date from HyperLogLog sketches.
+
+    Each task builds one compact sketch per date and only sketches shuffle;
+    the estimate is within about 0.4% (one standard error) of the exact count.
+    """
+    return phone_sketches(facts, lg_k).select(
+        "date", F.hll_sketch_estimate("sketch").cast("long").alias("phones")
     )
 
 

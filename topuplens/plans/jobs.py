@@ -16,7 +16,7 @@ from topuplens.operators import documents as dx
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
 from topuplens.operators.facts import build_facts, rejects
-from topuplens.operators.offsets import latest_ledger, unapplied
+from topuplens.operators.offsets import applied_flag, latest_ledger
 from topuplens.plans.common import load_facts
 from topuplens.sinks.tables import append_report, merge_additive, publish_lines
 from topuplens.sinks.versioned import VersionedTables
@@ -95,15 +95,20 @@ def merge_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_messages(spark, tables_dir)
     ledger = latest_ledger(read_ledger(spark, tables_dir))
     provinces = read_provinces(spark, tables_dir)
-    facts = build_facts(records, provinces)
-    fresh = unapplied(facts, ledger)
-    applied = facts.join(fresh.select("topic", "partition", "offset"), ["topic", "partition", "offset"],
-                         "left_anti")
+    flagged = applied_flag(build_facts(records, provinces), ledger)
+    # One pass over the facts: hourly totals split by whether the ledger covers them.
+    split = (
+        flagged.where(F.col("success"))
+        .groupBy("date", "hour", "applied")
+        .agg(F.count(F.lit(1)).alias("successes"), F.sum("fee").alias("fee"))
+        .persist()
+    )
     store = VersionedTables(spark, run_dir(spark, "hourly_totals"))
-    store.commit(replace={"hourly_totals": rp.hourly_revenue(applied)})
-    merged = merge_additive(store.read("hourly_totals"), rp.hourly_revenue(fresh), ["date", "hour"],
-                            ["successes", "fee"])
+    store.commit(replace={"hourly_totals": split.where(F.col("applied")).drop("applied")})
+    delta = split.where(~F.col("applied")).drop("applied")
+    merged = merge_additive(store.read("hourly_totals"), delta, ["date", "hour"], ["successes", "fee"])
     store.commit(replace={"hourly_totals": merged})
+    split.unpersist()
     return store.read("hourly_totals").select("date", "hour", "successes", "fee")
 
 

@@ -18,9 +18,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than task slots.
+
+    A single large row group or a handful of files would leave the JSON
+    parsing to one or two tasks; spreading the rows lets every core parse.
+    Large inputs already have more splits than slots and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus records: topic, partition, offset, value (a JSON log line), arrival_time."""
-    return read_table(spark, tables_dir, "topup_messages")
+    return spread_across_cores(read_table(spark, tables_dir, "topup_messages"))
 
 
 def read_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
