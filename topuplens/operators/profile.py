@@ -58,49 +58,50 @@ _SEGMENT_SCHEMA = T.StructType([
     T.StructField("__lo", T.LongType(), True),
     T.StructField("__hi", T.LongType(), True),
     T.StructField("__gap", T.LongType(), True),
+    T.StructField("__n", T.LongType(), True),
 ])
+_SEGMENT_COLUMNS = ["__key", "__lo", "__hi", "__gap", "__n"]
 
 
 def _segments(batches):
-    """Summarise runs of sorted (key, value) rows: first, last and largest inner step.
+    """Summarise runs of sorted (key, value, multiplicity) rows.
 
     Input batches come from one range partition, sorted by key then value, so
-    a key's rows are contiguous; one summary row per key and partition leaves.
+    a key's rows are contiguous; one row per key and partition leaves with
+    the first and last value, the largest step between neighbours and the
+    number of input rows.
     """
     import numpy as np
     import pandas as pd
 
-    open_key, open_lo, open_hi, open_gap, have = None, None, None, None, False
+    current = None  # [key, lo, hi, gap, n] of the run still open
     for pdf in batches:
         if pdf.empty:
             continue
         keys = pdf["__key"].to_numpy(dtype=object)
         vals = pdf["__v"].to_numpy(dtype="int64")
-        # Start of each run of equal keys within this batch.
+        mult = pdf["__m"].to_numpy(dtype="int64")
         change = np.ones(len(keys), dtype=bool)
         if len(keys) > 1:
             change[1:] = keys[1:] != keys[:-1]
         starts = np.flatnonzero(change)
         ends = np.append(starts[1:], len(keys))
         steps = np.diff(vals)
-        out = []
+        done = []
         for s, e in zip(starts, ends):
-            k = keys[s]
-            lo, hi = int(vals[s]), int(vals[e - 1])
+            k, lo, hi, n = keys[s], int(vals[s]), int(vals[e - 1]), int(mult[s:e].sum())
             gap = int(steps[s:e - 1].max()) if e - s > 1 else None
-            if have and k == open_key:
-                step = lo - open_hi
-                g = [x for x in (open_gap, gap, step) if x is not None]
-                open_hi, open_gap = hi, max(g) if g else None
+            if current is not None and current[0] == k:
+                found = [g for g in (current[3], gap, lo - current[2]) if g is not None]
+                current[2], current[3], current[4] = hi, max(found), current[4] + n
                 continue
-            if have:
-                out.append((open_key, open_lo, open_hi, open_gap))
-            open_key, open_lo, open_hi, open_gap, have = k, lo, hi, gap, True
-        if out:
-            yield pd.DataFrame(out, columns=["__key", "__lo", "__hi", "__gap"])
-    if have:
-        yield pd.DataFrame([(open_key, open_lo, open_hi, open_gap)],
-                           columns=["__key", "__lo", "__hi", "__gap"])
+            if current is not None:
+                done.append(tuple(current))
+            current = [k, lo, hi, gap, n]
+        if done:
+            yield pd.DataFrame(done, columns=_SEGMENT_COLUMNS)
+    if current is not None:
+        yield pd.DataFrame([tuple(current)], columns=_SEGMENT_COLUMNS)
 
 
 def max_gap(df: DataFrame, column: str, keys=(), out: str = "gap") -> DataFrame:
@@ -108,30 +109,34 @@ def max_gap(df: DataFrame, column: str, keys=(), out: str = "gap") -> DataFrame:
 
     ``column`` is a long (use epoch milliseconds for times).  Equal values
     give 0; a key with fewer than two rows gives null; with no keys the result
-    is one row.  Exact and skew-proof: values are made distinct (a hot value
-    collapses to one row), range-partitioned on (key, value) so no partition
-    is larger than its share, summarised per partition in sorted order, and
-    the summaries -- one per key and partition -- are stitched with a lag.
+    is one row.  Exact and skew-proof: values collapse to (value,
+    multiplicity) with map-side combining, so a hot value is one row; the
+    rows are range-partitioned on (key, value), so no partition exceeds its
+    share even when one key holds most rows; each sorted partition is
+    summarised in one vectorised pass; and the summaries -- one per key and
+    partition -- are stitched with a ``lag``.
     """
     keys = list(keys)
-    key_col = F.to_json(F.struct(*keys)) if keys else F.lit("")
-    rows = df.select(*keys, key_col.alias("__key"), F.col(column).cast("long").alias("__v")).where(
+    key_type = T.StructType([df.schema[k] for k in keys])
+    key_col = F.to_json(F.struct(*keys)) if keys else F.lit("{}")
+    rows = df.select(key_col.alias("__key"), F.col(column).cast("long").alias("__v")).where(
         F.col("__v").isNotNull()
     )
-    counts = rows.groupBy(*keys, "__key").agg(F.count(F.lit(1)).alias("__n"))
-    distinct = rows.select("__key", "__v").distinct()
+    distinct = rows.groupBy("__key", "__v").agg(F.count(F.lit(1)).alias("__m"))
     ordered = distinct.repartitionByRange("__key", "__v").sortWithinPartitions("__key", "__v")
     segments = ordered.mapInPandas(_segments, _SEGMENT_SCHEMA)
     w = Window.partitionBy("__key").orderBy("__lo")
     stitched = segments.withColumn("__step", F.col("__lo") - F.lag("__hi").over(w))
-    best = stitched.groupBy("__key").agg(F.greatest(F.max("__gap"), F.max("__step")).alias("__best"))
-    result = counts.join(best, "__key", "left").select(
-        *keys,
-        F.when(F.col("__n") < 2, F.lit(None).cast("long"))
+    best = stitched.groupBy("__key").agg(
+        F.greatest(F.max("__gap"), F.max("__step")).alias("__best"), F.sum("__n").alias("__n")
+    )
+    gap = (
+        F.when(F.coalesce(F.col("__n"), F.lit(0)) < 2, F.lit(None).cast("long"))
         .otherwise(F.coalesce(F.col("__best"), F.lit(0).cast("long")))
-        .alias(out),
+        .alias(out)
     )
-    if not keys:
-        one = df.sparkSession.range(1).select(F.lit(1).alias("__one"))
-        result = one.join(result.withColumn("__one", F.lit(1)), "__one", "left").select(out)
-    return result
+    if keys:
+        parsed = F.from_json("__key", key_type)
+        return best.select(*[parsed[k].alias(k) for k in keys], gap)
+    one = df.sparkSession.range(1).select(F.lit("{}").alias("__key"))
+    return one.join(best, "__key", "left").select(gap)

@@ -185,17 +185,16 @@ def late_arrival_profile(facts: DataFrame) -> DataFrame:
 def duplicate_order_notifications(facts: DataFrame) -> DataFrame:
     """Orders notified by two or more distinct records, with their identities.
 
-    Two aggregations: the first counts notices per order with map-side
-    combining, so a hot order id never gathers its rows; identities are
-    gathered only for orders that really repeat.
+    One aggregation with map-side combining; each order's identities are
+    gathered into its result row, which the output needs whole.
     """
     ident = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     with_id = facts.where(F.col("orderId").isNotNull()).select("orderId", ident.alias("record"))
-    repeated = with_id.groupBy("orderId").agg(F.count(F.lit(1)).alias("notices")).where(F.col("notices") >= 2)
     return (
-        with_id.join(repeated, "orderId", "left_semi")
-        .groupBy("orderId")
-        .agg(F.count(F.lit(1)).alias("notices"), F.array_sort(F.collect_list("record")).alias("offsets"))
+        with_id.groupBy("orderId")
+        .agg(F.count(F.lit(1)).alias("notices"), F.collect_list("record").alias("offsets"))
+        .where(F.col("notices") >= 2)
+        .select("orderId", "notices", F.array_sort("offsets").alias("offsets"))
     )
 
 
@@ -243,6 +242,15 @@ def daily_distinct_phones_approx(facts: DataFrame, lg_k: int = HLL_LG_K) -> Data
     )
 
 
+def daily_counter_rows(facts: DataFrame) -> DataFrame:
+    """Counters from one pass over facts: hourly measures, rolled up to days."""
+    hourly = overview_measures(facts, keys=("date", "hour"))
+    daily = hourly.groupBy("date").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("orders", "successes", "fee", "latency_ms", "timed")]
+    )
+    return counter_rows(finish_overview(daily), hourly.select("date", "hour", "orders", "successes"))
+
+
 def counter_rows(overview: DataFrame, trend: DataFrame) -> DataFrame:
     """Daily and hourly totals as key/field/value counters.
 

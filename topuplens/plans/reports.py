@@ -136,8 +136,7 @@ def singleton_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = load_facts(spark, tables_dir)
-    return rp.counter_rows(rp.daily_overview(facts), rp.hourly_order_trend(facts))
+    return rp.daily_counter_rows(load_facts(spark, tables_dir))
 
 
 def province_daily_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

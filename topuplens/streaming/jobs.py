@@ -44,12 +44,18 @@ class StreamReport:
 
 
 def report_update(provinces: DataFrame, report: StreamReport):
-    """The batch function body for :class:`~topuplens.streaming.ledgered.LedgeredJob`."""
+    """The batch function body for :class:`~topuplens.streaming.ledgered.LedgeredJob`.
+
+    The batch's facts are parsed once and cached until the commit has written
+    every table built from them.
+    """
 
     def update(fresh: DataFrame, store: VersionedTables) -> dict:
         replace: dict[str, DataFrame] = {}
+        release: list[DataFrame] = []
         if report.totals or report.derived:
-            facts = build_facts(fresh, provinces, extra_fields=report.extra_fields, dedupe=False)
+            facts = build_facts(fresh, provinces, extra_fields=report.extra_fields, dedupe=False).persist()
+            release.append(facts)
             merged = {
                 t.name: merge_additive(store.read(t.name), t.delta(facts), t.keys, t.measures, t.maxima)
                 for t in report.totals
@@ -60,7 +66,7 @@ def report_update(provinces: DataFrame, report: StreamReport):
         append = {}
         if report.quarantine:
             append[report.quarantine] = rejects(fresh, dedupe=False)
-        return {"replace": replace, "append": append}
+        return {"replace": replace, "append": append, "release": release}
 
     return update
 

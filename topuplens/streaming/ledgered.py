@@ -19,10 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from topuplens.operators.offsets import advance_ledger, unapplied
 from topuplens.schema import LEDGER_SCHEMA, RECORD_KEY
 from topuplens.sinks.versioned import VersionedTables
+from topuplens.sources.tables import spread_across_cores
 
 LEDGER = "ledger"
 
-# update(fresh_records, store) -> {"replace": {...}, "append": {...}}
+# update(fresh_records, store) -> {"replace": {...}, "append": {...}, "release": [cached frames]}
 Update = Callable[[DataFrame, VersionedTables], dict]
 
 
@@ -53,8 +54,9 @@ class LedgeredJob:
     def process(self, batch: DataFrame, batch_id: int | None = None) -> bool:
         """Apply one batch of records; returns whether a new version was committed."""
         ledger = self.ledger()
-        fresh = unapplied(batch.select(*RECORD_KEY, "value", "arrival_time"), ledger)
-        fresh = fresh.dropDuplicates(list(RECORD_KEY)).persist()
+        batch = spread_across_cores(batch.select(*RECORD_KEY, "value", "arrival_time"))
+        fresh = unapplied(batch, ledger).dropDuplicates(list(RECORD_KEY)).persist()
+        changes: dict = {}
         try:
             if fresh.isEmpty():
                 return False
@@ -64,6 +66,8 @@ class LedgeredJob:
             self.store.commit(replace=replace, append=changes.get("append"))
             return True
         finally:
+            for df in changes.get("release", []):
+                df.unpersist()
             fresh.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, trigger: dict | None = None,
