@@ -113,7 +113,7 @@ def fact_rows(records: DataFrame, extra_fields=(), carry=()) -> DataFrame:
         F.when(success, requested).otherwise(F.lit(0).cast("long")).alias("fee"),
         F.when(success, latency).otherwise(F.lit(0).cast("long")).alias("latency_ms"),
         *[F.col(n) for n, _ in _carry_columns(carry)],
-        *[log[f].alias(f) for f in extra_fields if f not in FACT_FIELDS],
+        *[log[f].alias(f) for f in dict.fromkeys(extra_fields) if f != "provinceCode"],
     )
 
 

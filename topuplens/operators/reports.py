@@ -145,6 +145,24 @@ def province_daily_latency(facts: DataFrame) -> DataFrame:
     )
 
 
+def failure_code_hourly(facts: DataFrame) -> DataFrame:
+    """Failed notifications per date, hour and result code (bussinessRst exactly as logged)."""
+    return (
+        facts.where(~F.col("success"))
+        .groupBy("date", "hour", F.col("bussinessRst").alias("result_code"))
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+
+
+def channel_daily_revenue(facts: DataFrame) -> DataFrame:
+    """Orders, successes and success fee per date and decoded sales channel (column ``channel``)."""
+    return facts.groupBy("date", "channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("success")).alias("successes"),
+        F.sum("fee").alias("fee"),
+    )
+
+
 def institution_daily_revenue(facts: DataFrame, default: str = "未知") -> DataFrame:
     """Successes and fee per date and payment institution (gateway_id as given)."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topuplens.operators import profile as pf
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
-from topuplens.operators.dims import decode_codes, unique_codes
+from topuplens.operators.dims import decode_codes
 from topuplens.operators.records import classify_payment
 from topuplens.plans.common import load_facts
 from topuplens.schema import UNKNOWN
@@ -73,6 +73,7 @@ def decode_code_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     stack = ", ".join(f"'{d}', {f}" for d, f in CODE_DIMENSIONS)
     long = facts.select(F.expr(f"stack({len(CODE_DIMENSIONS)}, {stack})").alias("dimension", "code"))
     codes = read_code_tables(spark, tables_dir)
+    # One name per (table, code): the smallest where a code is listed twice.
     dim = codes.groupBy("table_name", "code").agg(F.min("name").alias("name"))
     dim = dim.select(F.concat_ws("\u0001", "table_name", "code").alias("code"), "name")
     keyed = long.withColumn("__k", F.concat_ws("\u0001", "dimension", "code"))
@@ -174,3 +175,16 @@ def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_distinct_phones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.daily_distinct_phones_approx(load_facts(spark, tables_dir, extra_fields=["phoneno"]))
+
+
+def failure_code_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per day, hour and result code: which codes drive a failure spike."""
+    return rp.failure_code_hourly(load_facts(spark, tables_dir, extra_fields=["bussinessRst"]))
+
+
+def channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, successes and fee per day and sales channel decoded through the channel code table."""
+    facts = load_facts(spark, tables_dir, extra_fields=["channelCode"])
+    codes = read_code_tables(spark, tables_dir).where(F.col("table_name") == "channel")
+    channels = codes.groupBy("code").agg(F.min("name").alias("name"))
+    return rp.channel_daily_revenue(decode_codes(facts, "channelCode", channels, "channel", default=UNKNOWN))
