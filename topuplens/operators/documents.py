@@ -38,6 +38,11 @@ DOC_SCHEMA = T.StructType(
 NEVER_SEQ = -(2 ** 62)
 
 
+def create_collection(spark, target: str, schema=DOC_SCHEMA) -> None:
+    """Create an empty document collection at ``target``; fails if it already exists."""
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(target)
+
+
 def body_map(c) -> Column:
     """A JSON body as map<string,string>; null unless it is a JSON object."""
     c = F.col(c) if isinstance(c, str) else c

@@ -132,6 +132,21 @@ def build_facts(records: DataFrame, provinces: DataFrame, extra_fields=(), carry
     return decode_codes(rows, "provinceCode", provinces, "province").drop("provinceCode")
 
 
+def filter_outcome(facts: DataFrame, success: bool) -> DataFrame:
+    """Only successful facts, or only failed ones."""
+    return facts.where(F.col("success") == F.lit(success))
+
+
+def with_record_id(records: DataFrame, out: str = "record_id") -> DataFrame:
+    """Records with their identity as 'topic:partition:offset' for display and lineage.
+
+    The separator keeps partition 1 offset 11 apart from partition 11 offset 1;
+    joins and deduplication use the three columns themselves.
+    """
+    ident = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.withColumn(out, ident)
+
+
 def stream_facts(facts: DataFrame) -> DataFrame:
     """The fact columns in their published order."""
     return facts.select(

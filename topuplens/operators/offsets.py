@@ -42,6 +42,24 @@ def unapplied(records: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(keep).drop("__topic", "__partition", "__next")
 
 
+def starting_offsets_json(ledger: DataFrame, max_rows: int = LEDGER_BROADCAST_ROWS) -> str:
+    """Kafka ``startingOffsets`` JSON (``{"topic": {"0": 42}}``) from a ledger.
+
+    The ledger holds one row per bus partition, a number fixed by the topic
+    layout; it is read on the driver only after checking that bound.
+    """
+    import json
+
+    latest = latest_ledger(ledger)
+    rows = latest.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"ledger has more than {max_rows} partitions")
+    spec: dict[str, dict[str, int]] = {}
+    for r in rows:
+        spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
+    return json.dumps(spec, sort_keys=True)
+
+
 def applied_flag(records: DataFrame, ledger: DataFrame, out: str = "applied") -> DataFrame:
     """Records with a flag: true when the ledger says they were applied already."""
     joined = _with_ledger(records, ledger)

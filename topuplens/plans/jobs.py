@@ -18,7 +18,7 @@ from topuplens.operators import reports as rp
 from topuplens.operators.facts import build_facts, rejects
 from topuplens.operators.offsets import applied_flag, latest_ledger
 from topuplens.plans.common import load_facts
-from topuplens.sinks.tables import append_report, merge_additive, publish_lines
+from topuplens.sinks.tables import append_report, merge_additive, publish_lines, replace_snapshot
 from topuplens.sinks.versioned import VersionedTables
 from topuplens.sources import (
     read_doc_requests,
@@ -84,7 +84,7 @@ def replace_top10_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the latest top-10 ranking as a new version of the snapshot table."""
     use_utc(spark)
     store = VersionedTables(spark, run_dir(spark, "top10_snapshot"))
-    store.commit(replace={"top10": rk.province_top10(load_facts(spark, tables_dir))})
+    replace_snapshot(rk.province_top10(load_facts(spark, tables_dir)), store, "top10")
     return store.read("top10")
 
 

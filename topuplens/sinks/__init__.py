@@ -1,6 +1,8 @@
 """Writers: report appends, atomic table versions, additive merges, counters and messages."""
 
-from topuplens.sinks.tables import append_report, merge_additive, publish_lines, to_counters
+from topuplens.sinks.tables import append_report, merge_additive, publish_lines, replace_snapshot, to_counters
 from topuplens.sinks.versioned import VersionedTables
 
-__all__ = ["append_report", "merge_additive", "publish_lines", "to_counters", "VersionedTables"]
+__all__ = [
+    "append_report", "merge_additive", "publish_lines", "replace_snapshot", "to_counters", "VersionedTables",
+]

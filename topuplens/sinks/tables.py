@@ -20,6 +20,15 @@ def append_report(df: DataFrame, target: str, fmt: str = "parquet", jdbc: dict |
         df.write.mode("append").format(fmt).save(target)
 
 
+def replace_snapshot(df: DataFrame, store, table: str) -> int:
+    """Replace ``table`` of a :class:`VersionedTables` store with ``df`` in one atomic version.
+
+    Readers see the previous snapshot until the new one is complete, never an
+    empty or partial table.  Returns the new version number.
+    """
+    return store.commit(replace={table: df})
+
+
 def merge_additive(current: DataFrame | None, delta: DataFrame, keys, measures,
                    maxima=()) -> DataFrame:
     """Add ``delta`` into ``current``: new keys are inserted, existing keys add measures.
