@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from topuplens.schema import UNKNOWN
 
-# Largest dimension shipped to every task.  Code tables hold tens of rows;
-# anything above this is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension shipped to every executor (about 10 MB of short codes and
+# names).  Code tables hold tens of rows; anything above this is joined with a
+# shuffle instead.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -26,8 +26,9 @@ DOC_KEY = ("collection", "doc_type", "doc_key")
 BODY_FIELDS = ("id", "title", "content")
 DOC_COLUMNS = DOC_KEY + BODY_FIELDS + ("version",)
 
-# Per-key summaries joined back to requests are broadcast up to this many rows.
-KEY_BROADCAST_ROWS = 2_000_000
+# Per-key summaries joined back to requests are broadcast up to this many rows
+# (about 20 MB); larger ones are shuffle-joined, with adaptive skew splitting.
+KEY_BROADCAST_ROWS = 200_000
 
 DOC_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), c not in DOC_KEY) for c in DOC_KEY + BODY_FIELDS]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.timefmt import compact_date, compact_time_part, compact_timestamp, elapsed_ms
 from topuplens.functions.values import parse_amount
 from topuplens.operators.dims import decode_codes
-from topuplens.operators.records import is_json_object, parsed_log
+from topuplens.operators.records import evaluate_once, is_json_object, parsed_log
 from topuplens.schema import NOTIFY_SERVICE, RECORD_KEY, SUCCESS_CODE
 
 # Log fields every fact needs.
@@ -61,40 +61,59 @@ def _carry_columns(carry) -> list[tuple[str, Column]]:
 def checked_records(records: DataFrame, extra_fields=(), carry=()) -> DataFrame:
     """Every record with its parsed fields and a ``status`` (null for facts).
 
-    Each line is parsed once.  The parse is wrapped in a one-element
-    ``inline`` so the optimizer cannot copy it into every later filter
-    condition that reads a field (a plain projection would be inlined into
-    the pushed-down filter, parsing the line once per reference).
+    Each line is parsed once (see
+    :func:`~topuplens.operators.records.evaluate_once`); a plain projection
+    would be inlined into the pushed-down validity filter, parsing the line
+    once per field reference.
     """
     fields = tuple(dict.fromkeys(FACT_FIELDS + tuple(extra_fields)))
-    log = parsed_log(F.col("value"), fields)
     carried = [c.alias(n) for n, c in _carry_columns(carry)]
-    parsed = records.select(
-        *RECORD_KEY, *carried, F.col("value"), F.inline(F.array(F.struct(log.alias("log"))))
-    )
+    parsed = evaluate_once(records, [*RECORD_KEY, *carried, F.col("value")],
+                           log=parsed_log(F.col("value"), fields))
     return parsed.withColumn("status", _status(F.col("log")))
 
 
+def _is_reject(status: Column) -> Column:
+    return status.isNotNull() & (status != F.lit(OTHER_SERVICE))
+
+
+def rejects_from_checked(checked: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Rejects of already checked records (see :func:`checked_records`)."""
+    out = checked.where(_is_reject(F.col("status"))).select(
+        *RECORD_KEY, F.col("status").alias("reason"), F.col("value").alias("raw")
+    )
+    return out.dropDuplicates(list(RECORD_KEY)) if dedupe else out
+
+
 def rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records that cannot become facts, one reason each; ``raw`` is the value unchanged.
 
     Records naming another service are not rejects.
     """
-    out = (
-        checked_records(records)
-        .where(F.col("status").isNotNull() & (F.col("status") != F.lit(OTHER_SERVICE)))
-        .select(*RECORD_KEY, F.col("status").alias("reason"), F.col("value").alias("raw"))
-    )
-    return out.dropDuplicates(list(RECORD_KEY)) if dedupe else out
+    return rejects_from_checked(checked_records(records), dedupe)
 
 
-def fact_rows(records: DataFrame, extra_fields=(), carry=()) -> DataFrame:
+def narrow_checked(checked: DataFrame) -> DataFrame:
+    """Checked records keeping the raw line only for rejects.
+
+    Jobs that need both facts and rejects stage this (with a reliable
+    checkpoint) so every line is parsed once and only the few rejected
+    lines are carried whole.
+    """
+    raw = F.when(_is_reject(F.col("status")), F.col("value"))
+    return checked.withColumn("value", raw)
+
+
+def fact_rows(records: DataFrame, extra_fields=(), carry=(), checked: DataFrame | None = None) -> DataFrame:
     """Valid notifications as narrow rows, before copies collapse and regions decode.
 
     Columns: identity, event_time, date, hour, minute, provinceCode, success,
     requested_fee, fee, latency_ms, then ``carry`` columns and ``extra_fields``.
+    ``checked`` reuses records already checked with the same fields.
     """
-    c = checked_records(records, extra_fields, carry).where(F.col("status").isNull())
+    if checked is None:
+        checked = checked_records(records, extra_fields, carry)
+    c = checked.where(F.col("status").isNull())
     log = F.col("log")
     rid = log["requestId"]
     event_time = compact_timestamp(rid)
@@ -117,16 +136,17 @@ def fact_rows(records: DataFrame, extra_fields=(), carry=()) -> DataFrame:
     )
 
 
-def build_facts(records: DataFrame, provinces: DataFrame, extra_fields=(), carry=(),
-                dedupe: bool = True) -> DataFrame:
+def build_facts(records: DataFrame | None, provinces: DataFrame, extra_fields=(), carry=(),
+                dedupe: bool = True, checked: DataFrame | None = None) -> DataFrame:
     """The fact table: one row per distinct valid notification, region decoded.
 
     ``provinces`` maps code to name; unknown or absent codes become '未知'.
     ``extra_fields`` are further log fields to carry (as text) and ``carry``
     further record columns (such as ``arrival_time``).  Streaming callers pass
     ``dedupe=False`` and collapse copies in their own stateful step.
+    ``checked`` passes records already run through :func:`checked_records`.
     """
-    rows = fact_rows(records, extra_fields, carry)
+    rows = fact_rows(records, extra_fields, carry, checked)
     if dedupe:
         rows = rows.dropDuplicates(list(RECORD_KEY))
     return decode_codes(rows, "provinceCode", provinces, "province").drop("provinceCode")
@@ -167,7 +187,7 @@ def request_time_fields(records: DataFrame) -> DataFrame:
     """Epoch ms, compact date, hour and minute of each distinct record's requestId."""
     log = parsed_log(F.col("value"), ("requestId",))
     rid = F.when(is_json_object(log), log["requestId"])
-    rows = records.select(*RECORD_KEY, rid.alias("rid")).where(F.col("rid").isNotNull())
+    rows = evaluate_once(records, RECORD_KEY, rid=rid).where(F.col("rid").isNotNull())
     ts = compact_timestamp(F.col("rid"))
     out = rows.select(
         *RECORD_KEY,
@@ -186,10 +206,12 @@ def notify_latency(records: DataFrame) -> DataFrame:
     receiveNotifyTime minus request time in ms; negative values stay; null
     when the notification time is absent or invalid.
     """
-    log = parsed_log(F.col("value"), ("serviceName", "requestId", "receiveNotifyTime"))
+    parsed = evaluate_once(records, RECORD_KEY,
+                           log=parsed_log(F.col("value"), ("serviceName", "requestId", "receiveNotifyTime")))
+    log = F.col("log")
     start = compact_timestamp(log["requestId"])
     keep = is_json_object(log) & (log["serviceName"] == F.lit(NOTIFY_SERVICE)) & start.isNotNull()
-    out = records.where(keep).select(
+    out = parsed.where(keep).select(
         *RECORD_KEY, elapsed_ms(start, compact_timestamp(log["receiveNotifyTime"])).alias("latency_ms")
     )
     return out.dropDuplicates(list(RECORD_KEY))

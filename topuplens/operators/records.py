@@ -16,6 +16,18 @@ from topuplens.schema import CORRUPT_COLUMN, LOG_FIELDS, NOTIFY_SERVICE, RECORD_
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
+def evaluate_once(df: DataFrame, keep, **exprs: Column) -> DataFrame:
+    """``keep`` columns plus ``exprs`` computed exactly once per row.
+
+    The expressions sit in a one-element ``inline``, which the optimizer
+    treats as a barrier: a later filter on their results cannot be pushed
+    below it and copied into one evaluation per reference.  Used for the
+    JSON parses, the costliest step of every job.
+    """
+    packed = F.struct(*[e.alias(n) for n, e in exprs.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record identity; copies of a redelivered record collapse."""
     return records.dropDuplicates(list(RECORD_KEY))
@@ -36,11 +48,11 @@ def parse_logs(records: DataFrame, fields=LOG_FIELDS, keep=("topic", "partition"
 
     Fields of a line that is not a JSON object are all null.
     """
-    log = parsed_log(F.col("value"), fields)
-    obj = is_json_object(log)
+    parsed = evaluate_once(records, keep, log=parsed_log(F.col("value"), fields))
+    obj = is_json_object(F.col("log"))
     cols = [F.col(c) for c in keep] + [(~obj).alias("corrupt")]
-    cols += [F.when(obj, log[f]).alias(f) for f in fields]
-    return records.select(*cols)
+    cols += [F.when(obj, F.col("log")[f]).alias(f) for f in fields]
+    return parsed.select(*cols)
 
 
 def log_lines(records: DataFrame) -> DataFrame:
@@ -50,9 +62,11 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 def filter_service(records: DataFrame, name: str = NOTIFY_SERVICE) -> DataFrame:
     """Records whose JSON object names exactly ``name`` as serviceName (case and spaces count)."""
-    log = parsed_log(F.col("value"), ("serviceName",))
+    parsed = evaluate_once(records, [F.col(c) for c in records.columns],
+                           __log=parsed_log(F.col("value"), ("serviceName",)))
+    log = F.col("__log")
     keep = is_json_object(log) & (log["serviceName"] == F.lit(name))
-    return records.where(keep)
+    return parsed.where(keep).drop("__log")
 
 
 def recharge_notifications(records: DataFrame) -> DataFrame:
@@ -67,7 +81,11 @@ def classify_payment(value: Column) -> Column:
     ``rateoperateid`` key; else 1 (mobile with promotion).  A key holding JSON
     null counts as present.  Null when the text is not a JSON object.
     """
-    keys = F.json_object_keys(value)
+    return kind_from_keys(F.json_object_keys(value))
+
+
+def kind_from_keys(keys: Column) -> Column:
+    """Payment kind from an array of object keys (see :func:`classify_payment`)."""
     return (
         F.when(keys.isNull(), F.lit(None).cast("int"))
         .when(~F.array_contains(keys, "gateway_id"), F.lit(3))
@@ -78,8 +96,9 @@ def classify_payment(value: Column) -> Column:
 
 def payment_kinds(records: DataFrame) -> DataFrame:
     """Kind of every distinct record whose value is a JSON object."""
-    kinds = records.select(*RECORD_KEY, classify_payment(F.col("value")).alias("kind"))
-    return distinct_records(kinds.where(F.col("kind").isNotNull()))
+    keyed = evaluate_once(records, RECORD_KEY, keys=F.json_object_keys(F.col("value")))
+    kinds = keyed.where(F.col("keys").isNotNull()).select(*RECORD_KEY, kind_from_keys(F.col("keys")).alias("kind"))
+    return distinct_records(kinds)
 
 
 def json_field_values(records: DataFrame, fields) -> DataFrame:
@@ -88,20 +107,19 @@ def json_field_values(records: DataFrame, fields) -> DataFrame:
     Fields are projected before copies collapse, so the shuffle carries only
     the identity and the chosen fields, never the whole line.
     """
-    log = parsed_log(F.col("value"), tuple(fields))
-    obj = is_json_object(log)
+    parsed = evaluate_once(records, RECORD_KEY, log=parsed_log(F.col("value"), tuple(fields)))
+    obj = is_json_object(F.col("log"))
     return distinct_records(
-        records.select(*RECORD_KEY, *[F.when(obj, log[f]).alias(f) for f in fields])
+        parsed.select(*RECORD_KEY, *[F.when(obj, F.col("log")[f]).alias(f) for f in fields])
     )
 
 
 def amounts(records: DataFrame) -> DataFrame:
     """chargefee of each distinct record holding one: raw text and its 64-bit value."""
     log = parsed_log(F.col("value"), ("chargefee",))
-    obj = is_json_object(log)
-    raw = log["chargefee"]
+    raw = F.when(is_json_object(log), log["chargefee"])
     present = (
-        records.select(*RECORD_KEY, F.when(obj, raw).alias("raw"))
+        evaluate_once(records, RECORD_KEY, raw=raw)
         .where(F.col("raw").isNotNull())
         .select(*RECORD_KEY, "raw", parse_amount(F.col("raw")).alias("fee"))
     )

@@ -33,8 +33,9 @@ SEARCH_FIELDS = ("title", "content")
 BLOCK_BITS = 8
 MAX_CODE_POINT = 0x10FFFF
 
-# Probe tables are broadcast up to this many rows.
-PROBE_BROADCAST_ROWS = 5_000_000
+# Probe tables are broadcast up to this many rows (a stored search yields at
+# most a few thousand probes per field).
+PROBE_BROADCAST_ROWS = 500_000
 
 
 def document_tokens(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:

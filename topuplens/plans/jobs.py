@@ -15,7 +15,7 @@ from topuplens.config import run_dir, use_utc
 from topuplens.operators import documents as dx
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
-from topuplens.operators.facts import build_facts, rejects
+from topuplens.operators.facts import build_facts, checked_records, narrow_checked, rejects_from_checked
 from topuplens.operators.offsets import applied_flag, latest_ledger
 from topuplens.plans.common import load_facts
 from topuplens.sinks.tables import append_report, merge_additive, publish_lines, replace_snapshot
@@ -35,9 +35,15 @@ def province_revenue_report(records: DataFrame, provinces: DataFrame, report_dir
                             quarantine_dir: str, preview_rows: int = 20) -> None:
     """Batch report: valid notifications, regions decoded, fee and successes per day,
     hour and region appended to ``report_dir``; rejects to ``quarantine_dir``;
-    a preview printed."""
-    append_report(rejects(records), quarantine_dir)
-    report = rp.province_hourly_revenue(build_facts(records, provinces))
+    a preview printed.
+
+    Each line is parsed once: the checked rows (raw text kept only for
+    rejects) are staged with a reliable checkpoint in the shared checkpoint
+    folder, and both outputs read the staged rows.
+    """
+    checked = narrow_checked(checked_records(records)).checkpoint(eager=True)
+    append_report(rejects_from_checked(checked), quarantine_dir)
+    report = rp.province_hourly_revenue(build_facts(None, provinces, checked=checked))
     append_report(report, report_dir)
     written = report.sparkSession.read.parquet(report_dir)
     rk.preview(written, PREVIEW_ORDER, preview_rows).show(preview_rows, truncate=False)

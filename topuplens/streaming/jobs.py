@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
-from topuplens.operators.facts import build_facts, rejects
+from topuplens.operators.facts import build_facts, checked_records, narrow_checked, rejects_from_checked
 from topuplens.sinks.tables import merge_additive
 from topuplens.sinks.versioned import VersionedTables
 
@@ -46,15 +46,21 @@ class StreamReport:
 def report_update(provinces: DataFrame, report: StreamReport):
     """The batch function body for :class:`~topuplens.streaming.ledgered.LedgeredJob`.
 
-    The batch's facts are parsed once and cached until the commit has written
-    every table built from them.
+    Each line of the batch is parsed once; facts (and the checked rows when a
+    quarantine is kept too) are cached until the commit has written every
+    table built from them.
     """
 
     def update(fresh: DataFrame, store: VersionedTables) -> dict:
-        replace: dict[str, DataFrame] = {}
         release: list[DataFrame] = []
+        replace: dict[str, DataFrame] = {}
+        checked = checked_records(fresh, report.extra_fields)
+        if report.quarantine and (report.totals or report.derived):
+            checked = narrow_checked(checked).persist()
+            release.append(checked)
         if report.totals or report.derived:
-            facts = build_facts(fresh, provinces, extra_fields=report.extra_fields, dedupe=False).persist()
+            facts = build_facts(None, provinces, extra_fields=report.extra_fields, dedupe=False,
+                                checked=checked).persist()
             release.append(facts)
             merged = {
                 t.name: merge_additive(store.read(t.name), t.delta(facts), t.keys, t.measures, t.maxima)
@@ -65,7 +71,7 @@ def report_update(provinces: DataFrame, report: StreamReport):
                 replace[name] = derive(merged)
         append = {}
         if report.quarantine:
-            append[report.quarantine] = rejects(fresh, dedupe=False)
+            append[report.quarantine] = rejects_from_checked(checked, dedupe=False)
         return {"replace": replace, "append": append, "release": release}
 
     return update
