@@ -158,3 +158,10 @@ def test_apply_requests_on_tables_equals_plain_replay(spark, sf001):
     got = {(r["collection"], r["doc_type"], r["doc_key"]): {"id": r["id"], "title": r["title"],
            "content": r["content"], "version": r["version"]} for r in dx.apply_requests(docs, reqs).collect()}
     assert got == want
+
+
+def test_tokens_use_simple_lower_case(spark):
+    from topuplens.functions.text import tokens
+
+    row = spark.createDataFrame([("İSTANBUL ΟΔΟΣ 学习Data2031_x",)], "t string").select(tokens("t").alias("k")).first()
+    assert row["k"] == ["istanbul", "οδοσ", "学", "习", "data2031", "x"]

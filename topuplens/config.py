@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Log times carry no zone; they are read as UTC wall-clock time.
 SESSION_TIME_ZONE = "UTC"
@@ -31,6 +31,18 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` materialised with a reliable checkpoint in the shared folder.
+
+    Cuts the lineage so later passes read the written rows instead of
+    recomputing them, and a lost executor costs a re-read, not a recompute.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/topuplens/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/topuplens/{job}/{uuid.uuid4().hex}"

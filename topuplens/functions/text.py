@@ -14,9 +14,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Java's full lower-casing differs from the simple (one character to one
+# character) mapping only for capital I with dot above and for capital sigma
+# at a word end; mapping these two first makes ``lower`` the simple mapping.
+FULL_CASE_EXCEPTIONS = ("\u0130\u03a3", "i\u03c3")
+
+
+def simple_lower(c) -> Column:
+    """Unicode simple lower case of the text."""
+    src, dst = FULL_CASE_EXCEPTIONS
+    return F.lower(F.translate(_col(c), src, dst))
+
+
 def tokens(c) -> Column:
     """Lower-cased text split into search tokens, repeats kept, in text order."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(simple_lower(c), F.lit(TOKEN_PATTERN), 0)
 
 
 def wildcard_to_like(pattern: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topuplens.config import reliable_checkpoint
 from topuplens.operators.dims import bounded_broadcast
 
 DOC_KEY = ("collection", "doc_type", "doc_key")
@@ -140,10 +141,11 @@ def apply_requests(docs: DataFrame, requests: DataFrame, actions=None) -> DataFr
     absent from ``docs`` that exist at the end.
     """
     store = distinct_store(docs)
-    reqs = distinct_requests(requests, actions).select(
+    # The replay reads the requests in several passes; parse the bodies once.
+    reqs = reliable_checkpoint(distinct_requests(requests, actions).select(
         *DOC_KEY, "seq", "action",
         body_map("body").alias("__m"), body_map("upsert_body").alias("__u"),
-    )
+    ))
     m_ok, u_ok = F.col("__m").isNotNull(), F.col("__u").isNotNull()
     act = F.col("action")
 

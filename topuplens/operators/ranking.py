@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topuplens.config import reliable_checkpoint
 from topuplens.operators.reports import finish_failure_ratio, finish_success_ratio, province_measures
 
 
@@ -99,7 +100,7 @@ def sort_rows(df: DataFrame, order, pos_col: str = "pos") -> DataFrame:
     table, which is broadcast back.
     """
     cols = _order_cols(order)
-    ordered = df.orderBy(*cols).checkpoint(eager=True)
+    ordered = reliable_checkpoint(df.orderBy(*cols))
     rid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("__rid", rid)
     part = F.shiftright(F.col("__rid"), 33)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.config import run_dir, use_utc
+from topuplens.config import reliable_checkpoint, run_dir, use_utc
 from topuplens.operators import documents as dx
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
@@ -41,7 +41,7 @@ def province_revenue_report(records: DataFrame, provinces: DataFrame, report_dir
     rejects) are staged with a reliable checkpoint in the shared checkpoint
     folder, and both outputs read the staged rows.
     """
-    checked = narrow_checked(checked_records(records)).checkpoint(eager=True)
+    checked = reliable_checkpoint(narrow_checked(checked_records(records)))
     append_report(rejects_from_checked(checked), quarantine_dir)
     report = rp.province_hourly_revenue(build_facts(None, provinces, checked=checked))
     append_report(report, report_dir)
