@@ -18,17 +18,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than task slots.
+def spread_across_cores(df: DataFrame, keys=("topic", "partition", "offset")) -> DataFrame:
+    """Spread a scan that has fewer splits than task slots over every slot.
 
     A single large row group or a handful of files would leave the JSON
-    parsing to one or two tasks; spreading the rows lets every core parse.
-    Large inputs already have more splits than slots and pass unchanged.
+    parsing to one or two tasks.  Rows are hash-partitioned on the record
+    identity, so copies of a record meet in one task and the later
+    deduplication needs no shuffle of its own.  Large inputs already have
+    more splits than slots and pass unchanged.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    present = [k for k in keys if k in df.columns]
+    return df.repartition(slots, *present) if len(present) == len(keys) else df.repartition(slots)
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
