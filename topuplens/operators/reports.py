@@ -82,11 +82,13 @@ def province_measures(facts: DataFrame) -> DataFrame:
 
 
 def finish_success_ratio(m: DataFrame) -> DataFrame:
+    """Success share to one decimal from per (date, region) orders and successes."""
     return m.select("date", "province", "orders", "successes",
                     rounded_ratio("successes", "orders", 1).alias("ratio"))
 
 
 def finish_failure_ratio(m: DataFrame) -> DataFrame:
+    """Failures and failure share to two decimals from per (date, region) orders and successes."""
     failures = F.col("orders") - F.col("successes")
     return m.select("date", "province", "orders", failures.alias("failures"),
                     rounded_ratio(failures, F.col("orders"), 2).alias("ratio"))

@@ -17,5 +17,6 @@ def load_facts(spark: SparkSession, tables_dir: str, extra_fields=(), carry=())
 
 
 def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus records of the folder, spread over all cores when the scan has few splits."""
     use_utc(spark)
     return read_messages(spark, tables_dir)

@@ -50,6 +50,7 @@ def province_revenue_report(records: DataFrame, provinces: DataFrame, report_dir
 
 
 def batch_province_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch revenue report into a fresh folder and return the appended report rows."""
     use_utc(spark)
     base = run_dir(spark, "batch_province_revenue")
     province_revenue_report(read_messages(spark, tables_dir), read_provinces(spark, tables_dir),

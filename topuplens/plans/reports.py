@@ -16,34 +16,42 @@ from topuplens.sources import read_code_tables
 
 
 def daily_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: orders, successes, success fee, total and mean latency, success rate."""
     return rp.daily_overview(load_facts(spark, tables_dir))
 
 
 def hourly_order_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and successes per day and hour of event time."""
     return rp.hourly_order_trend(load_facts(spark, tables_dir))
 
 
 def province_hourly_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per day, hour and region; no row where there are none."""
     return rp.province_hourly_failures(load_facts(spark, tables_dir))
 
 
 def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and fee of successes per day and hour."""
     return rp.hourly_revenue(load_facts(spark, tables_dir))
 
 
 def province_success_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and region: orders, successes and success share to one decimal."""
     return rp.province_success_ratio(load_facts(spark, tables_dir))
 
 
 def province_failure_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and region: orders, failures and failure share to two decimals."""
     return rp.province_failure_ratio(load_facts(spark, tables_dir))
 
 
 def province_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fee and count of successes per day, hour and region."""
     return rp.province_hourly_revenue(load_facts(spark, tables_dir))
 
 
 def province_minute_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fee and count of successes per day, hour, minute and region."""
     return rp.province_minute_revenue(load_facts(spark, tables_dir))
 
 
@@ -83,97 +91,119 @@ def decode_code_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten regions per day with most orders (ties by name), with success share."""
     return rk.province_top10(load_facts(spark, tables_dir), by="orders")
 
 
 def province_top10_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten regions per day with the largest names, descending, with orders and share."""
     return rk.province_top10(load_facts(spark, tables_dir), by="name")
 
 
 def province_failure_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three regions per day with most failures (ties by name)."""
     return rk.province_failure_top3(load_facts(spark, tables_dir))
 
 
 def top2_fees_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two largest successful top-ups per calendar month."""
     return rk.top2_fees_per_month(load_facts(spark, tables_dir))
 
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 rows of the province hourly revenue report by day, hour, region."""
     report = rp.province_hourly_revenue(load_facts(spark, tables_dir))
     return rk.preview(report, ["date", "hour", "province"], 20)
 
 
 def sorted_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful facts in fee order (ties by identity) with 1-based positions."""
     return rk.sorted_fees(load_facts(spark, tables_dir))
 
 
 def max_gap_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest silence in ms between consecutive successful top-ups overall."""
     succ = load_facts(spark, tables_dir).where(F.col("success"))
     times = succ.select(F.unix_millis("event_time").alias("t"))
     return pf.max_gap(times, "t", out="gap_ms")
 
 
 def max_gap_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest silence in ms between consecutive successful top-ups per region."""
     succ = load_facts(spark, tables_dir).where(F.col("success"))
     times = succ.select("province", F.unix_millis("event_time").alias("t"))
     return pf.max_gap(times, "t", keys=["province"], out="gap_ms")
 
 
 def measure_vector_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element-wise sums of [1, success, fee, latency] vectors per day and region."""
     vectors = pf.fact_vectors(load_facts(spark, tables_dir))
     return pf.vector_sum(vectors, ["date", "province"], "vector")
 
 
 def capped_fee_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts per requested fee, counting no further than three."""
     return pf.capped_counts(load_facts(spark, tables_dir), "requested_fee", 3)
 
 
 def distinct_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requested fees, ascending."""
     return pf.distinct_values(load_facts(spark, tables_dir), "requested_fee")
 
 
 def singleton_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested fees held by exactly one fact."""
     return pf.singleton_values(load_facts(spark, tables_dir), "requested_fee")
 
 
 def daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and hourly totals as key/field/value counter rows."""
     return rp.daily_counter_rows(load_facts(spark, tables_dir))
 
 
 def province_daily_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and region: successes, timed successes, total and mean latency."""
     return rp.province_daily_latency(load_facts(spark, tables_dir))
 
 
 def institution_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successes and fee per day and payment institution."""
     return rp.institution_daily_revenue(load_facts(spark, tables_dir, extra_fields=["gateway_id"]))
 
 
 def payment_kind_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, successes and fee per day and payment kind."""
     facts = load_facts(spark, tables_dir, carry=[("kind", classify_payment(F.col("value")))])
     return rp.payment_kind_daily_mix(facts)
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts per event day and arrival-delay band."""
     return rp.late_arrival_profile(load_facts(spark, tables_dir, carry=["arrival_time"]))
 
 
 def duplicate_order_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders notified by two or more records, with their identities."""
     return rp.duplicate_order_notifications(load_facts(spark, tables_dir, extra_fields=["orderId"]))
 
 
 def failure_reason_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure reasons per day and region, densely ranked by count."""
     return rk.failure_reason_ranking(load_facts(spark, tables_dir, extra_fields=["retMsg"]))
 
 
 def top_phones_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten phones per day with most successful top-ups."""
     return rk.top_phones_per_day(load_facts(spark, tables_dir, extra_fields=["phoneno"]))
 
 
 def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile latency per day and region."""
     return rp.latency_quantiles_approx(load_facts(spark, tables_dir))
 
 
 def daily_distinct_phones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct phones topped up per day."""
     return rp.daily_distinct_phones_approx(load_facts(spark, tables_dir, extra_fields=["phoneno"]))
 
 

@@ -74,16 +74,19 @@ def stream_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily overview kept current over the stream; equals the batch overview."""
     store = run_ledgered(spark, tables_dir, "stream_daily_overview", sj.overview_report(), False)
     return rp.finish_overview(store.read("daily_measures"))
 
 
 def stream_hourly_order_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly orders and successes kept current over the stream."""
     store = run_ledgered(spark, tables_dir, "stream_hourly_order_trend", sj.trend_report(), False)
     return store.read("hourly_trend").select("date", "hour", "orders", "successes")
 
 
 def stream_province_failure_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure counts and shares per day and region kept current over the stream."""
     store = run_ledgered(spark, tables_dir, "stream_province_failure_ratio", sj.province_report(), False)
     return rp.finish_failure_ratio(store.read("province_totals"))
 

@@ -55,18 +55,22 @@ def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_doc_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed documents: collection, doc_type, doc_key, id, title, content, version."""
     return read_table(spark, tables_dir, "doc_store")
 
 
 def read_doc_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document change and read requests with their sequence numbers."""
     return read_table(spark, tables_dir, "doc_requests")
 
 
 def read_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored searches: kind, fields, terms and range bounds."""
     return read_table(spark, tables_dir, "search_requests")
 
 
 def read_console_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text lines of the console feed: line_id, received_at, value."""
     return read_table(spark, tables_dir, "console_lines")
 
 

@@ -98,6 +98,7 @@ FAILURES = Totals("province_failures", _failures_with_last, ("date", "hour", "pr
 
 
 def hourly_revenue_report() -> StreamReport:
+    """Hourly success totals."""
     return StreamReport([HOURLY])
 
 
@@ -110,6 +111,7 @@ def leaderboard_report(k: int = 10) -> StreamReport:
 
 
 def province_failures_report() -> StreamReport:
+    """Failures per day, hour and region with the last applied record."""
     return StreamReport([FAILURES])
 
 
@@ -123,18 +125,22 @@ def daily_counters_report() -> StreamReport:
 
 
 def rejects_report() -> StreamReport:
+    """Quarantine only: rejected records appended once each."""
     return StreamReport([], quarantine="quarantine")
 
 
 def overview_report() -> StreamReport:
+    """Additive daily measures for the daily overview."""
     return StreamReport([OVERVIEW])
 
 
 def trend_report() -> StreamReport:
+    """Hourly orders and successes."""
     return StreamReport([TREND])
 
 
 def province_report() -> StreamReport:
+    """Running orders and successes per day and region."""
     return StreamReport([PROVINCE])
 
 
