@@ -24,3 +24,20 @@ def test_revenue_report_and_quarantine_from_one_parse(spark, odd, scratch, capsy
     # A second run over the same input appends the rows again.
     province_revenue_report(records, read_provinces(spark, odd), f"{scratch}/report", f"{scratch}/quarantine")
     assert spark.read.parquet(f"{scratch}/report").count() == 2 * province_hourly_revenue(load_facts(spark, odd)).count()
+
+
+def test_published_facts_feed_reports_with_day_pruning(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from topuplens.operators.reports import hourly_revenue
+    from topuplens.sinks.tables import publish_facts, read_facts
+
+    facts = load_facts(spark, sf001)
+    publish_facts(facts, f"{scratch}/facts")
+    stored = read_facts(spark, f"{scratch}/facts")
+    ok, msg = support.same_rows(support.rows_of(hourly_revenue(stored)), support.rows_of(hourly_revenue(facts)))
+    assert ok, msg
+    one_day = stored.where(F.col("date") == "2031-05-03")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert one_day.count() == facts.where(F.col("date") == "2031-05-03").count()

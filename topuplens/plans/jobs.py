@@ -18,7 +18,14 @@ from topuplens.operators import reports as rp
 from topuplens.operators.facts import build_facts, checked_records, narrow_checked, rejects_from_checked
 from topuplens.operators.offsets import applied_flag, latest_ledger
 from topuplens.plans.common import load_facts
-from topuplens.sinks.tables import append_report, merge_additive, publish_lines, replace_snapshot
+from topuplens.sinks.tables import (
+    append_report,
+    merge_additive,
+    publish_facts,
+    publish_lines,
+    read_facts,
+    replace_snapshot,
+)
 from topuplens.sinks.versioned import VersionedTables
 from topuplens.sources import (
     read_doc_requests,
@@ -137,3 +144,11 @@ def apply_document_requests_job(spark: SparkSession, tables_dir: str) -> DataFra
         "failed_requests": dx.failed_requests(reqs),
     })
     return store.read("documents")
+
+
+def published_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the cleaned facts as a date-partitioned table and return it read back."""
+    use_utc(spark)
+    target = f"{run_dir(spark, 'facts')}/facts"
+    publish_facts(load_facts(spark, tables_dir), target)
+    return read_facts(spark, target)

@@ -27,6 +27,7 @@ SAME_AS = {
     "province_failure_ratio_job": "province_failure_ratio",
     "replace_top10_snapshot": "province_top10",
     "merge_hourly_totals": "hourly_revenue",
+    "published_facts": "stream_facts",
 }
 
 

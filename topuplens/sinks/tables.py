@@ -20,6 +20,31 @@ def append_report(df: DataFrame, target: str, fmt: str = "parquet", jdbc: dict |
         df.write.mode("append").format(fmt).save(target)
 
 
+FACT_SCHEMA_DDL = (
+    "topic string, partition int, offset bigint, event_time timestamp, date string, hour string, "
+    "minute string, province string, success boolean, requested_fee bigint, fee bigint, latency_ms bigint"
+)
+
+
+def publish_facts(facts: DataFrame, target: str) -> None:
+    """Write facts as a Parquet table partitioned by date.
+
+    Rows are range-partitioned on (date, record identity), so each task writes
+    one or two day folders and a day holding a third of all rows is split
+    over many tasks instead of landing in one.  Reports reading the table
+    prune days and read only the columns they use.
+    """
+    cols = [c.split()[0] for c in FACT_SCHEMA_DDL.split(", ")]
+    ordered = facts.select(*cols).repartitionByRange("date", "topic", "partition", "offset")
+    ordered.sortWithinPartitions("date").write.mode("errorifexists").partitionBy("date").parquet(target)
+
+
+def read_facts(spark, path: str) -> DataFrame:
+    """A published fact table with its declared types (dates stay text)."""
+    cols = [c.split()[0] for c in FACT_SCHEMA_DDL.split(", ")]
+    return spark.read.schema(FACT_SCHEMA_DDL).parquet(path).select(*cols)
+
+
 def replace_snapshot(df: DataFrame, store, table: str) -> int:
     """Replace ``table`` of a :class:`VersionedTables` store with ``df`` in one atomic version.
 
