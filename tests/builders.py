@@ -20,7 +20,8 @@ PROVINCES = [
 
 ABSENT = object()
 
-# The golden log: request time, notify time, service, result, fee, region, gateway, promotion.
+# The golden log, made up for the tests: request time, notify time, service, result, fee,
+# region, gateway, promotion.
 # ABSENT leaves the key out; None writes a JSON null.
 GOLDEN = [
     ("20170412030020010", "20170412030039893", "reChargeNotifyReq", "0000", "1000", "280", "CMPAY", ABSENT),

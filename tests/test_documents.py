@@ -9,6 +9,7 @@ import pytest
 from topuplens.operators import documents as dx
 from topuplens.operators import search as sx
 
+# Three small documents made up for the tests.
 DOCS = [
     ("store", "books", "1", "1", "es是一个基于lucence的搜索服务器", "es是一个分布式的全文搜索引擎", 1),
     ("blog", "article", "2", "2", "学习大数据方法", "多思考，多看源码", 1),
