@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topuplens.config import reliable_checkpoint
+
 
 def vector_sum(df: DataFrame, keys, column: str, out: str = "sums") -> DataFrame:
     """Element-wise sum of array ``column`` per key, as long as the shortest array.
@@ -122,7 +124,9 @@ def max_gap(df: DataFrame, column: str, keys=(), out: str = "gap") -> DataFrame:
     rows = df.select(key_col.alias("__key"), F.col(column).cast("long").alias("__v")).where(
         F.col("__v").isNotNull()
     )
-    distinct = rows.groupBy("__key", "__v").agg(F.count(F.lit(1)).alias("__m"))
+    # Staged once: range partitioning samples its input in a separate pass,
+    # which would otherwise recompute everything upstream.
+    distinct = reliable_checkpoint(rows.groupBy("__key", "__v").agg(F.count(F.lit(1)).alias("__m")))
     ordered = distinct.repartitionByRange("__key", "__v").sortWithinPartitions("__key", "__v")
     segments = ordered.mapInPandas(_segments, _SEGMENT_SCHEMA)
     w = Window.partitionBy("__key").orderBy("__lo")

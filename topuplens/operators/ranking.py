@@ -93,14 +93,17 @@ def sort_rows(df: DataFrame, order, pos_col: str = "pos") -> DataFrame:
     """Total order with 1-based positions, computed without a single-partition step.
 
     ``order`` must break all ties (end it with a unique key) so the order is
-    stable.  The frame is range-partitioned and sorted, cut from its lineage
-    with a reliable checkpoint so every later pass sees the same partitions,
+    stable.  The input is staged, range-partitioned and sorted, and cut from
+    its lineage with a reliable checkpoint so every later pass sees the same
+    partitions,
     then each row's position is its partition's starting offset plus its index
     in the partition.  Only one row per partition reaches the small offsets
     table, which is broadcast back.
     """
     cols = _order_cols(order)
-    ordered = reliable_checkpoint(df.orderBy(*cols))
+    # The input is staged first: the range partitioner samples it in a separate
+    # pass, which would otherwise recompute everything upstream.
+    ordered = reliable_checkpoint(reliable_checkpoint(df).orderBy(*cols))
     rid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("__rid", rid)
     part = F.shiftright(F.col("__rid"), 33)
