@@ -50,7 +50,7 @@ def province_failure_top3(facts: DataFrame, k: int = 3) -> DataFrame:
 
 def top2_fees_per_month(facts: DataFrame, k: int = 2) -> DataFrame:
     """Largest successful fees per calendar month; ties by later time, then larger identity."""
-    succ = facts.where(F.col("success")).withColumn("month", F.date_format("event_time", "yyyy-MM"))
+    succ = facts.where(F.col("success")).withColumn("month", F.substring("date", 1, 7))
     order = [F.desc("fee"), F.desc("event_time"), F.desc("topic"), F.desc("partition"), F.desc("offset")]
     ranked = top_k_per_group(succ, ["month"], order, k)
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), "topic", "partition", "offset",
