@@ -46,8 +46,12 @@ def capped_counts(df: DataFrame, column: str, cap: int = 3) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values in ascending order (a distributed range-partitioned sort)."""
-    return df.select(column).distinct().orderBy(column)
+    """Distinct values in ascending order (a distributed range-partitioned sort).
+
+    The distinct values are staged first, so the sort's sampling pass reads
+    them instead of recomputing the input.
+    """
+    return reliable_checkpoint(df.select(column).distinct()).orderBy(column)
 
 
 def singleton_values(df: DataFrame, column: str) -> DataFrame:
