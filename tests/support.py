@@ -53,7 +53,9 @@ def duck_rows(con, sql) -> list[tuple]:
 
 def same_rows(a: list[tuple], b: list[tuple]) -> tuple[bool, str]:
     """Order-insensitive multiset comparison with a short diff."""
-    key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(type(x)), str(x)) for x in r)
+
     sa, sb = sorted(a, key=key), sorted(b, key=key)
     if sa == sb:
         return True, ""
