@@ -169,3 +169,20 @@ def test_word_count_is_cumulative(spark, scratch):
 
 def test_scratch_is_fresh(scratch):
     assert os.listdir(scratch) == []
+
+
+def test_redelivery_in_a_later_batch_counts_once(spark, sf001, scratch):
+    records = read_messages(spark, sf001)
+    provinces = read_provinces(spark, sf001)
+    first = records.where(F.col("offset") < 400)
+    # The second delivery repeats a slice the first already applied, then moves on.
+    second = records.where((F.col("offset") >= 300) & (F.col("offset") < 500))
+    third = records.where(F.col("offset") >= 500)
+    for i, part in enumerate([first, second, third]):
+        part.coalesce(1).write.parquet(f"{scratch}/in/chunk_{i:03d}")
+    job = LedgeredJob(spark, f"{scratch}/tables", sj.report_update(provinces, sj.overview_report()))
+    run_to_end(job.start(stream_of(spark, f"{scratch}/in"), f"{scratch}/ckpt", NOW))
+    store = VersionedTables(spark, f"{scratch}/tables")
+    ok, msg = support.same_rows(support.rows_of(rp.finish_overview(store.read("daily_measures"))),
+                                support.rows_of(rp.daily_overview(build_facts(records, provinces))))
+    assert ok, msg
