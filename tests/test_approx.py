@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from topuplens.plans import reports
 
+SCALES = ["sf0.01", "odd"]
 
-def test_latency_quantiles_within_one_percent_of_rank(spark, sf001):
-    approx = {(r["date"], r["province"]): r for r in reports.latency_quantiles_approx(spark, sf001).collect()}
-    facts = reports.load_facts(spark, sf001).where(F.col("success") & F.col("latency_ms").isNotNull())
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_latency_quantiles_within_one_percent_of_rank(spark, data_root, scale):
+    tables = str(data_root / scale)
+    approx = {(r["date"], r["province"]): r for r in reports.latency_quantiles_approx(spark, tables).collect()}
+    facts = reports.load_facts(spark, tables).where(F.col("success") & F.col("latency_ms").isNotNull())
     groups: dict = {}
     for r in facts.select("date", "province", "latency_ms").collect():
         groups.setdefault((r["date"], r["province"]), []).append(r["latency_ms"])
@@ -28,9 +33,11 @@ def test_latency_quantiles_within_one_percent_of_rank(spark, sf001):
             assert lo - max(0.01 * n, 1) <= target <= hi + max(0.01 * n, 1), (key, col)
 
 
-def test_distinct_phones_within_two_percent(spark, sf001):
-    approx = {r["date"]: r["phones"] for r in reports.daily_distinct_phones_approx(spark, sf001).collect()}
-    facts = reports.load_facts(spark, sf001, extra_fields=["phoneno"]).where(F.col("phoneno").isNotNull())
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_phones_within_two_percent(spark, data_root, scale):
+    tables = str(data_root / scale)
+    approx = {r["date"]: r["phones"] for r in reports.daily_distinct_phones_approx(spark, tables).collect()}
+    facts = reports.load_facts(spark, tables, extra_fields=["phoneno"]).where(F.col("phoneno").isNotNull())
     exact = {r["date"]: r["n"] for r in facts.groupBy("date").agg(F.countDistinct("phoneno").alias("n")).collect()}
     assert set(approx) == set(exact)
     for d, n in exact.items():
