@@ -104,17 +104,18 @@ def offset_ledger_update(records: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def consumer_lag(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per partition: stored next offset, end offset and distinct records still unread."""
+    """Per partition: stored next offset, end offset and distinct records still unread.
+
+    One pass over the distinct identities gives both the end offset and the
+    unread count; partitions known only to the ledger keep a row.
+    """
     led = latest_ledger(ledger)
     ids = records.select(*RECORD_KEY).distinct()
-    ends = ids.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    unread = (
-        unapplied(ids, led)
-        .groupBy("topic", "partition")
-        .agg(F.count(F.lit(1)).alias("unread"))
+    per_part = applied_flag(ids, led).groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end_offset"),
+        F.count_if(~F.col("applied")).alias("unread"),
     )
-    parts = led.join(ends, ["topic", "partition"], "full_outer")
-    return parts.join(unread, ["topic", "partition"], "left").select(
+    return led.join(per_part, ["topic", "partition"], "full_outer").select(
         "topic", "partition", "next_offset", "end_offset",
         F.coalesce("unread", F.lit(0).cast("long")).alias("unread"),
     )
