@@ -244,7 +244,8 @@ def batch_search(docs: DataFrame, requests: DataFrame) -> DataFrame:
     start = F.when(F.col("kind") == "phrase_prefix", F.col("pos") - F.col("part")).otherwise(F.lit(0))
     grouped = (
         hits.groupBy("search_id", *DOC_KEY, "field", start.alias("start"))
-        .agg(F.count_distinct("part").alias("found"), F.max("parts").alias("parts"))
+        # A search has a handful of parts, so the set of parts found stays tiny.
+        .agg(F.size(F.collect_set("part")).alias("found"), F.max("parts").alias("parts"))
         .where(F.col("found") == F.col("parts"))
     )
     return grouped.select("search_id", *DOC_KEY).distinct()
