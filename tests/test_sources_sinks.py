@@ -100,3 +100,29 @@ def test_outcome_filter_and_record_id(spark):
     assert ids == ["topup-notify:11:1", "topup-notify:1:11"]
     facts = spark.createDataFrame([(True,), (False,), (False,)], "success boolean")
     assert filter_outcome(facts, False).count() == 2
+
+
+def test_file_streams_of_records_and_lines(spark, scratch):
+    import datetime as dt
+
+    from topuplens.schema import RECORD_SCHEMA
+    from topuplens.sources import read_log_stream, read_text_stream
+
+    when = dt.datetime(2031, 5, 1)
+    spark.createDataFrame([("t", 0, i, f"v{i}", when) for i in range(5)], RECORD_SCHEMA).write.parquet(
+        f"{scratch}/records/a")
+    recs = read_log_stream(spark, "parquet", path=f"{scratch}/records/*")
+    assert recs.isStreaming and [f.name for f in recs.schema] == [f.name for f in RECORD_SCHEMA]
+    q = recs.writeStream.format("memory").queryName("records_probe").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.sql("SELECT count(*) FROM records_probe").first()[0] == 5
+
+    import os
+
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/part-0.txt", "w", encoding="utf-8") as fh:
+        fh.write("a b\nc\n")
+    lines = read_text_stream(spark, "text", path=f"{scratch}/lines")
+    q = lines.writeStream.format("memory").queryName("lines_probe").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r[0] for r in spark.sql("SELECT value FROM lines_probe").collect()) == ["a b", "c"]
