@@ -19,11 +19,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, versioned tables and lineage cuts live below it,
-    so every executor and a restarted driver see the same files.
+    so every executor and a restarted driver see the same files.  A folder
+    given to ``SparkContext.setCheckpointDir`` serves when the setting is
+    absent.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach"
