@@ -46,7 +46,7 @@ def test_stream_equals_batch_across_micro_batches(spark, sf001, scratch):
     job = LedgeredJob(spark, f"{scratch}/tables", sj.report_update(provinces, report))
     run_to_end(job.start(stream_of(spark, f"{scratch}/in"), f"{scratch}/ckpt", NOW))
     store = VersionedTables(spark, f"{scratch}/tables")
-    assert store.version == 4
+    assert store.version == 5  # the empty starting version, then one per micro-batch
     facts = build_facts(records, provinces)
     pairs = [
         (rp.finish_overview(store.read("daily_measures")), rp.daily_overview(facts)),
@@ -186,3 +186,16 @@ def test_redelivery_in_a_later_batch_counts_once(spark, sf001, scratch):
     ok, msg = support.same_rows(support.rows_of(rp.finish_overview(store.read("daily_measures"))),
                                 support.rows_of(rp.daily_overview(build_facts(records, provinces))))
     assert ok, msg
+
+
+def test_tables_exist_before_any_record(spark, sf001, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    provinces = read_provinces(spark, sf001)
+    job = LedgeredJob(spark, f"{scratch}/tables", sj.report_update(provinces, sj.daily_counters_report()),
+                      latest_ledger(read_ledger(spark, sf001)))
+    run_to_end(job.start(stream_of(spark, f"{scratch}/in"), f"{scratch}/ckpt", NOW))
+    store = VersionedTables(spark, f"{scratch}/tables")
+    assert store.read("counters").count() == 0
+    assert store.read("ledger").count() == latest_ledger(read_ledger(spark, sf001)).count()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from topuplens.operators.offsets import advance_ledger, unapplied
-from topuplens.schema import LEDGER_SCHEMA, RECORD_KEY
+from topuplens.schema import LEDGER_SCHEMA, RECORD_KEY, RECORD_SCHEMA
 from topuplens.sinks.versioned import VersionedTables
 from topuplens.sources.tables import spread_across_cores
 
@@ -69,9 +69,27 @@ class LedgeredJob:
                 df.unpersist()
             fresh.unpersist()
 
+    def initialize(self) -> None:
+        """On a new store, publish the starting ledger and empty tables as the first version.
+
+        Readers then find every table even before any record arrives.
+        """
+        if self.store.version > 0:
+            return
+        empty = self.spark.createDataFrame([], RECORD_SCHEMA)
+        changes = self.update(empty, self.store)
+        try:
+            replace = dict(changes.get("replace", {}))
+            replace[LEDGER] = self.ledger()
+            self.store.commit(replace=replace, append=changes.get("append"))
+        finally:
+            for df in changes.get("release", []):
+                df.unpersist()
+
     def start(self, records: DataFrame, checkpoint: str, trigger: dict | None = None,
               name: str | None = None) -> StreamingQuery:
         """Run over a streaming DataFrame of records; progress is kept in ``checkpoint``."""
+        self.initialize()
         writer = records.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         if name:
             writer = writer.queryName(name)
