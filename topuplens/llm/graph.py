@@ -1,0 +1,36 @@
+"""Connected groups of a link table, by alternating star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topuplens.llm.staging import staged
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """node, group: each linked node with the smallest node it is connected to, which has no row itself.
+
+    Each step hangs neighbours on the smallest node nearby, which shortens paths
+    until every group is a star.  Links stay in tables; only two totals per step
+    reach the driver.  No links give no rows.
+    """
+    edges = staged(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("group")).where(
+        "node != group").distinct(), "groups")
+    before = None
+    while True:
+        # Larger neighbours move to the smallest neighbour of their node.
+        both = edges.union(edges.select(F.col("group").alias("node"), F.col("node").alias("group")))
+        least = both.groupBy("node").agg(F.min("group").alias("least"))
+        large = both.join(least, "node").where("group > node").select(
+            F.col("group").alias("node"), F.least("node", "least").alias("group")).distinct()
+        # Then each node and its smaller neighbours move to the smallest of these.
+        least = large.groupBy("node").agg(F.min("group").alias("least"))
+        small = large.join(least, "node")
+        edges = staged(small.select("node", F.col("least").alias("group")).union(
+            small.where("group > least").select(F.col("group").alias("node"), F.col("least").alias("group"))
+        ).distinct(), "groups")
+        after = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "group").cast("decimal(38,0)"))).first()
+        if after == before:
+            return edges
+        before = after
