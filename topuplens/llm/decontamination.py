@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.staging import read_corpus, staged
-from topuplens.llm.words import letters_and_digits, mix, word_hashes
+from topuplens.llm.words import letters_and_digits, mix, parts, word_hashes
 
 EDIT_SHARE = 0.2
 MIN_WORDS = 8  # shorter items turn up by chance
@@ -79,30 +79,28 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _windows(lengths: list[int], pair_set: bytes):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(np.frombuffer(pair_set, np.uint8)).view(bool)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                words, bounds = word_hashes(part.column("text"), letters_and_digits)
-                if len(words) < 2:
+        for part in parts(batches):
+            words, bounds = word_hashes(part.column("text"), letters_and_digits)
+            if len(words) < 2:
+                continue
+            ids = part.column("doc_id")
+            owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+            met = np.concatenate([[0], np.cumsum(known[_pairs(words)])])
+            for n in lengths:
+                if n > len(words):
                     continue
-                ids = part.column("doc_id")
-                owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-                met = np.concatenate([[0], np.cumsum(known[_pairs(words)])])
-                for n in lengths:
-                    if n > len(words):
-                        continue
-                    starts = np.flatnonzero(met[n - 1:] - met[:len(met) - n + 1] >= n - 1 - 2 * max_edits(n))
-                    starts = starts[owner[starts] == owner[starts + n - 1]]
-                    if not len(starts):
-                        continue
-                    keys = walk_keys(words, starts, n).astype(np.int64)
-                    docs, spare = owner[starts], max_edits(n)
-                    first, last = np.maximum(starts - spare, bounds[docs]), np.minimum(starts + n + spare, bounds[docs + 1])
-                    yield pa.RecordBatch.from_arrays([
-                        ids.take(pa.array(docs)), pa.array(first - bounds[docs]), pa.array(np.full(len(starts), n, np.int32)),
-                        pa.array([words[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
-                        pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * WALKS, keys.ravel()),
-                    ], ["doc_id", "start", "n_words", "context", "keys"])
+                starts = np.flatnonzero(met[n - 1:] - met[:len(met) - n + 1] >= n - 1 - 2 * max_edits(n))
+                starts = starts[owner[starts] == owner[starts + n - 1]]
+                if not len(starts):
+                    continue
+                keys = walk_keys(words, starts, n).astype(np.int64)
+                docs, spare = owner[starts], max_edits(n)
+                first, last = np.maximum(starts - spare, bounds[docs]), np.minimum(starts + n + spare, bounds[docs + 1])
+                yield pa.RecordBatch.from_arrays([
+                    ids.take(pa.array(docs)), pa.array(first - bounds[docs]), pa.array(np.full(len(starts), n, np.int32)),
+                    pa.array([words[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * WALKS, keys.ravel()),
+                ], ["doc_id", "start", "n_words", "context", "keys"])
 
     return search
 

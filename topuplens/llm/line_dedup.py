@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.staging import join_frequent, read_corpus, staged
+from topuplens.operators.dims import bounded_broadcast
 
 # Shorter lines (a closing bracket, a one-word answer) recur without being copied.
 MIN_CHARS = 20
+# Up to this many documents with candidate lines are looked up without moving any text.
+MAX_BROADCAST_DOCS = 200_000
 
 
 def _line(text: Column) -> Column:
@@ -89,7 +92,7 @@ def _edited_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
     # The candidates' texts, from the documents where they first stand.
     places = candidates.select("key", "first").distinct().groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct(F.col("first.pos").alias("pos"), "key")).alias("places"))
-    texts = docs.join(staged(places, "line-places"), "doc_id").select(
+    texts = docs.join(bounded_broadcast(staged(places, "line-places"), MAX_BROADCAST_DOCS), "doc_id").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("place")).select(
         "place.key", F.struct("doc_id", "place.pos").alias("first"),
         _line(F.element_at("lines", F.col("place.pos") + 1)).alias("line"))

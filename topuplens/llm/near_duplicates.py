@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from topuplens.llm.graph import connected_groups
 from topuplens.llm.staging import join_frequent, read_corpus, staged
-from topuplens.llm.words import mix, shingle_hashes, word_hashes
+from topuplens.llm.words import mix, parts, shingle_hashes, word_hashes
 
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 24, 6
@@ -37,23 +37,21 @@ _FACTORS = (np.random.default_rng(20240501).integers(1, 1 << 63, HASHES, dtype=n
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512)
-            shingles, bounds = shingle_hashes(*word_hashes(part.column("text")))
-            full = np.flatnonzero(np.diff(bounds))
-            keys, sketches = [None] * part.num_rows, [None] * part.num_rows
-            if len(full):
-                starts = bounds[:-1][full]
-                values = np.empty((HASHES, len(full)), dtype="<u4")
-                for k, factor in enumerate(_FACTORS):
-                    values[k] = np.minimum.reduceat((shingles * factor) >> np.uint64(32), starts)
-                sums = np.stack([np.add.reduceat(mix(shingles ^ seed), starts) for seed in _FACTORS[:2]], axis=1)
-                for i, row, total in zip(full.tolist(), np.ascontiguousarray(values.T), sums, strict=True):
-                    keys[i], sketches[i] = total.tobytes(), row.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
-                ["doc_id", "text_key", "sketch"])
+    for part in parts(batches):
+        shingles, bounds = shingle_hashes(*word_hashes(part.column("text")))
+        full = np.flatnonzero(np.diff(bounds))
+        keys, sketches = [None] * part.num_rows, [None] * part.num_rows
+        if len(full):
+            starts = bounds[:-1][full]
+            values = np.empty((HASHES, len(full)), dtype="<u4")
+            for k, factor in enumerate(_FACTORS):
+                values[k] = np.minimum.reduceat((shingles * factor) >> np.uint64(32), starts)
+            sums = np.stack([np.add.reduceat(mix(shingles ^ seed), starts) for seed in _FACTORS[:2]], axis=1)
+            for i, row, total in zip(full.tolist(), np.ascontiguousarray(values.T), sums, strict=True):
+                keys[i], sketches[i] = total.tobytes(), row.tobytes()
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
+            ["doc_id", "text_key", "sketch"])
 
 
 def fewest_matches(compared: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:

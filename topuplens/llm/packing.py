@@ -11,7 +11,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from topuplens.llm.staging import read_corpus, staged
 from topuplens.llm.tokens import WordEncoder, tokenizer_json
+from topuplens.llm.words import parts
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -62,26 +62,23 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 def _pieces(tokenizer: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, chunk = WordEncoder.of(tokenizer), TaskContext.get().partitionId()
-        end = np.array([END_ID], dtype="<u4").tobytes()
         ranks = [0] * (capacity + 1)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256).to_pydict()
-                rows = []
-                for key, ids in zip(part["doc_id"], encoder.encode(part["text"]), strict=True):
-                    ids, start, piece = ids + end, 0, 0
-                    total = len(ids) // 4
-                    length = total % capacity or capacity
-                    while start < total:
-                        crc = zlib.crc32(ids[4 * start:4 * (start + length)])
-                        rows.append((key, piece, start, length, crc, chunk, ranks[length]))
-                        ranks[length] += 1
-                        start, piece, length = start + length, piece + 1, capacity
-                columns = [pa.array(values, kind) for values, kind in zip(
-                    zip(*rows, strict=True),
-                    (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    columns, ["doc_id", "piece", "start", "length", "ids_crc32", "chunk", "chunk_rank"])
+        for part in parts(batches):
+            rows = []
+            for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode_closed(part.column("text"), END_ID),
+                                strict=True):
+                start, piece, total = 0, 0, len(ids) // 4
+                length = total % capacity or capacity
+                while start < total:
+                    crc = zlib.crc32(ids[4 * start:4 * (start + length)])
+                    rows.append((key, piece, start, length, crc, chunk, ranks[length]))
+                    ranks[length] += 1
+                    start, piece, length = start + length, piece + 1, capacity
+            columns = [pa.array(values, kind) for values, kind in zip(
+                zip(*rows, strict=True),
+                (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                columns, ["doc_id", "piece", "start", "length", "ids_crc32", "chunk", "chunk_rank"])
 
     return cut
 

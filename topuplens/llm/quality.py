@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.staging import read_corpus
-from topuplens.llm.words import hash_strings, mix, split_words
+from topuplens.llm.words import hash_strings, mix, parts, split_words
 
 WEIGHT_BITS = 18
 # Labelled documents to learn from, chosen by a hash of their id; they fit on one machine.
@@ -110,7 +110,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
+        for part in parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(shared.value.scores(part.column("text")))], ["doc_id", "score"])
 
@@ -122,18 +122,12 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
+        for part in parts(batches):
             yield part.filter(pa.array(shared.value.scores(part.column("text")) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            yield batch.slice(at, 512)
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of all documents: doc_id, held_out, score, predicted (1 from a score of 0.3 on)."""
     docs = read_corpus(spark, tables_dir)

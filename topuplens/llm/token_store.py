@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from topuplens.config import run_dir
 from topuplens.llm.staging import read_corpus
 from topuplens.llm.tokens import WordEncoder, tokenizer_json
+from topuplens.llm.words import parts
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
@@ -70,7 +71,6 @@ def _blocks(tokenizer: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = WordEncoder.of(tokenizer), TaskContext.get().partitionId()
         width = 2 if encoder.vocabulary_size <= 1 << 16 else 4
-        end = np.array([END_ID], dtype="<u4").tobytes()
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_id", pa.int64()),
                             ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("width", pa.int32()),
                             ("ids", pa.binary()), ("low_bits", pa.int32()), ("high", pa.binary()),
@@ -87,16 +87,15 @@ def _blocks(tokenizer: str):
                 shard=shard, block=block, first_id=first, n_ids=size, doc_ids=keys, width=width, ids=ids,
                 low_bits=low_bits, high=high, low=low, samples=samples)], schema=schema)
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256).to_pydict()
-                for key, ids in zip(part["doc_id"], encoder.encode(part["text"]), strict=True):
-                    keys.append(key)
-                    arrays.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= BLOCK_IDS:
-                        yield closed()
-                        block, first, size, keys, arrays = block + 1, first + size, 0, [], []
+        for part in parts(batches):
+            for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode_closed(part.column("text"), END_ID),
+                                strict=True):
+                keys.append(key)
+                arrays.append(ids)
+                size += len(ids) // 4
+                if size >= BLOCK_IDS:
+                    yield closed()
+                    block, first, size, keys, arrays = block + 1, first + size, 0, [], []
         if keys:
             yield closed()
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # A space between white space: there the tokenizer's own split depends on what surrounds it.
-_ODD_SPACING = re.compile(r"\s (?:\s|\Z)")
-_CACHED_WORDS = 400_000
+_ODD_SPACING = r"[\t-\r\x{85}\p{Z}] (?:[\t-\r\x{85}\p{Z}]|\z)"
+_ENDINGS = {",", "."}
+# Words kept by a worker process: up to twice this number, rare ones being forgotten first.
+_CACHED_WORDS = 500_000
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -46,6 +49,8 @@ class WordEncoder:
         self.starts_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         self.starts_with_space[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.endings = {sign: self._whole(sign) for sign in _ENDINGS}
 
     @classmethod
     def of(cls, content: str) -> WordEncoder:
@@ -60,32 +65,54 @@ class WordEncoder:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode words, given without the space before them, and keep their ids."""
-        plain = [word for word in new if word and not word[0].isspace()]
-        for word in new:
-            if not word or word[0].isspace():
-                self.words[word] = self._whole(" " + word)
-        for at in range(0, len(plain), 2000):
-            part = plain[at:at + 2000]
-            ids = np.frombuffer(self._whole(" " + " ".join(part)), dtype="<u4")
-            bounds = [*np.flatnonzero(self.starts_with_space[ids]).tolist(), len(ids)]
-            for word, (start, end) in zip(part, pairwise(bounds), strict=True):
-                self.words[word] = ids[start:end].tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text counts as empty."""
-        split = [None if text is None or _ODD_SPACING.search(text) else text.split(" ") for text in texts]
+    def _learn(self, seen: set[str]) -> None:
+        """Make sure that the ids of all ``seen`` words, given without the space before them, are kept."""
         if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-        seen: set[str] = set()
-        for words in split:
-            if words:
-                seen.update(words[1:])
-        self._learn([word for word in seen if word not in self.words])
-        ids_of = self.words.__getitem__
-        return [
-            self._whole(text or "") if words is None
-            else self._whole(words[0]) + b"".join(map(ids_of, words[1:]))
-            for text, words in zip(texts, split, strict=True)
-        ]
+            self.words, self.older = {}, self.words
+        new, stems = [], []
+        for word in seen - self.words.keys():
+            if word in self.older:
+                self.words[word] = self.older[word]
+            elif word[-1:] in _ENDINGS and word[:-1].isalpha():
+                stems.append(word)
+            elif not word or word[0].isspace():
+                self.words[word] = self._whole(" " + word)
+            else:
+                new.append(word)
+        # A word's closing comma or full stop is a piece of its own.
+        new += {word[:-1] for word in stems} - self.words.keys() - set(new)
+        for at in range(0, len(new), 2000):
+            part = new[at:at + 2000]
+            ids = self._whole(" " + " ".join(part))
+            starts = 4 * np.flatnonzero(self.starts_with_space[np.frombuffer(ids, dtype="<u4")])
+            for word, (start, end) in zip(part, pairwise([*starts.tolist(), len(ids)]), strict=True):
+                self.words[word] = ids[start:end]
+        for word in stems:
+            self.words[word] = self.words[word[:-1]] + self.endings[word[-1]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and each text's bounds; a null text is empty."""
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, _ODD_SPACING)
+        lists = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        coded = lists.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        # No space comes before a text's first word; an odd text is one such word.
+        alone = [self._whole(text.as_py() if whole else words[code]) for text, whole, code in zip(
+            texts, odd.to_pylist(), codes[bounds[:-1]].tolist(), strict=True)]
+        codes[bounds[:-1]] = np.arange(len(words), len(words) + len(alone))
+        self._learn(set(words))
+        pieces = [self.words[word] for word in words] + alone
+        ids = np.frombuffer(b"".join(pieces), dtype="<u4")
+        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
+        starts = np.cumsum(lengths) - lengths
+        ends = np.cumsum(lengths[codes])
+        places = np.repeat(starts[codes] - ends + lengths[codes], lengths[codes]) + np.arange(ends[-1] if len(ends) else 0)
+        return ids[places], np.concatenate([[0], ends])[bounds]
+
+    def encode_closed(self, texts: pa.Array, end_id: int) -> list[bytes]:
+        """Each text's ids with ``end_id`` after them, as little-endian 32-bit integers."""
+        ids, bounds = self.encode(texts)
+        end = np.array([end_id], dtype="<u4").tobytes()
+        return [ids[a:b].tobytes() + end for a, b in pairwise(bounds.tolist())]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,12 +19,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def parts(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches cut into row ranges with about ``max_bytes`` of text, or one longer text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def split_words(
+    texts: pa.Array, split: Callable[[pa.Array], pa.Array] = pc.utf8_split_whitespace
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words between white space, each word's place among them, and each text's bounds.
 
     Text ``i`` owns the words from ``bounds[i]`` up to ``bounds[i + 1]``; a null text has none.
     """
-    lists = pc.utf8_split_whitespace(texts.fill_null(""))
+    lists = split(texts.fill_null(""))
     coded = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy()
     return coded.dictionary, *_kept(coded.indices.to_numpy(), pc.not_equal(coded.dictionary, ""), offsets - offsets[0])
