@@ -9,13 +9,15 @@ similarity of 0.8 or more.
 3. Candidates compare MinHash values a few at a time and are dropped as soon as the
    posterior probability of reaching the threshold falls below a tolerance.
 4. The rest are verified exactly on their texts.  Links join classes to groups.
-5. Buckets whose members ended in different groups compare those members across
-   groups, so that no two similar texts stay apart because of step 2.
+5. Buckets whose members ended in different groups meet a further member, drawn anew each
+   time, until that joins no more groups.  The work of a bucket stays in proportion to its
+   size, also for thousands of texts that are all a little less similar than the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from math import comb
 
 import numpy as np
@@ -26,11 +28,14 @@ from pyspark.sql import functions as F
 from topuplens.llm.graph import connected_groups
 from topuplens.llm.staging import join_frequent, read_corpus, staged
 from topuplens.llm.words import mix, parts, shingle_hashes, word_hashes
+from topuplens.operators.dims import bounded_broadcast
 
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 24, 6
 HASHES = BANDS * BAND_ROWS
 TOLERANCE = 1e-4
+# Up to this many texts are fetched for verification without moving the others.
+MAX_BROADCAST_TEXTS = 500_000
 STEP = 24  # MinHash values compared between two looks at the posterior
 
 _FACTORS = (np.random.default_rng(20240501).integers(1, 1 << 63, HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -109,7 +114,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
 
     likely = staged(with_both(pairs, sketches, "sketch").mapInArrow(_plausible, "a long, b long"), "near-plausible")
     wanted = staged(likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "near-wanted")
-    chosen = staged(texts.join(wanted, "text_id"), "near-texts")
+    chosen = staged(texts.join(bounded_broadcast(wanted, MAX_BROADCAST_TEXTS), "text_id"), "near-texts")
     return staged(with_both(likely, chosen, "text").mapInArrow(_similar, "a long, b long"), "near-links")
 
 
@@ -139,20 +144,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = shared.select(F.explode(F.array(
         F.struct(F.col("first").alias("a"), F.col("text_id").alias("b")),
         F.struct(F.col("text_id").alias("a"), F.col("last").alias("b")))).alias("pair")).select("pair.*").where("a < b")
-    links = _verified(pairs, classes, docs.withColumnRenamed("doc_id", "text_id"))
+    texts = docs.withColumnRenamed("doc_id", "text_id")
+    links = _verified(pairs, classes, texts)
     groups = connected_groups(links)
 
-    # Buckets of three or more texts that are not all in one group yet.
-    placed = shared.where("texts > 2").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-        "bucket", "text_id", "first", "last", F.coalesce("group", "text_id").alias("group"))
-    torn = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = staged(placed.join(torn.select("bucket"), "bucket"), "near-torn")
-    inner = placed.where("text_id not in (first, last)")
-    other = inner.select("bucket", F.col("text_id").alias("b"), F.col("group").alias("other_group"))
-    missed = inner.join(other, "bucket").where((F.col("text_id") < F.col("b")) & (F.col("group") != F.col("other_group")))
-    missed = missed.select(F.col("text_id").alias("a"), "b")
-    if not missed.isEmpty():
-        links = links.union(_verified(missed, classes, docs.withColumnRenamed("doc_id", "text_id"))).distinct()
+    # Buckets of three or more texts that are not all in one group yet meet other members.
+    for attempt in count():
+        placed = shared.where("texts > 2").select("bucket", "text_id").join(
+            groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+            "bucket", F.struct(F.coalesce("group", "text_id").alias("group"), "text_id").alias("text"))
+        leaders = placed.groupBy("bucket").agg(
+            F.min("text.group").alias("low"), F.max("text.group").alias("high"), F.count(F.lit(1)).alias("texts"),
+            F.min_by("text", F.xxhash64("text.text_id", "bucket", F.lit(attempt))).alias("leader")).where("low < high")
+        missed = join_frequent(placed, staged(leaders, "near-leaders"), "bucket", "texts", F.col("text.text_id")).where(
+            "text.group != leader.group").select(
+            F.least("text.text_id", "leader.text_id").alias("a"), F.greatest("text.text_id", "leader.text_id").alias("b"))
+        found = _verified(missed, classes, texts)
+        if found.isEmpty():
+            break
+        links = links.union(found).distinct()
         groups = connected_groups(links)
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(
