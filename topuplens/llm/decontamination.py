@@ -3,8 +3,8 @@
 Texts are word sequences.  An item is found where at most a fifth of its words was
 inserted, deleted or replaced.
 
-1. Item-sized windows go on if enough of their word pairs occur in items at all: an edit
-   breaks two pairs, so a window within the bound keeps the others.
+1. Item-sized windows go on if enough of their word triples occur in items at all: an edit
+   breaks three triples, so a window within the bound keeps the others.
 2. A random walk over a window's words copies each word or repeats it, by a coin that
    depends on the word and the step.  Walks of texts a few edits apart fall into step
    again, so edit distance becomes Hamming distance.
@@ -28,7 +28,7 @@ EDIT_SHARE = 0.2
 MIN_WORDS = 8  # shorter items turn up by chance
 MAX_WORDS = 128  # longer items are searched by parts of this length
 WALKS, SAMPLED_STEPS = 16, 4
-PAIR_BITS = 1 << 24  # size of the set of word pairs, whatever the number of items
+TRIPLE_BITS = 1 << 24  # size of the set of word triples, whatever the number of items
 
 _WINDOW = "doc_id long, start long, n_words int, context binary, keys array<long>"
 _ITEM = "item_id long, part int, n_words int, words binary, keys array<long>"
@@ -38,9 +38,9 @@ def max_edits(n_words: int) -> int:
     return int(n_words * EDIT_SHARE)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """The place of each pair of neighbouring words in the set of pairs."""
-    return (mix(mix(words[:-1]) + words[1:]) >> np.uint64(40)).astype(np.int64)
+def _triples(words: np.ndarray) -> np.ndarray:
+    """The place of each three words in a row in the set of triples."""
+    return (mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:]) >> np.uint64(40)).astype(np.int64)
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
@@ -76,20 +76,20 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("keys", pa.list_(pa.int64()))]))
 
 
-def _windows(lengths: list[int], pair_set: bytes):
+def _windows(lengths: list[int], triple_set: bytes):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(np.frombuffer(pair_set, np.uint8)).view(bool)
+        known = np.unpackbits(np.frombuffer(triple_set, np.uint8)).view(bool)
         for part in parts(batches):
             words, bounds = word_hashes(part.column("text"), letters_and_digits)
-            if len(words) < 2:
+            if len(words) < MIN_WORDS:
                 continue
             ids = part.column("doc_id")
             owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            met = np.concatenate([[0], np.cumsum(known[_pairs(words)])])
+            met = np.concatenate([[0], np.cumsum(known[_triples(words)])])
             for n in lengths:
                 if n > len(words):
                     continue
-                starts = np.flatnonzero(met[n - 1:] - met[:len(met) - n + 1] >= n - 1 - 2 * max_edits(n))
+                starts = np.flatnonzero(met[n - 2:] - met[:len(met) - n + 2] >= n - 2 - 3 * max_edits(n))
                 starts = starts[owner[starts] == owner[starts + n - 1]]
                 if not len(starts):
                     continue
@@ -146,11 +146,11 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     parts = staged(items.select(F.col("item_id").cast("long"), "text").mapInArrow(_parts, _ITEM), "benchmark-parts")
     lengths = sorted(row[0] for row in parts.select("n_words").distinct().collect())
-    pairs = parts.select("words").mapInArrow(_pair_places, "pair int").distinct().toPandas()["pair"].to_numpy()
-    pair_set = np.zeros(PAIR_BITS, dtype=bool)
-    pair_set[pairs] = True
+    triples = parts.select("words").mapInArrow(_triple_places, "triple int").distinct().toPandas()["triple"].to_numpy()
+    triple_set = np.zeros(TRIPLE_BITS, dtype=bool)
+    triple_set[triples] = True
     windows = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _windows(lengths, np.packbits(pair_set).tobytes()), _WINDOW), "benchmark-windows")
+        _windows(lengths, np.packbits(triple_set).tobytes()), _WINDOW), "benchmark-windows")
     keys = parts.select("item_id", "part", F.explode("keys").alias("key"))
     met = windows.select("doc_id", "start", "n_words", "context", F.explode("keys").alias("key")).join(keys, "key")
     candidates = met.select("doc_id", "start", "context", "item_id", "part").distinct()
@@ -160,11 +160,11 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         "doc_id", "item_id", "best.start", "best.n_words", "best.edits")
 
 
-def _pair_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _triple_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in batch.column("words").to_pylist():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_pairs(np.frombuffer(words, np.uint64)).astype(np.int32))], ["pair"])
+                [pa.array(_triples(np.frombuffer(words, np.uint64)).astype(np.int32))], ["triple"])
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
