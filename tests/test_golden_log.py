@@ -148,3 +148,14 @@ def test_identity_is_three_columns(spark):
         .unionByName(B.records(spark, [line], partition=1, start=12))  # same payload, new offset
     )
     assert fx.build_facts(recs, B.provinces(spark)).count() == 3
+
+
+def test_second_sixty_is_no_time_and_newline_no_amount(spark):
+    from pyspark.sql import functions as F
+
+    from topuplens.functions.timefmt import compact_timestamp
+    from topuplens.functions.values import parse_amount
+
+    rows = spark.createDataFrame([("20170412030060000", "100\n"), ("20170412030059000", " 100 ")], "t string, fee string")
+    got = rows.select(compact_timestamp(F.col("t")).isNull(), parse_amount(F.col("fee"))).collect()
+    assert [tuple(r) for r in got] == [(True, None), (False, 100)]

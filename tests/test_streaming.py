@@ -199,3 +199,31 @@ def test_tables_exist_before_any_record(spark, sf001, scratch):
     store = VersionedTables(spark, f"{scratch}/tables")
     assert store.read("counters").count() == 0
     assert store.read("ledger").count() == latest_ledger(read_ledger(spark, sf001)).count()
+
+
+@pytest.mark.parametrize("order", ["stored", "reversed"])
+def test_files_in_any_offset_order_lose_nothing(spark, sf001, scratch, order):
+    records = read_messages(spark, sf001).where("partition < 3").persist()
+    slices = [records.where(F.pmod(F.xxhash64("offset"), F.lit(4)) == i) for i in range(4)]
+    # Some records are delivered again in a later file.
+    slices[3] = slices[3].union(slices[0].limit(50))
+    provinces = read_provinces(spark, sf001)
+    job = LedgeredJob(spark, f"{scratch}/tables", sj.report_update(provinces, sj.province_report()))
+    for part in slices if order == "stored" else reversed(slices):
+        job.process(part)
+    assert not job.process(slices[1])
+    facts = build_facts(records, provinces)
+    expected = facts.agg(F.count(F.lit(1)), F.sum(F.col("success").cast("long"))).first()
+    got = job.store.read("province_totals").agg(F.sum("orders"), F.sum("successes")).first()
+    assert tuple(got) == tuple(expected)
+
+
+def test_full_blocks_drop_their_bitmap(spark):
+    from topuplens.streaming import ledgered
+
+    rows = spark.range(0, 40000).selectExpr("'t' topic", "0 partition", "id offset")
+    empty = spark.createDataFrame([], ledgered.APPLIED_SCHEMA)
+    marks = ledgered.mark_counted(ledgered.mark_counted(empty, rows.where("offset % 2 = 0")), rows.where("offset % 2 = 1"))
+    assert sorted((r.block, r.bits is None) for r in marks.collect()) == [(0, False), (1, True), (2, False)]
+    more = spark.range(39990, 40010).selectExpr("'t' topic", "0 partition", "id offset")
+    assert sorted(r.offset for r in ledgered.not_counted(more, marks).collect()) == list(range(40000, 40010))

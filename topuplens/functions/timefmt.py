@@ -43,7 +43,7 @@ def compact_timestamp(c) -> Column:
     """First 17 characters as a UTC timestamp, or null.
 
     Null unless they are 17 ASCII digits naming a real calendar time
-    (month 02 day 31, hour 24 and the like give null).
+    (month 02 day 31, hour 24, second 60 and the like give null).
     """
     c = _col(c)
     d = F.substring(c, 1, 17)
@@ -56,7 +56,8 @@ def compact_timestamp(c) -> Column:
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), seconds,
         F.lit(SESSION_TIME_ZONE),
     )
-    return F.when(d.rlike("^[0-9]{17}$"), ts)
+    # Second 60 would roll over to the next minute.
+    return F.when(d.rlike(r"^[0-9]{12}[0-5][0-9]{4}\z"), ts)
 
 
 def epoch_millis(ts) -> Column:

@@ -23,7 +23,7 @@ def parse_amount(c) -> Column:
     full-width digits, 2**63).
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
 def rounded_ratio(n, d, places: int) -> Column:

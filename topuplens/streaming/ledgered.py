@@ -1,11 +1,13 @@
-"""Replay-safe micro-batch updates: totals and offsets committed together.
-
-The ledger says, per (topic, partition), the next offset not yet applied.
-Bus partitions deliver in offset order, so a record below the ledger was
-applied by an earlier batch: after a failure between writing the totals and
-the stream checkpoint, the replayed batch finds its records below the ledger
-and changes nothing.  Copies inside one batch collapse on the record identity.
-State therefore stays one row per partition, however many records pass.
+"""Replay-safe micro-batch updates: totals and the records they count, committed together.
+
+Each job keeps three small tables beside its totals:
+
+- ``start``: the next offset per bus partition when the job first started; records below
+  were applied elsewhere.
+- ``applied``: which offsets the job has counted, one bitmap per partition and block of
+  32,768 offsets.  Records may arrive in any order and any split into micro-batches.  A
+  replayed batch or a second delivery finds its bits set and changes nothing.
+- ``ledger``: one past the largest offset seen per partition, for monitoring and hand-over.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topuplens.operators.offsets import advance_ledger, unapplied
@@ -21,11 +24,38 @@ from topuplens.sinks.versioned import VersionedTables
 from topuplens.sources.tables import spread_across_cores
 
 LEDGER = "ledger"
+START = "start"
+APPLIED = "applied"
+APPLIED_SCHEMA = "topic string, partition int, block long, bits binary"
+BLOCK_OFFSETS = 32768  # bits of Spark's bitmap functions
 
 # update(fresh_records, store) -> {"replace": {...}, "append": {...}, "release": [cached frames]}
 Update = Callable[[DataFrame, VersionedTables], dict]
 
 
+def not_counted(records: DataFrame, applied: DataFrame) -> DataFrame:
+    """Records whose offset has no bit in ``applied``; null ``bits`` mean that the whole block is counted."""
+    marks = applied.select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "block", "bits")
+    place = F.bitmap_bit_position("offset")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    counted = F.col("block").isNotNull() & (
+        F.col("bits").isNull() | (F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1))
+    return records.join(
+        marks, (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+        & (F.bitmap_bucket_number("offset") == F.col("block")), "left"
+    ).where(~counted).select(*records.columns)
+
+
+def mark_counted(applied: DataFrame, records: DataFrame) -> DataFrame:
+    """``applied`` with the bits of ``records`` set; full blocks drop their bitmap."""
+    new = records.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+    merged = applied.union(new).groupBy("topic", "partition", "block").agg(
+        F.bool_or(F.col("bits").isNull()).alias("full"), F.bitmap_or_agg("bits").alias("bits"))
+    return merged.select("topic", "partition", "block", F.when(
+        ~F.col("full") & (F.bitmap_count("bits") < BLOCK_OFFSETS), F.col("bits")).alias("bits"))
+
+
 class LedgeredJob:
     """Folds each micro-batch of bus records into versioned tables under ``root``.
 
@@ -50,18 +80,34 @@ class LedgeredJob:
             return self.initial_ledger.select("topic", "partition", "next_offset")
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def _start(self) -> DataFrame:
+        """Where the job first started; offsets below are not its own."""
+        stored = self.store.read(START)
+        if stored is not None:
+            return stored
+        if self.initial_ledger is not None:
+            return self.initial_ledger.select("topic", "partition", "next_offset")
+        return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def _applied(self) -> DataFrame:
+        stored = self.store.read(APPLIED)
+        return self.spark.createDataFrame([], APPLIED_SCHEMA) if stored is None else stored
+
     def process(self, batch: DataFrame, batch_id: int | None = None) -> bool:
         """Apply one batch of records; returns whether a new version was committed."""
-        ledger = self.ledger()
+        start, applied = self._start(), self._applied()
         batch = spread_across_cores(batch.select(*RECORD_KEY, "value", "arrival_time"))
-        fresh = unapplied(batch, ledger).dropDuplicates(list(RECORD_KEY)).persist()
+        fresh = not_counted(unapplied(batch, start), applied).dropDuplicates(list(RECORD_KEY)).persist()
         changes: dict = {}
         try:
             if fresh.isEmpty():
                 return False
             changes = self.update(fresh, self.store)
             replace = dict(changes.get("replace", {}))
-            replace[LEDGER] = advance_ledger(ledger, fresh.select("topic", "partition", "offset"))
+            identities = fresh.select("topic", "partition", "offset")
+            replace[LEDGER] = advance_ledger(self.ledger(), identities)
+            replace[APPLIED] = mark_counted(applied, identities)
+            replace[START] = start
             self.store.commit(replace=replace, append=changes.get("append"))
             return True
         finally:
@@ -80,7 +126,7 @@ class LedgeredJob:
         changes = self.update(empty, self.store)
         try:
             replace = dict(changes.get("replace", {}))
-            replace[LEDGER] = self.ledger()
+            replace[LEDGER] = replace[START] = self._start()
             self.store.commit(replace=replace, append=changes.get("append"))
         finally:
             for df in changes.get("release", []):
