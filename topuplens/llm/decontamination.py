@@ -3,8 +3,8 @@
 Texts are word sequences.  An item is found where at most a fifth of its words was
 inserted, deleted or replaced.
 
-1. Item-sized windows go on if enough of their word triples occur in items at all: an edit
-   breaks three triples, so a window within the bound keeps the others.
+1. Item-sized windows go on if enough of their word triples occur in items of that size: an
+   edit breaks three triples, so a window within the bound keeps the others.
 2. A random walk over a window's words copies each word or repeats it, by a coin that
    depends on the word and the step.  Walks of texts a few edits apart fall into step
    again, so edit distance becomes Hamming distance.
@@ -39,8 +39,22 @@ def max_edits(n_words: int) -> int:
 
 
 def _triples(words: np.ndarray) -> np.ndarray:
-    """The place of each three words in a row in the set of triples."""
-    return (mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:]) >> np.uint64(40)).astype(np.int64)
+    """A hash of each three words in a row."""
+    return mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Where hashes stand in the set of triples."""
+    return (hashes >> np.uint64(40)).astype(np.int64)
+
+
+def _starts(hits: np.ndarray, n_words: int) -> np.ndarray:
+    """Starts of the windows of ``n_words`` words that hold enough of the triples at ``hits``."""
+    needed = max(1, n_words - 2 - 3 * max_edits(n_words))
+    first, last = hits[:max(0, len(hits) - needed + 1)], hits[needed - 1:]
+    fits = last - first <= n_words - 3
+    lows, counts = last[fits] - (n_words - 3), first[fits] - last[fits] + n_words - 2
+    return np.unique(np.repeat(lows - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
@@ -85,11 +99,11 @@ def _windows(lengths: list[int], triple_set: bytes):
                 continue
             ids = part.column("doc_id")
             owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            met = np.concatenate([[0], np.cumsum(known[_triples(words)])])
+            triples = _triples(words)
+            hits = np.flatnonzero(known[_places(triples)] & (owner[:-2] == owner[2:]))
             for n in lengths:
-                if n > len(words):
-                    continue
-                starts = np.flatnonzero(met[n - 2:] - met[:len(met) - n + 2] >= n - 2 - 3 * max_edits(n))
+                starts = _starts(hits[known[_places(mix(triples[hits] + np.uint64(n)))]], n)
+                starts = starts[(starts >= 0) & (starts + n <= len(words))]
                 starts = starts[owner[starts] == owner[starts + n - 1]]
                 if not len(starts):
                     continue
@@ -163,8 +177,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 def _triple_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in batch.column("words").to_pylist():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_triples(np.frombuffer(words, np.uint64)).astype(np.int32))], ["triple"])
+            # Each triple by itself, which sorts out most of a text, and with its item's length.
+            own = _triples(np.frombuffer(words, np.uint64))
+            both = np.concatenate([own, mix(own + np.uint64(len(own) + 2))])
+            yield pa.RecordBatch.from_arrays([pa.array(_places(both).astype(np.int32))], ["triple"])
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

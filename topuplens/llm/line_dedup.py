@@ -98,7 +98,10 @@ def _edited_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
         _line(F.element_at("lines", F.col("place.pos") + 1)).alias("line"))
     texts = staged(texts.where(_key(F.col("line")) == F.col("key")).distinct(), "line-texts")
 
-    variants = candidates.join(texts.select("key", "line"), "key").select(
+    # Few lines can have very many variants, so they are dealt to all tasks.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism,
+                int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    variants = candidates.join(texts.select("key", "line"), "key").repartition(tasks, "key", "half", "shorter").select(
         "key", "first", F.explode(_one_deleted(F.col("line"), F.col("half"), F.col("shorter"))).alias("v")
     ).select("key", "first", "v.variant", "v.whole").distinct()
     variants = staged(variants, "line-variants")

@@ -76,7 +76,8 @@ def train(texts: list[str | None], labels: list[int]) -> QualityModel:
         places, bounds = features(pa.array(texts[at:at + 256], pa.string()))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             own, counts = np.unique(places[a:b], return_counts=True)
-            examples.append((np.append(own, size), np.append(counts / np.sqrt(max(b - a, 1)), 1.0)))
+            values = np.append(counts / np.sqrt(max(b - a, 1)), 1.0)
+            examples.append((np.append(own, size).astype(np.int32), values.astype(np.float32)))
     order = np.random.default_rng(7)
     for _ in range(EPOCHS):
         for i in order.permutation(len(examples)):
@@ -96,13 +97,22 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
 
 
+def _train_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((row["doc_id"], row["quality"], row["text"] or "") for batch in batches for row in batch.to_pylist())
+    model = train([text for *_, text in rows], [quality for _, quality, _ in rows])
+    yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the classifier on up to ``TRAINING_ROWS`` labelled documents that are not held out."""
+    """Fit the classifier on up to ``TRAINING_ROWS`` labelled documents that are not held out.
+
+    One task trains on this bounded sample; only the weights reach the caller.
+    """
     chosen = labels.where("quality is not null").where(~held_out()).groupBy("doc_id").agg(
         F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    return train(rows["text"].tolist(), rows["quality"].tolist())
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    row = examples.repartition(1).mapInArrow(_train_in_task, "weights binary, bias double").first()
+    return QualityModel(np.frombuffer(row["weights"], dtype=np.float32), row["bias"]) if row else train([], [])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
