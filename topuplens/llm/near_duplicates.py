@@ -162,8 +162,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         found = _verified(missed, classes, texts)
         if found.isEmpty():
             break
-        links = links.union(found).distinct()
-        groups = connected_groups(links)
+        links = staged(links.union(found), "near-links")
+        # Groups found so far are stars already, which new links only have to join.
+        groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(found))
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(
         F.count(F.lit(1)).alias("n_links"))
