@@ -158,7 +158,9 @@ def train_language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> P
     words = forms.dictionary.to_pylist()
     real = np.array([bool(word) for word in words], dtype=bool)
     words, counts = [word for word in words if word], counts[real]
-    model = PieceModel(vocabulary(tokenizer_dir), languages)
+    # Pieces with letters that no training word has would only swell the model.
+    letters = {WORD_START, *"".join(words)}
+    model = PieceModel([piece for piece in vocabulary(tokenizer_dir) if letters.issuperset(piece)], languages)
     for _ in range(ROUNDS if words else 0):
         model.learn(words, counts)
     return model
