@@ -42,3 +42,19 @@ def test_distinct_phones_within_two_percent(spark, data_root, scale):
     assert set(approx) == set(exact)
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.02 * n, (d, approx[d], n)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hourly_p95_within_one_percent_of_rank(spark, data_root, scale):
+    tables = str(data_root / scale)
+    groups: dict = {}
+    facts = reports.load_facts(spark, tables).where(F.col("success") & F.col("latency_ms").isNotNull())
+    for r in facts.select("date", "hour", "province", "latency_ms").collect():
+        groups.setdefault(tuple(r)[:3], []).append(r["latency_ms"])
+    got = {tuple(r)[:3]: (r["n"], r["p95"]) for r in reports.province_hourly_latency_p95(spark, tables).collect()}
+    assert {k: len(v) for k, v in groups.items()} == {k: n for k, (n, _) in got.items()}
+    for key, vals in groups.items():
+        n, v = got[key]
+        slack = 1 + 0.01 * n
+        assert v in vals
+        assert sum(x < v for x in vals) + 1 - slack <= 0.95 * n <= sum(x <= v for x in vals) + slack, key

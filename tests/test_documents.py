@@ -166,3 +166,10 @@ def test_tokens_use_simple_lower_case(spark):
 
     row = spark.createDataFrame([("İSTANBUL ΟΔΟΣ 学习Data2031_x",)], "t string").select(tokens("t").alias("k")).first()
     assert row["k"] == ["istanbul", "οδοσ", "学", "习", "data2031", "x"]
+
+
+def test_bodies_must_be_whole_objects(spark):
+    # Made-up bodies: text after the object spoils it; a number becomes its text.
+    rows = spark.createDataFrame([('{"id": "1"} junk',), ('{"id": 5, "title": null}',), ("[]",), (None,)], "b string")
+    assert [r["m"] for r in rows.select(dx.body_map("b").alias("m")).collect()] == [
+        None, {"id": "5", "title": None}, None, None]

@@ -159,3 +159,16 @@ def test_second_sixty_is_no_time_and_newline_no_amount(spark):
     rows = spark.createDataFrame([("20170412030060000", "100\n"), ("20170412030059000", " 100 ")], "t string, fee string")
     got = rows.select(compact_timestamp(F.col("t")).isNull(), parse_amount(F.col("fee"))).collect()
     assert [tuple(r) for r in got] == [(True, None), (False, 100)]
+
+
+def test_only_whole_objects_with_text_fields_count(spark):
+    # Made-up values: each but the first is not one JSON object, or holds a field that is no text.
+    good = '{"chargefee": "1", "gateway_id": null}'
+    bad = [f"{good} junk", f"{good}, {good}", f"{good}]", f"{good}}}", "null", '"x"', "{bad", ""]
+    odd_fields = ['{"chargefee": 10}', '{"chargefee": {"a": "1"}}', '{"chargefee": true}', "{}"]
+    recs = B.records(spark, [good] + bad + odd_fields)
+    lines = {r["offset"]: (r["corrupt"], r["chargefee"]) for r in rx.log_lines(recs).collect()}
+    want = [(False, "1")] + [(True, None)] * len(bad) + [(False, None)] * len(odd_fields)
+    assert [lines[i] for i in range(len(want))] == want
+    kinds = {r["offset"]: r["kind"] for r in rx.payment_kinds(recs).collect()}
+    assert kinds == {0: 2} | {i: 3 for i in range(1 + len(bad), len(want))}

@@ -41,3 +41,20 @@ def test_published_facts_feed_reports_with_day_pruning(spark, sf001, scratch):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert one_day.count() == facts.where(F.col("date") == "2031-05-03").count()
+
+
+def test_report_from_log_files_counts_every_line(spark, scratch):
+    import builders as B
+
+    from topuplens.plans.jobs import log_files_report
+
+    # A made-up log: two equal successes and a failure in one hour, another service, and a bad line.
+    ok = B.log_line("20170412030020010", "20170412030021010", "reChargeNotifyReq", "0000", "1000", "280")
+    failed = B.log_line("20170412031020010", "20170412031021010", "reChargeNotifyReq", "9999", "500", "280")
+    other = B.log_line("20170412031020010", B.ABSENT, "sendRechargeReq", "0000", "500", "280")
+    spark.createDataFrame([(v,) for v in (ok, failed, ok, other, "{bad")], "value string").write.text(f"{scratch}/logs")
+    log_files_report(spark, f"{scratch}/logs", B.provinces(spark), f"{scratch}/report", f"{scratch}/quarantine")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/report").collect()] == [
+        ("2017-04-12", "03", "四川", 3, 2, 1, 2000)]
+    bad = spark.read.parquet(f"{scratch}/quarantine").select("reason", "raw").collect()
+    assert [tuple(r) for r in bad] == [("bad_json", "{bad")]

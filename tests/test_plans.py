@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from topuplens.plans import documents, reports
+from topuplens.plans import documents, logs, reports
 
 
 def plan_of(df) -> str:
@@ -35,3 +35,14 @@ def test_batch_search_joins_by_broadcast(spark, sf001):
     plan = plan_of(documents.batch_search_requests(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_searches_and_notifications_filter_before_they_shuffle(spark, sf001):
+    for plan in (plan_of(documents.search_text(spark, sf001)), plan_of(documents.search_fuzzy(spark, sf001))):
+        below = plan[plan.index("Exchange hashpartitioning"):]
+        assert "Filter" in below
+        keys = plan[plan.index("Exchange hashpartitioning"):].splitlines()[0]
+        assert "content" not in keys and "title" not in keys
+    assert "Exchange" not in plan_of(documents.document_tokens(spark, sf001))
+    plan = plan_of(logs.recharge_notifications(spark, sf001))
+    assert "Filter" in plan[plan.index("Exchange hashpartitioning"):]

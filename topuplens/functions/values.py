@@ -15,6 +15,22 @@ def json_field(c, key: str) -> Column:
     return F.get_json_object(_col(c), f"$.{key}")
 
 
+def json_object(c, schema: str, build=None) -> Column:
+    """Text parsed as ``schema`` (a struct or map type) when all of it is one JSON object.
+
+    Null for anything else, also for an object with text behind it: the text is
+    read as the first of two array elements, so whatever follows the object
+    breaks the array or changes its length.  ``build`` shapes the parsed object.
+    """
+    parts = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",{}]")), f"array<{schema}>")
+
+    def only(p: Column) -> Column:
+        found = F.get(p, F.lit(0))
+        return F.when((F.size(p) == 2) & found.isNotNull(), build(found) if build else found)
+
+    return F.get(F.transform(F.array(parts), only), F.lit(0))
+
+
 def parse_amount(c) -> Column:
     """Amount text to a 64-bit integer.
 

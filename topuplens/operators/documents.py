@@ -21,16 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topuplens.config import reliable_checkpoint
-from topuplens.operators.dims import bounded_broadcast
+from topuplens.functions.values import json_object
 
 DOC_KEY = ("collection", "doc_type", "doc_key")
 BODY_FIELDS = ("id", "title", "content")
 DOC_COLUMNS = DOC_KEY + BODY_FIELDS + ("version",)
 
-# Per-key summaries joined back to requests are broadcast up to this many rows
-# (about 20 MB); larger ones are shuffle-joined, with adaptive skew splitting.
-KEY_BROADCAST_ROWS = 200_000
-
 DOC_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), c not in DOC_KEY) for c in DOC_KEY + BODY_FIELDS]
     + [T.StructField("version", T.LongType(), False)]
@@ -46,9 +42,11 @@ def create_collection(spark, target: str, schema=DOC_SCHEMA) -> None:
 
 
 def body_map(c) -> Column:
-    """A JSON body as map<string,string>; null unless it is a JSON object."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(c, "map<string,string>")
+    """A JSON body as map<string,string>; null unless it is a JSON object.
+
+    Values other than strings, such as numbers, become their JSON text.
+    """
+    return json_object(c, "map<string,string>")
 
 
 def distinct_store(docs: DataFrame) -> DataFrame:
@@ -102,11 +100,11 @@ def get_document(docs: DataFrame, key) -> DataFrame:
 def get_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per distinct requested key with ``found`` and the stored fields.
 
-    The store is semi-joined with the (broadcast when small) key list, so only
-    matching documents move; the key list then left-joins those matches.
+    The store is semi-joined with the key list, so copies collapse and match among
+    the wanted documents alone.  Adaptive execution broadcasts a small key list.
     """
     wanted = keys.select(*DOC_KEY).distinct()
-    hits = distinct_store(docs.join(bounded_broadcast(wanted, KEY_BROADCAST_ROWS), list(DOC_KEY), "left_semi"))
+    hits = distinct_store(docs.join(wanted, list(DOC_KEY), "left_semi"))
     hits = hits.withColumn("found", F.lit(True))
     out = wanted.join(hits, list(DOC_KEY), "left")
     return out.select(*DOC_COLUMNS, F.coalesce(F.col("found"), F.lit(False)).alias("found"))
@@ -116,17 +114,17 @@ def delete_documents(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataF
     """Delete by key.  Returns (report with ``found`` per requested key, remaining store)."""
     wanted = keys.select(*DOC_KEY).distinct()
     store = distinct_store(docs)
-    present = store.select(*DOC_KEY).join(bounded_broadcast(wanted, KEY_BROADCAST_ROWS), list(DOC_KEY), "left_semi")
+    present = store.select(*DOC_KEY).join(wanted, list(DOC_KEY), "left_semi")
     report = wanted.join(present.withColumn("found", F.lit(True)), list(DOC_KEY), "left").select(
         *DOC_KEY, F.coalesce(F.col("found"), F.lit(False)).alias("found")
     )
-    remaining = store.join(bounded_broadcast(wanted, KEY_BROADCAST_ROWS), list(DOC_KEY), "left_anti")
+    remaining = store.join(wanted, list(DOC_KEY), "left_anti")
     return report, remaining
 
 
 def _join_keys(big: DataFrame, small: DataFrame, how: str = "left") -> DataFrame:
-    """Join per-key summaries to requests; broadcast when the summary is small."""
-    return big.join(bounded_broadcast(small, KEY_BROADCAST_ROWS), list(DOC_KEY), how)
+    """Join per-key summaries to requests; adaptive execution picks the join from their real size."""
+    return big.join(small, list(DOC_KEY), how)
 
 
 def apply_requests(docs: DataFrame, requests: DataFrame, actions=None) -> DataFrame:

@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.values import parse_amount
-from topuplens.schema import CORRUPT_COLUMN, LOG_FIELDS, NOTIFY_SERVICE, RECORD_KEY, log_schema
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+from topuplens.functions.values import json_object, parse_amount
+from topuplens.schema import LOG_FIELDS, NOTIFY_SERVICE, RECORD_KEY
 
 
 def evaluate_once(df: DataFrame, keep, **exprs: Column) -> DataFrame:
@@ -34,13 +32,22 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def parsed_log(value: Column, fields=LOG_FIELDS) -> Column:
-    """The log line as a struct of the named string fields plus ``_corrupt_record``."""
-    return F.from_json(value, log_schema(fields, corrupt=True), JSON_OPTIONS)
+    """The log line as a struct of the named fields; null unless it is a JSON object.
+
+    A field holds its value where that is a JSON string; numbers, objects and
+    JSON null give null.
+    """
+    def strings(found: Column) -> Column:
+        return F.struct(*[
+            F.when(F.schema_of_variant(found[f]) == "STRING", found[f].cast("string")).alias(f) for f in fields
+        ])
+
+    return json_object(value, f"struct<{','.join(f'{f}:variant' for f in fields)}>", strings)
 
 
 def is_json_object(log: Column) -> Column:
-    """True when the parsed text was a JSON object (false for null, '', '[]', 'null', '{bad')."""
-    return log.isNotNull() & log[CORRUPT_COLUMN].isNull()
+    """True when the parsed text was a JSON object (false for null, '', '[]', 'null', '{bad', '{} x')."""
+    return log.isNotNull()
 
 
 def parse_logs(records: DataFrame, fields=LOG_FIELDS, keep=("topic", "partition", "offset")) -> DataFrame:
@@ -71,7 +78,7 @@ def filter_service(records: DataFrame, name: str = NOTIFY_SERVICE) -> DataFrame:
 
 def recharge_notifications(records: DataFrame) -> DataFrame:
     """Distinct records that are top-up notifications, identity and value unchanged."""
-    return filter_service(distinct_records(records)).select(*RECORD_KEY, "value")
+    return distinct_records(filter_service(records).select(*RECORD_KEY, "value"))
 
 
 def classify_payment(value: Column) -> Column:
@@ -81,7 +88,12 @@ def classify_payment(value: Column) -> Column:
     ``rateoperateid`` key; else 1 (mobile with promotion).  A key holding JSON
     null counts as present.  Null when the text is not a JSON object.
     """
-    return kind_from_keys(F.json_object_keys(value))
+    return kind_from_keys(object_keys(value))
+
+
+def object_keys(value: Column) -> Column:
+    """The top-level keys of a JSON object; null when the text is not one."""
+    return json_object(value, "map<string,string>", F.map_keys)
 
 
 def kind_from_keys(keys: Column) -> Column:
@@ -96,7 +108,7 @@ def kind_from_keys(keys: Column) -> Column:
 
 def payment_kinds(records: DataFrame) -> DataFrame:
     """Kind of every distinct record whose value is a JSON object."""
-    keyed = evaluate_once(records, RECORD_KEY, keys=F.json_object_keys(F.col("value")))
+    keyed = evaluate_once(records, RECORD_KEY, keys=object_keys(F.col("value")))
     kinds = keyed.where(F.col("keys").isNotNull()).select(*RECORD_KEY, kind_from_keys(F.col("keys")).alias("kind"))
     return distinct_records(kinds)
 

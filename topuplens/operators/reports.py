@@ -116,6 +116,17 @@ def province_hourly_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
+def province_hourly_totals(facts: DataFrame) -> DataFrame:
+    """Per date, hour and region: orders, successes, failures and the fee of successes."""
+    succeeded = F.count_if(F.col("success"))
+    return facts.groupBy("date", "hour", "province").agg(
+        F.count(F.lit(1)).alias("orders"),
+        succeeded.alias("successes"),
+        (F.count(F.lit(1)) - succeeded).alias("failures"),
+        F.sum("fee").alias("fee"),
+    )
+
+
 def province_minute_revenue(facts: DataFrame) -> DataFrame:
     """Fee and count of successes per date, hour, minute and region."""
     return (
@@ -218,6 +229,19 @@ def duplicate_order_notifications(facts: DataFrame) -> DataFrame:
     )
 
 
+def province_hourly_latency_p95(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Timed successes per date, hour and region, and their approximate 95th percentile latency.
+
+    As in :func:`latency_quantiles_approx`, sketches combine map-side; hours
+    of a few thousand rows are exact.
+    """
+    timed = facts.where(F.col("success") & F.col("latency_ms").isNotNull())
+    return timed.groupBy("date", "hour", "province").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("latency_ms", 0.95, accuracy).cast("long").alias("p95"),
+    )
+
+
 def latency_quantiles_approx(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile latency of timed successes per date and region.
 

@@ -2,8 +2,8 @@
 
 Text is lower-cased and split into single Han characters and runs of other
 letters and digits (see :func:`topuplens.functions.text.tokens`).  A single
-search is a map-only scan: each field's token array is tested by a native
-predicate.  A table of stored searches runs as an inverted index: documents
+search is a scan: each field's token array is tested by a native predicate,
+and only the keys of matches move.  A table of stored searches runs as an inverted index: documents
 are exploded into postings (key, field, position, token), each search becomes
 a few probe keys, and postings meet probes in a broadcast hash join -- only
 postings that share a key with some probe go further, and no pair of search
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from topuplens.functions.text import tokens, wildcard_to_like, wildcard_to_like_col
 from topuplens.operators.dims import bounded_broadcast
-from topuplens.operators.documents import DOC_KEY, distinct_store
+from topuplens.operators.documents import DOC_KEY
 
 SEARCH_FIELDS = ("title", "content")
 
@@ -39,9 +39,8 @@ PROBE_BROADCAST_ROWS = 500_000
 
 
 def document_tokens(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
-    """One row per document and non-null field with its token array."""
-    store = distinct_store(docs)
-    per_field = store.select(
+    """One row per stored document and non-null field with its token array; moves no text."""
+    per_field = docs.select(
         *DOC_KEY,
         F.explode(F.array(*[
             F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields
@@ -53,10 +52,12 @@ def document_tokens(docs: DataFrame, fields=SEARCH_FIELDS) -> DataFrame:
 # ---------------------------------------------------------------- single searches
 
 def _matching(docs: DataFrame, fields, pred) -> DataFrame:
-    """Keys of documents where ``pred(tokens)`` holds for some named, non-null field."""
-    store = distinct_store(docs)
+    """Keys of documents where ``pred(tokens)`` holds for some named, non-null field.
+
+    Only the keys of matching documents are shuffled, to collapse stored copies.
+    """
     conds = [F.coalesce(pred(tokens(F.col(f))), F.lit(False)) for f in fields]
-    return store.where(reduce(lambda a, b: a | b, conds)).select(*DOC_KEY)
+    return docs.where(reduce(lambda a, b: a | b, conds)).select(*DOC_KEY).distinct()
 
 
 def search_text(docs: DataFrame, text: str, fields=SEARCH_FIELDS) -> DataFrame:

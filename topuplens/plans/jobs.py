@@ -31,6 +31,7 @@ from topuplens.sources import (
     read_doc_requests,
     read_doc_store,
     read_ledger,
+    read_log_file_records,
     read_messages,
     read_provinces,
 )
@@ -56,6 +57,21 @@ def province_revenue_report(records: DataFrame, provinces: DataFrame, report_dir
     rk.preview(written, PREVIEW_ORDER, preview_rows).show(preview_rows, truncate=False)
 
 
+def log_files_report(spark: SparkSession, logs_path: str, provinces: DataFrame, report_dir: str,
+                     quarantine_dir: str) -> None:
+    """Batch report from a folder of JSON log files.
+
+    Appends orders, successes, failures and fee per day, hour and region to
+    ``report_dir``, and each bad line with its reason to ``quarantine_dir``.
+    Every line counts, also where another line is equal.
+    """
+    use_utc(spark)
+    checked = reliable_checkpoint(narrow_checked(checked_records(read_log_file_records(spark, logs_path))))
+    append_report(rejects_from_checked(checked, dedupe=False), quarantine_dir)
+    facts = build_facts(None, provinces, dedupe=False, checked=checked)
+    append_report(rp.province_hourly_totals(facts), report_dir)
+
+
 def batch_province_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch revenue report into a fresh folder and return the appended report rows."""
     use_utc(spark)

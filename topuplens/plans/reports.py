@@ -202,6 +202,11 @@ def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.latency_quantiles_approx(load_facts(spark, tables_dir))
 
 
+def province_hourly_latency_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 95th percentile latency per day, hour and region, for latency alerts."""
+    return rp.province_hourly_latency_p95(load_facts(spark, tables_dir))
+
+
 def daily_distinct_phones_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct phones topped up per day."""
     return rp.daily_distinct_phones_approx(load_facts(spark, tables_dir, extra_fields=["phoneno"]))

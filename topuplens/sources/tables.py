@@ -88,6 +88,21 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_log_file_records(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of log files as bus records, for every operator that takes records.
+
+    Lines have no position on a bus: ``topic`` names the file, ``partition``
+    and ``offset`` are null, and equal lines are separate records.  Callers
+    therefore pass ``dedupe=False`` where copies would collapse.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        "value",
+    )
+
+
 def read_log_stream(spark: SparkSession, fmt: str, options: dict | None = None,
                     path: str | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """Bus records as a streaming DataFrame with the record columns.
