@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = (
-    "topup_messages", "offset_ledger", "province_codes", "code_tables", "doc_store",
+    "topup_messages", "order_messages", "offset_ledger", "province_codes", "code_tables", "doc_store",
     "doc_requests", "search_requests", "console_lines",
 )
 
