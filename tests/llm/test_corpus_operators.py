@@ -226,3 +226,18 @@ def test_empty_tables_give_empty_results(spark, scratch):
                    language_id.identify_languages(none, language_id.train_language_model(hosts)),
                    quality.keep_good(none, quality.train_on_labels(none, labels))):
         assert result.count() == 0
+
+
+def test_training_rows_come_first_by_hash_in_each_language(spark):
+    from pyspark.sql import functions as F
+
+    from topuplens.llm.language_id import TRAINING_ROWS, held_out, training_rows
+
+    # Made-up documents: one language holds nearly all of them, one has a few, some have none.
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("text").alias("text"),
+        F.when(F.col("id") % 500 == 0, "few").when(F.col("id") % 501 != 0, "many").alias("lang"))
+    rows = docs.where(~held_out() & F.col("lang").isNotNull()).select("lang", F.xxhash64("doc_id"), "doc_id").collect()
+    want = {(row[2], lang) for lang in ("few", "many")
+            for row in sorted(r for r in rows if r[0] == lang)[:TRAINING_ROWS]}
+    assert {tuple(r) for r in training_rows(docs).collect()} == want

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from topuplens.llm.staging import read_corpus
 from topuplens.llm.words import parts, split_words
+from topuplens.operators.dims import bounded_broadcast
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 # Documents of each language to learn from, chosen by a hash of their id; they fit on one machine.
@@ -140,15 +141,26 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
 
 
-def train_language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> PieceModel:
-    """Learn every ``lang`` value from up to ``TRAINING_ROWS`` documents each, held-out ones apart."""
+def training_rows(docs: DataFrame) -> DataFrame:
+    """doc_id and chosen_lang of the ``TRAINING_ROWS`` documents per language that come first by hash.
+
+    Hashes are even, so twice the share of a language that is needed surely holds them; only
+    those rows are ranked, however many documents one language has.
+    """
     from pyspark.sql import Window
 
-    labelled = docs.where("lang is not null and text is not null").where(~held_out())
+    labelled = docs.where("lang is not null and text is not null").where(~held_out()).select("doc_id", "lang")
+    sizes = bounded_broadcast(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs")))
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + F.lit(0.5)
+    first = labelled.join(sizes, "lang").where(place * F.col("n_docs") <= 2 * TRAINING_ROWS)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("row", F.row_number().over(order)).where(
+    return first.withColumn("row", F.row_number().over(order)).where(
         F.col("row") <= TRAINING_ROWS).select("doc_id", F.col("lang").alias("chosen_lang"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
+
+
+def train_language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> PieceModel:
+    """Learn every ``lang`` value from up to ``TRAINING_ROWS`` documents each, held-out ones apart."""
+    rows = docs.select("doc_id", "text").join(F.broadcast(training_rows(docs)), "doc_id").toPandas()
     languages = sorted(set(rows["chosen_lang"]))
     found, codes, bounds = split_words(pa.array(rows["text"], pa.string()))
     language = np.repeat(np.searchsorted(languages, rows["chosen_lang"].tolist()) if languages else [], np.diff(bounds))
