@@ -135,17 +135,43 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
             copy = list(words)
             copy[rng.randrange(len(copy))] = "new"
             made.append(" ".join(rng.choice([copy, words])))
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
+    assert got == {i: group for i, (group, _) in similar_texts(made).items()}
+
+
+def similar_texts(made):
+    """By brute force, each text's group and its number of similar texts with other shingles."""
     sets = []
     for text in made:
         words = (text or "").lower().split()
-        sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    group = list(range(len(made)))
+        sets.append(frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset())
+    group, linked = list(range(len(made))), [set() for _ in made]
     for a, b in itertools.combinations(range(len(made)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+            if sets[a] != sets[b]:
+                linked[a].add(sets[b])
+                linked[b].add(sets[a])
+    return {i: (group[i], len(linked[i])) for i in range(len(made))}
+
+
+def test_similar_pairs_among_many_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+    rng = random.Random(6)
+    template, made = [f"w{i}" for i in range(200)], []
+    for i in range(150):
+        own = list(template)
+        for at in rng.sample(range(5, 195, 10), 5):
+            own[at] = f"own{i}"
+        made.append(" ".join(own))
+        if i % 10 == 0:
+            made.append(" ".join([*own[:-1], "end"]))
+    rng.shuffle(made)
+    expected = similar_texts(made)
+    assert len({group for group, _ in expected.values()}) > 50
     got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
-    assert got == dict(enumerate(group))
+    assert got == {i: group for i, (group, _) in expected.items()}
 
 
 def test_edited_benchmark_items_are_found(spark):

@@ -4,24 +4,26 @@ Documents are sets of five-word shingles; two are near duplicates at a Jaccard
 similarity of 0.8 or more.
 
 1. Documents with equal shingles form one text class and go on as one.
-2. Classes that agree on a band of MinHash values share a bucket.  A bucket does not
-   emit all its pairs: each member meets the bucket's first and last class.
-3. Candidates compare MinHash values a few at a time and are dropped as soon as the
-   posterior probability of reaching the threshold falls below a tolerance.
-4. The rest are verified exactly on their texts.  Links join classes to groups.
-5. Buckets whose members ended in different groups meet a further member, drawn anew each
-   time, until that joins no more groups.  The work of a bucket stays in proportion to its
-   size, also for thousands of texts that are all a little less similar than the threshold.
+2. Classes that agree on a band of MinHash values share a bucket.  All pairs that share a
+   bucket are compared, each counted once.
+3. Small buckets emit their pairs.  These compare MinHash values a few at a time, are dropped
+   as soon as the posterior probability of reaching the threshold falls below a tolerance,
+   and are else verified exactly on their texts.
+4. Large buckets are cut into blocks.  A task holds the texts of one block, finds the exact
+   similarity of all its pairs by matrix products, and returns one row per text, so that the
+   rows stay in proportion to the texts although every pair is compared.
+5. Links join classes to groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import pairwise
 from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,10 @@ TOLERANCE = 1e-4
 # Up to this many texts are fetched for verification without moving the others.
 MAX_BROADCAST_TEXTS = 500_000
 STEP = 24  # MinHash values compared between two looks at the posterior
+SMALL_BUCKET = 32  # up to this many texts, a bucket emits its pairs
+# A block holds about twice this many texts or shingles at most.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
+SLICE = 4096  # columns of a matrix product
 
 _FACTORS = (np.random.default_rng(20240501).integers(1, 1 << 63, HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -55,8 +61,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, row, total in zip(full.tolist(), np.ascontiguousarray(values.T), sums, strict=True):
                 keys[i], sketches[i] = total.tobytes(), row.tobytes()
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
-            ["doc_id", "text_key", "sketch"])
+            [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()), pa.array(np.diff(bounds))],
+            ["doc_id", "text_key", "sketch", "shingles"])
 
 
 def fewest_matches(compared: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:
@@ -118,56 +124,104 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     return staged(with_both(likely, chosen, "text").mapInArrow(_similar, "a long, b long"), "near-links")
 
 
+def _in_common(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of ``n`` owners have in common; an owner's repeated values count once."""
+    _, codes = np.unique(values, return_inverse=True)
+    codes, owner = np.divmod(np.unique(codes * n + owner), n)
+    several = np.bincount(codes)[codes] > 1 if len(codes) else np.empty(0, dtype=bool)
+    _, codes = np.unique(codes[several], return_inverse=True)
+    owner, common = owner[several], np.zeros((n, n))
+    for start in range(0, codes[-1] + 1 if len(codes) else 0, SLICE):
+        low, high = np.searchsorted(codes, [start, start + SLICE])
+        held = np.zeros((n, SLICE), dtype=np.float32)
+        held[owner[low:high], codes[low:high] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def _smallest_linked(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the smallest row it is connected to, or itself."""
+    group = np.arange(len(links))
+    while True:
+        least = np.minimum(group, np.where(links, group, len(links)).min(axis=1))
+        least = least[least]
+        if (least == group).all():
+            return group
+        group = least
+
+
+def _block_links(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+    """Each text of a block that has links in it: one it is connected to, and how many links to count here."""
+    bucket, low, high = (value.as_py() for value in key)
+    ids, rows = np.unique(block.column("text_id").to_numpy(), return_index=True)
+    block, n = block.take(pa.array(rows)), len(ids)
+    shingles, bounds = shingle_hashes(*word_hashes(pa.concat_arrays(block.column("text").chunks)))
+    sizes = np.array([len(np.unique(shingles[a:b])) for a, b in pairwise(bounds)])
+    common = _in_common(shingles, np.repeat(np.arange(n), np.diff(bounds)), n)
+    similar = common >= THRESHOLD * (sizes[:, None] + sizes - common)
+    if low != high:
+        part = block.column("part").to_numpy()
+        similar &= part[:, None] != part
+    np.fill_diagonal(similar, False)
+    # A pair that shares several large buckets counts in the first.
+    shared = pa.concat_arrays(block.column("buckets").chunks)
+    owner, buckets = np.repeat(np.arange(n), pc.list_value_length(shared)), shared.flatten().to_numpy()
+    counted = similar & (_in_common(buckets[buckets < bucket], owner[buckets < bucket], n) == 0)
+    linked = np.flatnonzero(similar.any(axis=1))
+    return pa.table({"a": ids[_smallest_linked(similar)[linked]], "b": ids[linked], "n_links": counted.sum(axis=1)[linked]})
+
+
+def _large_bucket_links(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``_block_links`` of all large buckets, and the texts in them with their buckets."""
+    known = staged(members.groupBy("text_id").agg(
+        F.collect_list("bucket").alias("buckets"), F.collect_list(F.struct("bucket", "blocks")).alias("homes")), "near-large")
+    chosen = staged(texts.join(bounded_broadcast(known, MAX_BROADCAST_TEXTS), "text_id"), "near-large-texts")
+    part = F.pmod(F.xxhash64("text_id"), F.col("home.blocks"))
+    rows = chosen.withColumn("home", F.explode("homes")).withColumn("part", part).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("home.blocks") - 1)))
+    blocks = rows.select("home.bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                         "part", "text_id", "text", "buckets").groupBy("bucket", "low", "high")
+    return staged(blocks.applyInArrow(_block_links, "a long, b long, n_links long"), "near-block-links"), known
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, text_id, group_id and n_links.
 
     Reads doc_id and text.  ``text_id`` is the smallest doc_id with the same
     shingles, ``group_id`` the smallest doc_id that the document is linked to,
     directly or through others, and ``n_links`` the number of other text classes
-    that the join verified as similar to its own.  Null texts and texts without a
+    that are similar to its own.  Null texts and texts without a
     word are similar to nothing.  Rows repeating a doc_id are copies of it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = staged(docs.mapInArrow(_sketches, "doc_id long, text_key binary, sketch binary"), "near-sketches")
+    sketches = staged(docs.mapInArrow(_sketches, "doc_id long, text_key binary, sketch binary, shingles long"), "near-sketches")
     classes = staged(
         sketches.where("text_key is not null").groupBy("text_key", "sketch").agg(
-            F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")), "near-classes")
+            F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.max("shingles").alias("shingles")), "near-classes")
 
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("sketch", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))))
-    members = classes.select("text_id", F.explode(band).alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("text_id").alias("first"), F.max("text_id").alias("last"), F.count(F.lit(1)).alias("texts"))
+    members = classes.select("text_id", "shingles", F.explode(band).alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
     shared = staged(
-        join_frequent(members, staged(buckets.where("texts > 1"), "near-buckets"), "bucket", "texts", F.col("text_id")),
-        "near-members")
-    pairs = shared.select(F.explode(F.array(
-        F.struct(F.col("first").alias("a"), F.col("text_id").alias("b")),
-        F.struct(F.col("text_id").alias("a"), F.col("last").alias("b")))).alias("pair")).select("pair.*").where("a < b")
+        join_frequent(members.drop("shingles"), staged(buckets.where("texts > 1"), "near-buckets"), "bucket", "texts",
+                      F.col("text_id")), "near-members")
     texts = docs.withColumnRenamed("doc_id", "text_id")
-    links = _verified(pairs, classes, texts)
-    groups = connected_groups(links)
-
-    # Buckets of three or more texts that are not all in one group yet meet other members.
-    for attempt in count():
-        placed = shared.where("texts > 2").select("bucket", "text_id").join(
-            groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-            "bucket", F.struct(F.coalesce("group", "text_id").alias("group"), "text_id").alias("text"))
-        leaders = placed.groupBy("bucket").agg(
-            F.min("text.group").alias("low"), F.max("text.group").alias("high"), F.count(F.lit(1)).alias("texts"),
-            F.min_by("text", F.xxhash64("text.text_id", "bucket", F.lit(attempt))).alias("leader")).where("low < high")
-        missed = join_frequent(placed, staged(leaders, "near-leaders"), "bucket", "texts", F.col("text.text_id")).where(
-            "text.group != leader.group").select(
-            F.least("text.text_id", "leader.text_id").alias("a"), F.greatest("text.text_id", "leader.text_id").alias("b"))
-        found = _verified(missed, classes, texts)
-        if found.isEmpty():
-            break
-        links = staged(links.union(found), "near-links")
-        # Groups found so far are stars already, which new links only have to join.
-        groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(found))
-
-    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(
-        F.count(F.lit(1)).alias("n_links"))
+    in_blocks, large = _large_bucket_links(shared.where(F.col("texts") > SMALL_BUCKET), texts)
+
+    small = shared.where(F.col("texts") <= SMALL_BUCKET).groupBy("bucket").agg(F.sort_array(F.collect_list("text_id")).alias("ids"))
+    pairs = small.select("ids", F.posexplode("ids").alias("at", "a")).select(
+        "a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+    links = _verified(pairs, classes, texts).distinct()
+    # Pairs that also share a large bucket are counted there.
+    for end in ("a", "b"):
+        links = links.join(large.select(F.col("text_id").alias(end), F.col("buckets").alias(f"in_{end}")), end, "left")
+    links = staged(links.where(~F.coalesce(F.arrays_overlap("in_a", "in_b"), F.lit(False))).select("a", "b"), "near-links")
+
+    groups = connected_groups(links.union(in_blocks.select("a", "b")))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id"), F.lit(1).alias("n_links")).union(
+        in_blocks.select("b", "n_links")).groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     known = classes.join(degrees, "text_id", "left").join(
         groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(
         "text_key", "copies", "text_id", F.coalesce("group", "text_id").alias("group_id"),
