@@ -135,8 +135,8 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
             copy = list(words)
             copy[rng.randrange(len(copy))] = "new"
             made.append(" ".join(rng.choice([copy, words])))
-    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
-    assert got == {i: group for i, (group, _) in similar_texts(made).items()}
+    got = {r.doc_id: (r.group_id, r.n_links) for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
+    assert got == similar_texts(made)
 
 
 def similar_texts(made):
@@ -170,8 +170,16 @@ def test_similar_pairs_among_many_texts_of_one_template(spark, monkeypatch):
     rng.shuffle(made)
     expected = similar_texts(made)
     assert len({group for group, _ in expected.values()}) > 50
-    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
-    assert got == {i: group for i, (group, _) in expected.items()}
+    got = {r.doc_id: (r.group_id, r.n_links) for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
+    assert got == expected
+
+
+def test_links_between_all_members_of_a_group_count(spark):
+    words = [f"w{i}" for i in range(100)]
+    made = [" ".join([*words, f"end{i}"]) for i in range(50)] + [" ".join(["start", *words[:60]])] * 2
+    made += [" ".join([*words[:60], f"end{i}"]) for i in range(3)]
+    got = {r.doc_id: (r.group_id, r.n_links) for r in near_duplicates.near_duplicate_groups(frame(spark, made)).collect()}
+    assert got == similar_texts(made) and got[1] == (0, 49) and got[52][1] == 3
 
 
 def test_edited_benchmark_items_are_found(spark):
