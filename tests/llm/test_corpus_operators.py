@@ -235,6 +235,16 @@ def test_text_measures_equal_plain_counts(spark, texts):
                                 len(lines) - len(set(lines)), len(repeated))
 
 
+def test_boilerplate_lines_are_removed_before_the_verdict(spark):
+    own = [" ".join(f"w{i}x{j}" for j in range(25)) for i in range(60)]
+    short = [" ".join(f"s{i}x{j}" for j in range(15)) for i in range(2)]
+    menu = "Home | About | Contact us today"
+    made = [f"{menu}\n{text}\n\n {menu.upper()}" for text in own] + [f"{text}\n{menu}" for text in short]
+    docs = spark.createDataFrame([(i, text, "host") for i, text in enumerate(made)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.kept) for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert got == {i: (f"{text}\n" if i < 60 else text, i < 60) for i, text in enumerate(own + short)}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language_id.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()

@@ -1,7 +1,8 @@
 """Quality rules: boilerplate lines of a host, and repetition inside a text.
 
-A line that more than ``MAX_TEXTS`` different texts of one host hold is boilerplate.  A
-document is depleted when boilerplate makes up more than ``MAX_BOILERPLATE`` of it.
+A line that more than ``MAX_TEXTS`` different texts of one host hold is boilerplate and is
+removed.  A document is depleted when more than ``MAX_BOILERPLATE`` of it was removed, or
+when the rest has too few words.
 Copies of one text count once, so being copied does not make a text boilerplate.
 """
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from topuplens.llm.staging import join_frequent, read_corpus, staged
 from topuplens.llm.words import hash_strings, mix, parts, split_words
+from topuplens.operators.dims import bounded_broadcast
 
 MAX_TEXTS = 50
 MAX_BOILERPLATE = 0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
+# Up to this many documents with boilerplate are looked up without moving the texts.
+MAX_BROADCAST_DOCS = 200_000
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -59,22 +63,24 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pc.count_substring_regex(texts, r"[#*$%&|<>]").cast(pa.int64()),
             pa.array(np.bincount(owner, minlength=part.num_rows) - np.bincount(firsts, minlength=part.num_rows)),
             pa.array(_repeated_words(hash_strings(words)[codes], bounds)),
-        ], ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
+            *part.columns[2:],
+        ], ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *part.schema.names[2:]])
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
+def text_measures(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
 
     Words stand between ASCII white space.  ``n_dup_lines`` counts lines with a word that
     equal an earlier line, ``n_repeat_words`` the words in eight-word windows found more
-    than once.  Null texts are empty.
+    than once.  Null texts are empty.  ``carried`` names further columns to keep.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _measures, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carried)
+    kinds = [f"{name} long" for name in ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return docs.mapInArrow(_measures, ", ".join([*kinds, *(f"{name} {kind}" for name, kind in docs.dtypes[2:])]))
 
 
-def boilerplate_share(docs: DataFrame) -> DataFrame:
-    """doc_id and boilerplate, the share of its characters in boilerplate lines, where there are any.
+def remove_boilerplate(docs: DataFrame) -> DataFrame:
+    """``docs`` with boilerplate lines taken out of text, and boilerplate, their share of its characters.
 
     Reads doc_id, source (the host; null is a host of its own) and text.  Lines are
     compared in lower case without white space at the ends.
@@ -82,26 +88,35 @@ def boilerplate_share(docs: DataFrame) -> DataFrame:
     line = F.lower(F.btrim("line", F.lit(" \t\r")))
     lines = docs.select(
         "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("text_key"),
-        F.length("text").alias("chars"), F.explode(F.split("text", "\n")).alias("line")).select(
-        "doc_id", "text_key", "chars", F.xxhash64("host", line).alias("line_key"), F.length("line").alias("size")
-    ).where("size > 0")
+        F.length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
+        "doc_id", "text_key", "chars", "at", F.xxhash64("host", line).alias("line_key"), F.length("line").alias("size"),
+        (F.length(line) > 0).alias("filled")).where("filled").drop("filled")
     frequent = lines.groupBy("line_key", "text_key").agg(F.count(F.lit(1)).alias("lines")).groupBy("line_key").agg(
         F.count(F.lit(1)).alias("texts"), F.sum("lines").alias("lines")).where(F.col("texts") > MAX_TEXTS)
     found = join_frequent(lines, staged(frequent, "boilerplate-lines"), "line_key", "lines", F.col("doc_id"))
-    return found.groupBy("doc_id").agg((F.sum("size") / F.max("chars")).alias("boilerplate"))
+    removed = staged(found.groupBy("doc_id").agg(
+        F.collect_set("at").alias("_removed_lines"), (F.sum("size") / F.max("chars")).alias("_removed_share")), "boilerplate")
+    left = F.array_join(F.filter(
+        F.split("text", "\n"), lambda _, at: ~F.array_contains("_removed_lines", at)), "\n")
+    return docs.join(bounded_broadcast(removed, MAX_BROADCAST_DOCS), "doc_id", "left").withColumns({
+        "text": F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(left),
+        "boilerplate": F.coalesce("_removed_share", F.lit(0.0))}).drop("_removed_lines", "_removed_share")
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
-    """``text_measures`` of every document, with base_failed, boilerplate and kept.
+    """``text_measures`` of every document, with text, boilerplate, base_failed and kept.
 
-    ``base_failed``: fewer than 20 words, or more than 30 % of them repeated.  ``kept``: not
-    failed, and not depleted by boilerplate.
+    ``text`` is what ``remove_boilerplate`` leaves.  ``base_failed``: fewer than 20 words, or
+    more than 30 % of them repeated, in the whole text.  ``kept``: not failed, and not depleted
+    by the removal.
     """
-    shares = boilerplate_share(docs)
+    cleaned = remove_boilerplate(docs.select("doc_id", "source", "text", F.col("text").alias("whole")))
+    measured = text_measures(cleaned.select(
+        "doc_id", F.col("whole").alias("text"), F.col("text").alias("left_text"), "boilerplate"), ("left_text", "boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return text_measures(docs).join(shares, "doc_id", "left").withColumns({
-        "boilerplate": F.coalesce("boilerplate", F.lit(0.0)), "base_failed": failed,
-    }).withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate") <= MAX_BOILERPLATE))
+    words_left = F.size(F.array_remove(F.split("left_text", r"[\x20\x09-\x0D]+"), ""))
+    depleted = (F.col("boilerplate") > MAX_BOILERPLATE) | (F.col("boilerplate") > 0) & (words_left < MIN_WORDS)
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & ~depleted}).withColumnRenamed("left_text", "text")
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
