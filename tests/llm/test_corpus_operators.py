@@ -245,6 +245,16 @@ def test_boilerplate_lines_are_removed_before_the_verdict(spark):
     assert got == {i: (f"{text}\n" if i < 60 else text, i < 60) for i, text in enumerate(own + short)}
 
 
+def test_boilerplate_is_a_share_of_the_host(spark):
+    made = [("small", f"own {i}\nmenu" if i < 8 else f"own {i}") for i in range(20)]
+    made += [("hot", f"own {i}\n" + ("menu" if i % 10 == 0 else "quote" if i % 25 == 1 else "x") + f"\nend {i}") for i in range(2000)]
+    made += [("tiny", f"own {i}\nmenu") for i in range(4)]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(made)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in quality_rules.remove_boilerplate(docs).collect()}
+    common = {"small": {"menu"}, "hot": {"menu", "x"}, "tiny": set()}
+    assert got == {i: "\n".join(line for line in text.split("\n") if line not in common[host]) for i, (host, text) in enumerate(made)}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language_id.document_languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()

@@ -1,7 +1,7 @@
 """Quality rules: boilerplate lines of a host, and repetition inside a text.
 
-A line that more than ``MAX_TEXTS`` different texts of one host hold is boilerplate and is
-removed.  A document is depleted when more than ``MAX_BOILERPLATE`` of it was removed, or
+A line is boilerplate and is removed when more than ``MAX_SHARE`` of a host's different texts
+hold it, and ``MIN_TEXTS`` at least.  A document is depleted when more than ``MAX_BOILERPLATE`` of it was removed, or
 when the rest has too few words.
 Copies of one text count once, so being copied does not make a text boilerplate.
 """
@@ -20,7 +20,7 @@ from topuplens.llm.staging import join_frequent, read_corpus, staged
 from topuplens.llm.words import hash_strings, mix, parts, split_words
 from topuplens.operators.dims import bounded_broadcast
 
-MAX_TEXTS = 50
+MAX_SHARE, MIN_TEXTS = 0.05, 5
 MAX_BOILERPLATE = 0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -85,14 +85,21 @@ def remove_boilerplate(docs: DataFrame) -> DataFrame:
     Reads doc_id, source (the host; null is a host of its own) and text.  Lines are
     compared in lower case without white space at the ends.
     """
+    host = F.xxhash64(F.coalesce("source", F.lit("")))
+    hosts = docs.where("text is not null").select(host.alias("host"), F.xxhash64("text").alias("text_key")).distinct().groupBy(
+        "host").agg(F.count(F.lit(1)).alias("host_texts"))
     line = F.lower(F.btrim("line", F.lit(" \t\r")))
     lines = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("text_key"),
+        "doc_id", host.alias("host"), F.xxhash64("text").alias("text_key"),
         F.length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc_id", "text_key", "chars", "at", F.xxhash64("host", line).alias("line_key"), F.length("line").alias("size"),
+        "doc_id", "host", "text_key", "chars", "at", F.xxhash64("host", line).alias("line_key"), F.length("line").alias("size"),
         (F.length(line) > 0).alias("filled")).where("filled").drop("filled")
-    frequent = lines.groupBy("line_key", "text_key").agg(F.count(F.lit(1)).alias("lines")).groupBy("line_key").agg(
-        F.count(F.lit(1)).alias("texts"), F.sum("lines").alias("lines")).where(F.col("texts") > MAX_TEXTS)
+    repeated = lines.groupBy("line_key", "text_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("host").alias("host")).groupBy("line_key").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("lines").alias("lines"), F.min("host").alias("host")).where(
+        F.col("texts") >= MIN_TEXTS)
+    frequent = repeated.join(bounded_broadcast(staged(hosts, "hosts")), "host").where(
+        F.col("texts") > MAX_SHARE * F.col("host_texts")).select("line_key", "lines")
     found = join_frequent(lines, staged(frequent, "boilerplate-lines"), "line_key", "lines", F.col("doc_id"))
     removed = staged(found.groupBy("doc_id").agg(
         F.collect_set("at").alias("_removed_lines"), (F.sum("size") / F.max("chars")).alias("_removed_share")), "boilerplate")
