@@ -223,6 +223,22 @@ def test_license_phrases_and_notices(spark):
     assert got[len(ODD) + 1].labels == "all-rights-reserved,gpl"
 
 
+@pytest.mark.parametrize("notice", license_scan.NOTICES)
+def test_whole_edited_and_repeated_notices_are_spans(notice):
+    scanner, own = license_scan.TemplateAutomaton([*license_scan.NOTICES]), notice.split()
+    copies = [own, own, own]
+    if len(own) > 6:
+        copies += [[*own[:4], "software", *own[4:]], [*own[:-5], "other", *own[-4:]]]
+    text, expected = [], []
+    for gap in (0, 30):
+        for copy in copies:
+            expected.append((len(text), len(text) + len(copy), len(own) - ("other" in copy)))
+            text += [*copy, *["x"] * gap]
+    _, spans = scanner.scan([word.encode() for word in text])
+    template = [*license_scan.NOTICES].index(notice)
+    assert [span[1:] for span in spans if span[0] == template] == expected
+
+
 def test_text_measures_equal_plain_counts(spark, texts):
     made = [*texts, "a b c d e f g h a b c d e f g h", "\x1cx\x85y \xa0z", " a\n a\n\n\na"]
     for r in quality_rules.text_measures(frame(spark, made)).collect():

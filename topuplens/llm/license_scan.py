@@ -2,13 +2,15 @@
 
 All phrases and notices form one generalised suffix automaton over words.  Texts are
 streamed through it, which gives at each word the longest stretch of a template that
-ends there.  Long stretches are chained, in template order, into spans; the share of a
-notice that a chain covers tells how completely a text quotes it.
+ends there.  Maximal stretches are chained, in text and template order, each to its best
+predecessor, into spans; the share of a notice that a chain covers tells how completely a
+text quotes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -133,28 +135,60 @@ class TemplateAutomaton:
             state, length, before = self.next[state][code], length + 1, at
             yield at, state, length
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], dict[int, tuple[int, int, int]]]:
-        """Whole short templates as (template, first word), and the best span of each longer one.
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, int]]]:
+        """Whole templates as (template, first word), and all spans that cover enough of a template.
 
-        A span is (covered words, first word, word after the last).
+        A span is (template, first word, word after the last, covered words).
         """
         places: list[tuple[int, int]] = []
-        chains: dict[int, tuple[int, int, int, int]] = {}  # template: covered, first, end, template words used
-        best: dict[int, tuple[int, int, int]] = {}
-        for at, state, matched in self.statistics(words):
-            for t, end, shared in self.met[state]:
-                length, whole = min(matched, shared), len(self.templates[t])
-                if end == whole <= length:
-                    places.append((t, at + 1 - whole))
-                if length < min(MIN_STRETCH, whole):
-                    continue
-                covered, first, last, used = chains.get(t, (0, 0, -MAX_GAP - 1, 0))
-                if end <= used or at - last > MAX_GAP:
-                    covered, first, last, used = 0, at + 1 - length, at + 1 - length, 0
-                new = min(length, end - used, at + 1 - last)
-                chains[t] = (covered + new, first, at + 1, end)
-                best[t] = max(best.get(t, (0, 0, 0)), (covered + new, first, at + 1))
-        return places, best
+        stretches: dict[int, list[tuple[int, int, int]]] = {}  # template: word after the last, the template's, words
+        before, running = -1, {}
+        for at, state, matched in chain(self.statistics(words), [(len(words) + 1, 0, 0)]):
+            now = {(t, end): min(matched, shared) for t, end, shared in self.met[state]}
+            for (t, end), length in running.items():
+                if (at != before + 1 or (t, end + 1) not in now) and length >= min(MIN_STRETCH, len(self.templates[t])):
+                    stretches.setdefault(t, []).append((before + 1, end, length))
+            for (t, end), length in now.items():
+                if end == len(self.templates[t]) <= length:
+                    places.append((t, at + 1 - end))
+            before, running = at, now
+        return places, [(t, *span) for t, found in sorted(stretches.items())
+                        for span in _spans(found, MIN_COVERED * len(self.templates[t]), len(words))]
+
+
+def _chains(stretches: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The best chain that ends in each stretch: first word, word after the last, covered words."""
+    chains: list[tuple[int, int, int]] = []
+    for j, (stop, end, length) in enumerate(stretches):
+        best = (stop - length, stop, length)
+        for i in range(j - 1, -1, -1):
+            last, used, _ = stretches[i]
+            if stop - length - last > MAX_GAP:
+                break
+            # Words that both stretches hold count once.
+            new = min(length, stop - last, end - used)
+            if new > 0 and chains[i][2] + new > best[2]:
+                best = (chains[i][0], stop, chains[i][2] + new)
+        chains.append(best)
+    return chains
+
+
+def _spans(stretches: list[tuple[int, int, int]], least: float, n_words: int) -> list[tuple[int, int, int]]:
+    """Chains of one template that cover ``least`` words and do not overlap, the most complete first chosen."""
+    spans, taken = [], bytearray(n_words)
+    while stretches:
+        before = len(spans)
+        for first, stop, covered in sorted(_chains(stretches), key=lambda c: (-c[2], c[1] - c[0], c[0])):
+            if covered < least:
+                break
+            if taken.find(1, first, stop) < 0:
+                taken[first:stop] = b"\1" * (stop - first)
+                spans.append((first, stop, covered))
+        if len(spans) == before:
+            break
+        # What a chosen chain left over may form further chains.
+        stretches = [s for s in stretches if taken.find(1, s[0] - s[2], s[0]) < 0]
+    return sorted(spans)
 
 
 def _scan(phrases: dict[str, str], notices: dict[str, str]):
@@ -170,11 +204,10 @@ def _scan(phrases: dict[str, str], notices: dict[str, str]):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
                 words = split_license_words(text.as_py())
-                places, best = automaton.scan(words)
+                places, found = automaton.scan(words)
                 base = [(labels[t], at) for t, at in places if t < len(phrases)]
                 spans = [dict(label=labels[t], first_word=first, end_word=end, covered=covered / len(automaton.templates[t]))
-                         for t, (covered, first, end) in sorted(best.items())]
-                spans = [span for span in spans if span["covered"] >= MIN_COVERED]
+                         for t, first, end, covered in found]
                 starts, named = [at for _, at in base], {label for label, _ in base}
                 rows.append((
                     doc_id, len(words), len(base), min(starts, default=None), max(starts, default=None),
