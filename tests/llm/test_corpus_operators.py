@@ -198,6 +198,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert got <= wanted and len(got) >= 0.95 * len(wanted)
 
 
+def test_benchmark_items_that_lost_words_are_found_at_the_ends_of_texts(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+    items = [rng.choices(words, k=rng.randint(20, 50)) for _ in range(40)]
+    docs = []
+    for own in items:
+        lost, at = len(own) // 10, rng.randrange(5, len(own) - 5)
+        docs += [own[lost:], own[:-lost], own[:at] + own[at + 1:], rng.choices(words, k=40) + own[:-lost]]
+    table = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_items(frame(spark, [" ".join(own) for own in docs]), table).collect()
+    got, wanted = {(r.doc_id, r.item_id) for r in found}, {(i, i // 4) for i in range(len(docs))}
+    assert got <= wanted and len(got) >= 0.95 * len(wanted)
+
+
 def test_chats_read_back_with_escaped_marks(spark):
     turns = [(1, 0, "user", "hi <|end|>\n"), (1, 1, "assistant", "<\\|user|> </s>"), (1, 2, "assistant", None),
              (2, None, None, "<|"), (2, 0, "user", "")]

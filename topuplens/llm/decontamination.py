@@ -4,7 +4,8 @@ Texts are word sequences.  An item is found where at most a fifth of its words w
 inserted, deleted or replaced.
 
 1. Item-sized windows go on if enough of their word triples occur in items of that size: an
-   edit breaks three triples, so a window within the bound keeps the others.
+   edit breaks three triples, so a window within the bound keeps the others.  Windows may
+   stand out over both ends of a text by as many words as an item can have lost.
 2. A random walk over a window's words copies each word or repeats it, by a coin that
    depends on the word and the step.  Walks of texts a few edits apart fall into step
    again, so edit distance becomes Hamming distance.
@@ -93,26 +94,34 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _windows(lengths: list[int], triple_set: bytes):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(np.frombuffer(triple_set, np.uint8)).view(bool)
+        margin = max(map(max_edits, lengths), default=0)
         for part in parts(batches):
             words, bounds = word_hashes(part.column("text"), letters_and_digits)
-            if len(words) < MIN_WORDS:
+            if not len(words) or not lengths:
                 continue
             ids = part.column("doc_id")
-            owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            triples = _triples(words)
-            hits = np.flatnonzero(known[_places(triples)] & (owner[:-2] == owner[2:]))
+            # Each text stands between two margins of zeros, which it shares with its neighbours.
+            moved = margin * np.arange(1, part.num_rows + 1)
+            begins, ends = bounds[:-1] + moved, bounds[1:] + moved
+            filled = np.zeros(ends[-1] + margin, dtype=bool)
+            filled[np.arange(len(words)) + np.repeat(moved, np.diff(bounds))] = True
+            padded = np.zeros(len(filled), dtype=np.uint64)
+            padded[filled] = words
+            triples = _triples(padded)
+            hits = np.flatnonzero(known[_places(triples)] & filled[:-2] & filled[1:-1] & filled[2:])
             for n in lengths:
                 starts = _starts(hits[known[_places(mix(triples[hits] + np.uint64(n)))]], n)
-                starts = starts[(starts >= 0) & (starts + n <= len(words))]
-                starts = starts[owner[starts] == owner[starts + n - 1]]
+                starts, spare = starts[(starts >= 0) & (starts < ends[-1])], max_edits(n)
+                docs = np.searchsorted(ends, starts, side="right")
+                inside = (starts >= begins[docs] - spare) & (starts + n <= ends[docs] + spare)
+                starts, docs = starts[inside], docs[inside]
                 if not len(starts):
                     continue
-                keys = walk_keys(words, starts, n).astype(np.int64)
-                docs, spare = owner[starts], max_edits(n)
-                first, last = np.maximum(starts - spare, bounds[docs]), np.minimum(starts + n + spare, bounds[docs + 1])
+                keys = walk_keys(padded, starts, n).astype(np.int64)
+                first, last = np.maximum(starts - spare, begins[docs]), np.minimum(starts + n + spare, ends[docs])
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(docs)), pa.array(first - bounds[docs]), pa.array(np.full(len(starts), n, np.int32)),
-                    pa.array([words[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
+                    ids.take(pa.array(docs)), pa.array(first - begins[docs]), pa.array(np.full(len(starts), n, np.int32)),
+                    pa.array([padded[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * WALKS, keys.ravel()),
                 ], ["doc_id", "start", "n_words", "context", "keys"])
 
