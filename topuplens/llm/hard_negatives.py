@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from topuplens.llm.staging import staged
 
@@ -87,7 +87,7 @@ def _matrix(vectors: pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def _blocks(rows: pa.Table, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    sizes = [pa.compute.max(pa.compute.list_value_length(t.column("vector"))).as_py() or 0 for t in (rows, anchors)]
+    sizes = [pc.max(pc.list_value_length(t.column("vector"))).as_py() or 0 for t in (rows, anchors)]
     size = max(1, *sizes)
     return (rows.column("vec_id").to_numpy(), rows.column("label").to_numpy(), _matrix(rows.column("vector"), size),
             _matrix(anchors.column("vector"), size))
