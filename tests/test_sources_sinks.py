@@ -1,4 +1,4 @@
-"""Sources and sinks: JSON log files, offsets for Kafka, versioned tables, publishing."""
+"""Sources and sinks: JSON log files, offsets for Kafka, snapshots, publishing."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ import builders as B
 from topuplens.operators.documents import DOC_SCHEMA, create_collection
 from topuplens.operators.facts import filter_outcome, with_record_id
 from topuplens.operators.offsets import advance_ledger, starting_offsets_json
-from topuplens.sinks.tables import append_report, merge_additive, publish_lines, replace_snapshot, to_counters
-from topuplens.sinks.versioned import VersionedTables
+from topuplens.sinks.batches import latest_batch, read_batches, replace_snapshot, write_batch
+from topuplens.sinks.tables import append_report, merge_additive, publish_lines, to_counters
 from topuplens.sources import read_logs
 
 
@@ -46,16 +46,20 @@ def test_advance_ledger_keeps_idle_partitions(spark):
     assert got == {("a", 0): 13, ("a", 1): 3, ("a", 2): 1, ("z", 0): 9}
 
 
-def test_versioned_tables_publish_together(spark, scratch):
-    store = VersionedTables(spark, f"{scratch}/t")
-    assert store.version == 0 and store.read("x") is None
-    v1 = store.commit(replace={"x": spark.range(3), "y": spark.range(1)})
-    v2 = replace_snapshot(spark.range(5), store, "x")
-    store.commit(append={"log": spark.range(2)})
-    store.commit(append={"log": spark.range(2)})
-    fresh = VersionedTables(spark, f"{scratch}/t")
-    assert (v1, v2, fresh.version) == (1, 2, 4)
-    assert fresh.read("x").count() == 5 and fresh.read("y").count() == 1 and fresh.read("log").count() == 4
+def test_snapshot_is_replaced_whole(spark, scratch):
+    first = replace_snapshot(spark.range(5), "numbers_snapshot", scratch)
+    kept = first.where("id > 0")
+    assert replace_snapshot(kept, "numbers_snapshot", scratch).count() == 4
+    assert first.count() == 5  # a reader that was at work already
+    assert replace_snapshot(kept.where("false"), "numbers_snapshot", scratch).count() == 0
+
+
+def test_batches_overwrite_only_themselves(spark, scratch):
+    for batch_id, rows in ((0, 3), (1, 2), (1, 4)):
+        write_batch(spark.range(rows), f"{scratch}/t", batch_id)
+    table = read_batches(spark, f"{scratch}/t")
+    assert sorted(r.batch_id for r in table.collect()) == [0, 0, 0, 1, 1, 1, 1]
+    assert latest_batch(table).count() == 4
 
 
 def test_merge_additive_inserts_and_adds(spark):

@@ -11,7 +11,7 @@ Layout:
   functions/  Column expressions (time slicing, amounts, ratios, tokens)
   sources/    Readers for bus records, log files, ledgers and text streams
   operators/  DataFrame -> DataFrame building blocks
-  sinks/      Report writers and versioned tables with atomic commits
+  sinks/      Report tables, snapshots and tables written batch by batch
   streaming/  Replay-safe micro-batch jobs and stateful stream reports
   plans/      Ready-made queries of (spark, tables_dir) -> DataFrame
 """

@@ -18,7 +18,7 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, versioned tables and lineage cuts live below it,
+    Streaming checkpoints, batch tables and lineage cuts live below it,
     so every executor and a restarted driver see the same files.  A folder
     given to ``SparkContext.setCheckpointDir`` serves when the setting is
     absent.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.config import use_utc
 from topuplens.operators.facts import build_facts
-from topuplens.sources import read_messages, read_provinces
+from topuplens.sources import read_messages, read_provinces, read_table
+from topuplens.sources.tables import spread_across_cores
 
 
 def load_facts(spark: SparkSession, tables_dir: str, extra_fields=(), carry=()) -> DataFrame:
@@ -20,3 +21,10 @@ def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus records of the folder, spread over all cores when the scan has few splits."""
     use_utc(spark)
     return read_messages(spark, tables_dir)
+
+
+def load_all_facts(spark: SparkSession, tables_dir: str, extra_fields=()) -> DataFrame:
+    """Facts of both bus topics, the notifications' own and the orders'."""
+    use_utc(spark)
+    records = read_table(spark, tables_dir, "topup_messages").unionByName(read_table(spark, tables_dir, "order_messages"))
+    return build_facts(spread_across_cores(records), read_provinces(spark, tables_dir), extra_fields=extra_fields)

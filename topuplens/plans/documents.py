@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.config import run_dir
 from topuplens.operators import documents as dx
 from topuplens.operators import search as sx
-from topuplens.sinks.versioned import VersionedTables
 from topuplens.sources import read_doc_requests, read_doc_store, read_search_requests
 
 
@@ -41,13 +40,14 @@ def patch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole store after applying update requests in seq order.
 
     The patched store and the update requests naming unknown keys are
-    published together as one version; the store is returned read back.
+    written to tables of their own; the store is returned read back.
     """
     docs, reqs = _inputs(spark, tables_dir)
     store, unknown = dx.patch_documents(docs, reqs)
-    tables = VersionedTables(spark, run_dir(spark, "patched_store"))
-    tables.commit(replace={"documents": store, "unknown_updates": unknown})
-    return tables.read("documents")
+    base = run_dir(spark, "patched_store")
+    unknown.write.parquet(f"{base}/unknown_updates")
+    store.write.parquet(f"{base}/documents")
+    return spark.read.schema(store.schema).parquet(f"{base}/documents")
 
 
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,14 +59,15 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per key of the delete requests with whether the store held it.
 
-    The store without those keys and the report are published together as
-    one version; the report is returned read back.
+    The store without those keys and the report are written to tables of their
+    own; the report is returned read back.
     """
     docs, reqs = _inputs(spark, tables_dir)
     report, remaining = dx.delete_documents(docs, dx.distinct_requests(reqs, ["delete"]))
-    tables = VersionedTables(spark, run_dir(spark, "deleted_store"))
-    tables.commit(replace={"documents": remaining, "deletions": report})
-    return tables.read("deletions")
+    base = run_dir(spark, "deleted_store")
+    remaining.write.parquet(f"{base}/documents")
+    report.write.parquet(f"{base}/deletions")
+    return spark.read.schema(report.schema).parquet(f"{base}/deletions")
 
 
 def applied_store(spark: SparkSession, tables_dir: str) -> DataFrame:

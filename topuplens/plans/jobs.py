@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from topuplens.config import reliable_checkpoint, run_dir, use_utc
 from topuplens.operators import documents as dx
+from topuplens.operators import orders as od
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
+from topuplens.operators import token_index as ti
 from topuplens.operators.facts import build_facts, checked_records, narrow_checked, rejects_from_checked
 from topuplens.operators.offsets import applied_flag, latest_ledger
 from topuplens.plans.common import load_facts
+from topuplens.sinks.batches import replace_snapshot
 from topuplens.sinks.tables import (
     append_report,
     merge_additive,
     publish_facts,
     publish_lines,
     read_facts,
-    replace_snapshot,
 )
-from topuplens.sinks.versioned import VersionedTables
 from topuplens.sources import (
     read_doc_requests,
     read_doc_store,
@@ -34,7 +35,10 @@ from topuplens.sources import (
     read_log_file_records,
     read_messages,
     read_provinces,
+    read_table,
 )
+from topuplens.sources.tables import spread_across_cores
+from topuplens.staging import staged
 
 PREVIEW_ORDER = ["date", "hour", "province"]
 
@@ -111,16 +115,14 @@ def append_province_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_top10_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the latest top-10 ranking as a new version of the snapshot table."""
+    """Publish the latest top-10 ranking as the whole content of its snapshot table."""
     use_utc(spark)
-    store = VersionedTables(spark, run_dir(spark, "top10_snapshot"))
-    replace_snapshot(rk.province_top10(load_facts(spark, tables_dir)), store, "top10")
-    return store.read("top10")
+    return replace_snapshot(rk.province_top10(load_facts(spark, tables_dir)), "province_top10", run_dir(spark, "top10_snapshot"))
 
 
 def merge_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of facts already applied (below the ledger) plus the delta of new ones,
-    merged and published as a new table version."""
+    merged and published in place of the totals before."""
     use_utc(spark)
     records = read_messages(spark, tables_dir)
     ledger = latest_ledger(read_ledger(spark, tables_dir))
@@ -133,13 +135,12 @@ def merge_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("successes"), F.sum("fee").alias("fee"))
         .persist()
     )
-    store = VersionedTables(spark, run_dir(spark, "hourly_totals"))
-    store.commit(replace={"hourly_totals": split.where(F.col("applied")).drop("applied")})
+    folder = run_dir(spark, "hourly_totals")
+    stored = replace_snapshot(split.where(F.col("applied")).drop("applied"), "hourly_totals", folder)
     delta = split.where(~F.col("applied")).drop("applied")
-    merged = merge_additive(store.read("hourly_totals"), delta, ["date", "hour"], ["successes", "fee"])
-    store.commit(replace={"hourly_totals": merged})
+    merged = replace_snapshot(merge_additive(stored, delta, ["date", "hour"], ["successes", "fee"]), "hourly_totals", folder)
     split.unpersist()
-    return store.read("hourly_totals").select("date", "hour", "successes", "fee")
+    return merged
 
 
 def publish_log_lines_job(spark: SparkSession, tables_dir: str, topic: str = "topup-replay") -> DataFrame:
@@ -151,15 +152,12 @@ def publish_log_lines_job(spark: SparkSession, tables_dir: str, topic: str = "to
 
 
 def apply_document_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all requests to the store; publish the new store and the failed requests
-    as one version."""
+    """Apply all requests to the store; write the new store, and the failed requests with their reasons."""
     docs, reqs = read_doc_store(spark, tables_dir), read_doc_requests(spark, tables_dir)
-    store = VersionedTables(spark, run_dir(spark, "doc_store"))
-    store.commit(replace={
-        "documents": dx.apply_requests(docs, reqs).drop("created"),
-        "failed_requests": dx.failed_requests(reqs),
-    })
-    return store.read("documents")
+    base, store = run_dir(spark, "doc_store"), dx.apply_requests(docs, reqs).drop("created")
+    dx.failed_requests(reqs).write.parquet(f"{base}/failed_requests")
+    store.write.parquet(f"{base}/documents")
+    return spark.read.schema(store.schema).parquet(f"{base}/documents")
 
 
 def published_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +166,23 @@ def published_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'facts')}/facts"
     publish_facts(load_facts(spark, tables_dir), target)
     return read_facts(spark, target)
+
+
+def payment_settlement_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write what became of paid orders per day and region, and a table of those settled twice or not at all."""
+    use_utc(spark)
+    base = run_dir(spark, "payment_settlement")
+    records = spread_across_cores(read_table(spark, tables_dir, "order_messages"))
+    settled = staged(od.settled_payments(od.order_states(od.order_events(records)), read_provinces(spark, tables_dir)),
+                     "settled_payments")
+    append_report(settled.where("topped_up = refunded"), f"{base}/open_orders")
+    append_report(od.payment_settlement(settled), f"{base}/report")
+    return spark.read.parquet(f"{base}/report")
+
+
+def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a token index of the documents after all change requests; how frequent each token is."""
+    docs = dx.apply_requests(read_doc_store(spark, tables_dir), read_doc_requests(spark, tables_dir))
+    folder = f"{run_dir(spark, 'search_index')}/index"
+    ti.write_token_index(docs, folder)
+    return ti.token_frequencies(ti.read_token_index(spark, folder))

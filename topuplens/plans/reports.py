@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.operators import groups
+from topuplens.operators import phones as ph
 from topuplens.operators import profile as pf
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
 from topuplens.operators.dims import decode_codes
+from topuplens.operators.outages import longest_outages
 from topuplens.operators.records import classify_payment
-from topuplens.plans.common import load_facts
+from topuplens.plans.common import load_all_facts, load_facts
 from topuplens.schema import UNKNOWN
 from topuplens.sources import read_code_tables
 
@@ -223,3 +226,23 @@ def channel_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = read_code_tables(spark, tables_dir).where(F.col("table_name") == "channel")
     channels = codes.groupBy("code").agg(F.min("name").alias("name"))
     return rp.channel_daily_revenue(decode_codes(facts, "channelCode", channels, "channel", default=UNKNOWN))
+
+
+def phone_repeat_topups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones topped up more than once within an hour."""
+    return ph.repeat_topups(ph.phone_orders(load_all_facts(spark, tables_dir, ["phoneno", "orderId"])))
+
+
+def lost_topups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and region: failed orders whose phone was not topped up within a day, and the fee lost."""
+    return ph.lost_topups(load_all_facts(spark, tables_dir, ["phoneno", "orderId"]))
+
+
+def payer_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones connected by who paid for whose top-up."""
+    return groups.payer_phone_groups(load_all_facts(spark, tables_dir, ["payPhoneNo", "phoneno"]))
+
+
+def institution_longest_outage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest unbroken run of failures per payment institution."""
+    return longest_outages(load_facts(spark, tables_dir, extra_fields=["gateway_id"]))

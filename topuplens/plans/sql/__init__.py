@@ -3,9 +3,10 @@
 Each ``<query>.sql`` selects from the input tables or from three shared views:
 ``records`` (distinct bus records with ``obj``, the value when it is a JSON
 object), ``facts`` (valid notifications), ``ledger`` (latest stored
-positions), ``docs`` (distinct stored documents) and ``doc_reqs`` (distinct
+positions), ``all_facts`` (facts of both topics), ``order_events`` (log lines
+that name an order), ``docs`` (distinct stored documents), ``doc_reqs`` (distinct
 document requests with their bodies checked) and ``doc_tokens`` (search
-tokens per document field).  :func:`reference_sql` inlines the views a query uses.
+tokens per document field) and ``applied_store`` (documents after all requests).  :func:`reference_sql` inlines the views a query uses.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-VIEWS = ("records", "facts", "ledger", "docs", "doc_reqs", "doc_tokens")
+VIEWS = ("records", "facts", "all_facts", "order_events", "ledger", "docs", "doc_reqs", "doc_tokens",
+         "applied_store")
 
 
 # Queries whose result is by definition another query's result.
@@ -32,6 +34,8 @@ SAME_AS = {
 
 
 def _read(name: str) -> str:
+    if name == "all_facts":
+        return _read("facts").replace("FROM topup_messages", "FROM (FROM topup_messages UNION ALL FROM order_messages)")
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -60,6 +64,6 @@ def reference_sql(name: str) -> str:
     ctes = [f"{v} AS (\n{texts[v]}\n)" for v in VIEWS if v in needed]
     if not ctes:
         return body
-    if re.match(r"(?is)^with\s", body):
-        return f"WITH {', '.join(ctes)},\n{body[4:].lstrip()}"
+    if found := re.match(r"(?i)with\s+(recursive\s+)?", body):
+        return f"WITH {found[1] or ''}{', '.join(ctes)},\n{body[found.end():]}"
     return f"WITH {', '.join(ctes)}\n{body}"

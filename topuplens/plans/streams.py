@@ -11,17 +11,18 @@ underlying functions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topuplens.config import run_dir, use_utc
 from topuplens.operators import reports as rp
 from topuplens.operators.offsets import latest_ledger
+from topuplens.operators.orders import order_status, overdue_topups
 from topuplens.schema import RECORD_SCHEMA
-from topuplens.sinks.versioned import VersionedTables
+from topuplens.sinks.batches import latest_batch, read_batches
 from topuplens.sources import read_ledger, read_provinces, read_stream_table
 from topuplens.streaming import jobs as sj
 from topuplens.streaming import stateful as st
 from topuplens.streaming.ledgered import LedgeredJob, run_to_end
+from topuplens.streaming.orders import OrderJob
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -31,70 +32,95 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stream_table(spark, f"{tables_dir.rstrip('/')}/topup_message[s].parquet", RECORD_SCHEMA)
 
 
-def run_ledgered(spark: SparkSession, tables_dir: str, job: str, report: sj.StreamReport,
-                 from_ledger: bool, root: str | None = None) -> VersionedTables:
-    """Run a ledgered report job over the folder's messages to the end of the input."""
+def run_report(spark: SparkSession, tables_dir: str, job: str, report: sj.StreamReport,
+               from_ledger: bool = False) -> LedgeredJob:
+    """Keep ``report`` over the folder's messages up to the end of the input."""
     use_utc(spark)
-    base = root or run_dir(spark, job)
     initial = latest_ledger(read_ledger(spark, tables_dir)) if from_ledger else None
-    runner = LedgeredJob(spark, f"{base}/tables", sj.report_update(read_provinces(spark, tables_dir), report),
-                         initial)
-    run_to_end(runner.start(message_stream(spark, tables_dir), f"{base}/checkpoint", AVAILABLE_NOW, name=None))
-    return VersionedTables(spark, f"{base}/tables")
+    runner = LedgeredJob(spark, run_dir(spark, job), report, read_provinces(spark, tables_dir), initial)
+    run_to_end(runner.start(message_stream(spark, tables_dir), AVAILABLE_NOW))
+    return runner
 
 
 def stream_hourly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly success totals from stored offsets, merged per batch with the ledger."""
-    store = run_ledgered(spark, tables_dir, "stream_hourly_revenue", sj.hourly_revenue_report(), True)
-    return store.read("hourly_totals").select("date", "hour", "successes", "fee")
+    """Hourly success totals from stored offsets on."""
+    job = run_report(spark, tables_dir, "stream_hourly_revenue", sj.hourly_revenue_report(), from_ledger=True)
+    return job.read("hourly_totals").select("date", "hour", "successes", "fee")
 
 
 def recoverable_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 regions per day, replaced each trigger, with hourly totals and offsets."""
-    store = run_ledgered(spark, tables_dir, "recoverable_leaderboard", sj.leaderboard_report(), True)
-    return store.read("top10")
+    return run_report(spark, tables_dir, "recoverable_leaderboard", sj.leaderboard_report(), from_ledger=True).read("top10")
 
 
 def stream_province_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per day, hour and region with the last applied record, replay-safe."""
-    store = run_ledgered(spark, tables_dir, "stream_province_failures", sj.province_failures_report(), True)
-    return sj.failures_table(store)
+    job = run_report(spark, tables_dir, "stream_province_failures", sj.province_failures_report(), from_ledger=True)
+    return sj.failures_table(job.read("province_failures"))
 
 
 def stream_daily_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute daily and hourly counters, republished each trigger."""
-    store = run_ledgered(spark, tables_dir, "stream_daily_counters", sj.daily_counters_report(), False)
-    return store.read("counters")
+    return run_report(spark, tables_dir, "stream_daily_counters", sj.daily_counters_report()).read("counters")
 
 
 def stream_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined records of the stream, each once."""
-    store = run_ledgered(spark, tables_dir, "stream_log_rejects", sj.rejects_report(), False)
-    return store.read("quarantine")
+    return run_report(spark, tables_dir, "stream_log_rejects", sj.rejects_report()).read("quarantine")
 
 
 def stream_daily_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily overview kept current over the stream; equals the batch overview."""
-    store = run_ledgered(spark, tables_dir, "stream_daily_overview", sj.overview_report(), False)
-    return rp.finish_overview(store.read("daily_measures"))
+    return rp.finish_overview(run_report(spark, tables_dir, "stream_daily_overview", sj.overview_report()).read("daily_measures"))
 
 
 def stream_hourly_order_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly orders and successes kept current over the stream."""
-    store = run_ledgered(spark, tables_dir, "stream_hourly_order_trend", sj.trend_report(), False)
-    return store.read("hourly_trend").select("date", "hour", "orders", "successes")
+    job = run_report(spark, tables_dir, "stream_hourly_order_trend", sj.trend_report())
+    return job.read("hourly_trend").select("date", "hour", "orders", "successes")
 
 
 def stream_province_failure_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure counts and shares per day and region kept current over the stream."""
-    store = run_ledgered(spark, tables_dir, "stream_province_failure_ratio", sj.province_report(), False)
-    return rp.finish_failure_ratio(store.read("province_totals"))
+    job = run_report(spark, tables_dir, "stream_province_failure_ratio", sj.province_report())
+    return rp.finish_failure_ratio(job.read("province_totals"))
 
 
 def running_province_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running orders and successes per day and region; the whole table every trigger."""
-    store = run_ledgered(spark, tables_dir, "running_province_totals", sj.province_report(), False)
-    return store.read("province_totals").select("date", "province", "orders", "successes")
+    job = run_report(spark, tables_dir, "running_province_totals", sj.province_report())
+    return job.read("province_totals").select("date", "province", "orders", "successes")
+
+
+def hourly_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly regional totals of facts that arrived within an hour of the hour's end, and how many came later."""
+    return run_report(spark, tables_dir, "hourly_close", sj.hourly_close_report()).read("closed_hours")
+
+
+def stream_dedupe_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trigger of a running job: partitions with a stored position, and new records applied."""
+    return run_report(spark, tables_dir, "stream_dedupe", sj.hourly_revenue_report(), from_ledger=True).triggers()
+
+
+def order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``order_messages`` of the folder as a stream."""
+    return read_stream_table(spark, f"{tables_dir.rstrip('/')}/order_message[s].parquet", RECORD_SCHEMA)
+
+
+def stream_order_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per order: when it started, its last step, and whether it was paid, topped up, refunded."""
+    use_utc(spark)
+    job = OrderJob(spark, run_dir(spark, "order_status"))
+    job.run(order_stream(spark, tables_dir), AVAILABLE_NOW)
+    return order_status(job.orders())
+
+
+def overdue_topups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid orders whose top-up did not succeed within ten minutes, and what became of them."""
+    use_utc(spark)
+    job = OrderJob(spark, run_dir(spark, "overdue_topups"), {"overdue": overdue_topups})
+    job.run(order_stream(spark, tables_dir), AVAILABLE_NOW)
+    return job.read("overdue")
 
 
 def hourly_revenue_watermarked(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:
@@ -118,8 +144,6 @@ def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         T.StructField("value", T.StringType()),
     ])
     lines = read_stream_table(spark, f"{tables_dir.rstrip('/')}/console_line[s].parquet", schema)
-    store = VersionedTables(spark, f"{base}/tables")
-    run_to_end(st.start_snapshot_sink(st.word_counts(lines), store, "word_counts", f"{base}/checkpoint",
-                                      AVAILABLE_NOW))
-    return VersionedTables(spark, f"{base}/tables").read("word_counts").select(
-        "word", F.col("count").cast("long").alias("count"))
+    counts = st.word_counts(lines)
+    run_to_end(st.start_snapshot_sink(counts, f"{base}/word_counts", f"{base}/checkpoint", AVAILABLE_NOW))
+    return latest_batch(read_batches(spark, f"{base}/word_counts", counts.schema))

@@ -1,8 +1,9 @@
-"""Writers: report appends, atomic table versions, additive merges, counters and messages."""
+"""Writers: report tables, snapshots, batch tables, counters and messages."""
 
-from topuplens.sinks.tables import append_report, merge_additive, publish_lines, replace_snapshot, to_counters
-from topuplens.sinks.versioned import VersionedTables
+from topuplens.sinks.batches import latest_batch, read_batches, replace_snapshot, write_batch
+from topuplens.sinks.tables import append_report, merge_additive, publish_lines, to_counters
 
 __all__ = [
-    "append_report", "merge_additive", "publish_lines", "replace_snapshot", "to_counters", "VersionedTables",
+    "append_report", "latest_batch", "merge_additive", "publish_lines", "read_batches", "replace_snapshot",
+    "to_counters", "write_batch",
 ]

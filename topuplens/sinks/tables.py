@@ -2,8 +2,8 @@
 
 Reports go to Parquet folders (or any file format) or to a JDBC table.
 Appends are plain appends: running a job twice over the same input writes
-its rows twice, which is what a report log wants.  Tables that must be
-replaced or merged as a whole use :class:`~topuplens.sinks.versioned.VersionedTables`.
+its rows twice, which is what a report log wants.  Tables that are replaced as a
+whole or gain rows batch by batch are in :mod:`topuplens.sinks.batches`.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.schema import RECORD_KEY
+from topuplens.staging import staged
+
 
 def append_report(df: DataFrame, target: str, fmt: str = "parquet", jdbc: dict | None = None) -> None:
     """Append report rows to a folder, or to a JDBC table when ``jdbc`` gives url/table/properties."""
@@ -24,34 +27,47 @@ FACT_SCHEMA_DDL = (
     "topic string, partition int, offset bigint, event_time timestamp, date string, hour string, "
     "minute string, province string, success boolean, requested_fee bigint, fee bigint, latency_ms bigint"
 )
+_FACT_COLUMNS = [c.split()[0] for c in FACT_SCHEMA_DDL.split(", ")]
 
 
-def publish_facts(facts: DataFrame, target: str) -> None:
-    """Write facts as a Parquet table partitioned by date.
+def publish_facts(facts: DataFrame, target: str, mode: str = "errorifexists") -> None:
+    """Write facts as a Parquet table partitioned by date, or ``append`` them to one.
 
     Rows are range-partitioned on (date, record identity), so each task writes
     one or two day folders and a day holding a third of all rows is split
     over many tasks instead of landing in one.  Reports reading the table
     prune days and read only the columns they use.
     """
-    cols = [c.split()[0] for c in FACT_SCHEMA_DDL.split(", ")]
-    ordered = facts.select(*cols).repartitionByRange("date", "topic", "partition", "offset")
-    ordered.sortWithinPartitions("date").write.mode("errorifexists").partitionBy("date").parquet(target)
+    ordered = facts.select(*_FACT_COLUMNS).repartitionByRange("date", "topic", "partition", "offset")
+    ordered.sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(target)
 
 
 def read_facts(spark, path: str) -> DataFrame:
     """A published fact table with its declared types (dates stay text)."""
-    cols = [c.split()[0] for c in FACT_SCHEMA_DDL.split(", ")]
-    return spark.read.schema(FACT_SCHEMA_DDL).parquet(path).select(*cols)
+    return spark.read.schema(FACT_SCHEMA_DDL).parquet(path).select(*_FACT_COLUMNS)
 
 
-def replace_snapshot(df: DataFrame, store, table: str) -> int:
-    """Replace ``table`` of a :class:`VersionedTables` store with ``df`` in one atomic version.
+def refresh_facts(delivery: DataFrame, target: str) -> DataFrame:
+    """Add a delivery's facts to the published table and return what that changed.
 
-    Readers see the previous snapshot until the new one is complete, never an
-    empty or partial table.  Returns the new version number.
+    Per date and region of the delivery: orders and success fee in the table before and
+    after.  Only facts that the table lacks are written, into the folders of their dates,
+    so the same delivery again changes nothing, also after a run that broke off.
     """
-    return store.commit(replace={table: df})
+    spark = delivery.sparkSession
+    delivery = staged(delivery.select(*_FACT_COLUMNS), "delivery")
+    touched = delivery.select("date", "province").distinct()
+
+    def figures(suffix: str) -> DataFrame:
+        stored = read_facts(spark, target).join(F.broadcast(delivery.select("date").distinct()), "date", "left_semi")
+        return stored.groupBy("date", "province").agg(
+            F.count(F.lit(1)).alias(f"orders_{suffix}"), F.sum("fee").alias(f"fee_{suffix}"))
+
+    before = staged(figures("before"), "figures")
+    stored = read_facts(spark, target).join(F.broadcast(delivery.select("date").distinct()), "date", "left_semi")
+    publish_facts(delivery.join(stored, ["date", *RECORD_KEY], "left_anti"), target, mode="append")
+    changed = touched.join(before, ["date", "province"], "left").join(figures("after"), ["date", "province"], "left")
+    return changed.na.fill(0).select("date", "province", "orders_before", "orders_after", "fee_before", "fee_after")
 
 
 def merge_additive(current: DataFrame | None, delta: DataFrame, keys, measures,

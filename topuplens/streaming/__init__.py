@@ -1,13 +1,8 @@
 """Structured Streaming jobs over the bus log.
 
-Two styles are used:
-
-* Ledgered jobs (:mod:`topuplens.streaming.ledgered`) keep totals in
-  versioned tables together with a per-partition offset ledger.  Each
-  micro-batch drops records below the ledger and second deliveries, folds
-  the rest into the totals and commits totals and ledger as one version, so
-  a replayed batch or a restart never counts a record twice, and a late
-  record always counts.
-* Stateful jobs (:mod:`topuplens.streaming.stateful`) let Spark's state
-  store hold the aggregation, restartable from the query checkpoint.
+- :mod:`topuplens.streaming.ledgered` adds each micro-batch's totals to plain tables and
+  remembers which offsets it counted, so redelivered records and repeated batches change
+  nothing and late records always count.
+- :mod:`topuplens.streaming.orders` keeps one state per order.
+- :mod:`topuplens.streaming.stateful` lets Spark's state store hold the aggregation.
 """

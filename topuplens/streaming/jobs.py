@@ -1,81 +1,17 @@
-"""Ledgered streaming jobs: running totals, rankings, counters and quarantine.
+"""What the streaming jobs keep: running totals, rankings, counters, late records and rejects.
 
-Each job is a list of additive totals tables (merged with each batch's
-delta), optional tables derived from the merged totals (replaced whole every
-trigger, so readers always see the latest complete result) and an optional
-append-only quarantine for rejected records.  All of them, plus the offset
-ledger, are committed as one version per micro-batch.
+Each function returns a :class:`~topuplens.streaming.ledgered.StreamReport` for
+:class:`~topuplens.streaming.ledgered.LedgeredJob`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.operators import ranking as rk
 from topuplens.operators import reports as rp
-from topuplens.operators.facts import build_facts, checked_records, narrow_checked, rejects_from_checked
-from topuplens.sinks.tables import merge_additive
-from topuplens.sinks.versioned import VersionedTables
-
-
-@dataclass(frozen=True)
-class Totals:
-    """An additive totals table: per-key measures summed over batches."""
-
-    name: str
-    delta: Callable[[DataFrame], DataFrame]
-    keys: tuple
-    measures: tuple
-    maxima: tuple = ()
-
-
-@dataclass
-class StreamReport:
-    """What a ledgered job keeps: totals, tables derived from them, and a quarantine."""
-
-    totals: list[Totals]
-    derived: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = field(default_factory=dict)
-    quarantine: str | None = None
-    extra_fields: tuple = ()
-
-
-def report_update(provinces: DataFrame, report: StreamReport):
-    """The batch function body for :class:`~topuplens.streaming.ledgered.LedgeredJob`.
-
-    Each line of the batch is parsed once; facts (and the checked rows when a
-    quarantine is kept too) are cached until the commit has written every
-    table built from them.
-    """
-
-    def update(fresh: DataFrame, store: VersionedTables) -> dict:
-        release: list[DataFrame] = []
-        replace: dict[str, DataFrame] = {}
-        checked = checked_records(fresh, report.extra_fields)
-        if report.quarantine and (report.totals or report.derived):
-            checked = narrow_checked(checked).persist()
-            release.append(checked)
-        if report.totals or report.derived:
-            facts = build_facts(None, provinces, extra_fields=report.extra_fields, dedupe=False,
-                                checked=checked).persist()
-            release.append(facts)
-            merged = {
-                t.name: merge_additive(store.read(t.name), t.delta(facts), t.keys, t.measures, t.maxima)
-                for t in report.totals
-            }
-            replace.update(merged)
-            for name, derive in report.derived.items():
-                replace[name] = derive(merged)
-        append = {}
-        if report.quarantine:
-            append[report.quarantine] = rejects_from_checked(checked, dedupe=False)
-        return {"replace": replace, "append": append, "release": release}
-
-    return update
-
+from topuplens.streaming.ledgered import StreamReport, Totals
 
 HOURLY = Totals("hourly_totals", rp.hourly_revenue, ("date", "hour"), ("successes", "fee"))
 OVERVIEW = Totals("daily_measures", rp.overview_measures, ("date",),
@@ -144,11 +80,42 @@ def province_report() -> StreamReport:
     return StreamReport([PROVINCE])
 
 
-def failures_table(store: VersionedTables) -> DataFrame:
+def failures_table(failures: DataFrame) -> DataFrame:
     """The failures table with ``last_record`` as 'topic:partition:offset'."""
-    t = store.read("province_failures")
-    return t.select(
+    return failures.select(
         "date", "hour", "province", "failures",
         F.concat_ws(":", "last.topic", F.col("last.partition").cast("string"),
                     F.col("last.offset").cast("string")).alias("last_record"),
     )
+
+
+def _is_late(lateness: str) -> Column:
+    """Whether a fact arrived after its hour's close, ``lateness`` after the hour's end."""
+    close = F.date_trunc("hour", "event_time") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
+    return F.col("arrival_time").cast("timestamp") > close
+
+
+def hourly_close_report(lateness: str = "1 hour") -> StreamReport:
+    """Hourly regional totals that close ``lateness`` after each hour's end.
+
+    Facts that arrive later count only as ``late`` and go to the table ``late_records``.
+    ``closed_days`` totals the facts in time per day.  A fact's own arrival time decides,
+    so the result does not depend on how the stream was read.
+    """
+    def in_time(measure: Column | str) -> Column:
+        return F.coalesce(F.sum(F.when(~F.col("is_late"), measure)), F.lit(0).cast("long"))
+
+    def totals(*keys: str):
+        def delta(facts: DataFrame) -> DataFrame:
+            success = F.col("success").cast("long")
+            return facts.withColumn("is_late", _is_late(lateness)).groupBy(*keys).agg(
+                in_time(F.lit(1)).cast("long").alias("orders"), in_time(success).alias("successes"),
+                in_time(1 - success).alias("failures"), in_time(F.col("fee")).alias("fee"),
+                F.count_if("is_late").alias("late"))
+        return delta
+
+    measures = ("orders", "successes", "failures", "fee")
+    return StreamReport(
+        [Totals("closed_hours", totals("date", "hour", "province"), ("date", "hour", "province"), (*measures, "late")),
+         Totals("closed_days", lambda facts: totals("date")(facts).where("orders > 0"), ("date",), measures)],
+        selected={"late_records": lambda facts: facts.where(_is_late(lateness))}, carry=("arrival_time",))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topuplens.operators.facts import build_facts
 from topuplens.schema import RECORD_KEY
-from topuplens.sinks.versioned import VersionedTables
+from topuplens.sinks.batches import write_batch
 
 
 def hourly_revenue_watermarked(records: DataFrame, provinces: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -40,14 +40,16 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def start_snapshot_sink(df: DataFrame, store: VersionedTables, table: str, checkpoint: str,
-                        trigger: dict | None = None, mode: str = "complete") -> StreamingQuery:
-    """Publish a complete-mode aggregation as a table replaced atomically each trigger."""
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        store.commit(replace={table: batch})
+def start_snapshot_sink(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish a complete-mode aggregation as a snapshot table that each trigger replaces.
+
+    Its rows are the :func:`~topuplens.sinks.batches.latest_batch` of ``folder``.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, folder, batch_id)
 
     return (
-        df.writeStream.outputMode(mode).foreachBatch(publish)
+        df.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
