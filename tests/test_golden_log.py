@@ -172,3 +172,13 @@ def test_only_whole_objects_with_text_fields_count(spark):
     assert [lines[i] for i in range(len(want))] == want
     kinds = {r["offset"]: r["kind"] for r in rx.payment_kinds(recs).collect()}
     assert kinds == {0: 2} | {i: 3 for i in range(1 + len(bad), len(want))}
+
+
+def test_only_one_whole_object_is_a_log_line(spark):
+    # Made-up lines; the bad ones close or extend the array that the check puts around a line.
+    good = ['{"serviceName":"a"}', '  {"serviceName":"a","retMsg":"]}, {"}\n ', '{"serviceName":"a","x":[{}]}']
+    bad = ['{"serviceName":"a"},{}] junk', '{"serviceName":"a"},{}]}', '{"serviceName":"a"},{}],[{}', '{"serviceName":"a"}]',
+           '{"serviceName":"a"} x', '{"serviceName":"a"},{"b":1}', "[]", "null", "", "{bad", None]
+    rows = rx.log_lines(B.records(spark, good + bad)).orderBy("offset").collect()
+    assert [r["serviceName"] for r in rows] == ["a"] * len(good) + [None] * len(bad)
+    assert [r["corrupt"] for r in rows] == [False] * len(good) + [True] * len(bad)

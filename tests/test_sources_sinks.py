@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import builders as B
 from topuplens.operators.documents import DOC_SCHEMA, create_collection
 from topuplens.operators.facts import filter_outcome, with_record_id
-from topuplens.operators.offsets import advance_ledger, starting_offsets_json
+from topuplens.operators.offsets import advance_ledger, start_offsets, start_offsets_json
 from topuplens.sinks.batches import latest_batch, read_batches, replace_snapshot, write_batch
 from topuplens.sinks.tables import append_report, merge_additive, publish_lines, to_counters
 from topuplens.sources import read_logs
@@ -30,13 +30,18 @@ def test_read_logs_declared_schema(spark, scratch):
     assert rows[2]["serviceName"] is None and rows[2]["_corrupt_record"] is None
 
 
-def test_starting_offsets_from_latest_ledger_rows(spark):
+def test_start_offsets_name_exactly_the_current_partitions(spark):
     t0, t1 = dt.datetime(2031, 5, 1), dt.datetime(2031, 5, 2)
     ledger = spark.createDataFrame(
-        [("a", 0, 10, t0), ("a", 0, 7, t1), ("a", 1, 3, t0), ("b", 0, 5, t0)],
+        [("a", 0, 10, t0), ("a", 0, 7, t1), ("a", 1, 3, t0), ("a", 2, 99, t0), ("a", 3, 20, t0), ("b", 0, 5, t0)],
         "topic string, partition int, next_offset long, updated_at timestamp_ntz",
     )
-    assert json.loads(starting_offsets_json(ledger)) == {"a": {"0": 7, "1": 3}, "b": {"0": 5}}
+    current = spark.createDataFrame(
+        [("a", 0, 2, 20), ("a", 1, 4, 20), ("a", 2, 0, 20), ("a", 3, 0, 20), ("a", 4, 6, 8)],
+        "topic string, partition int, first_offset long, end_offset long")
+    starts = start_offsets(current, ledger)
+    # In turn: stored, no longer there, beyond the end, at the end, never stored.
+    assert json.loads(start_offsets_json(starts)) == {"a": {"0": 7, "1": 4, "2": 0, "3": 20, "4": 6}}
 
 
 def test_advance_ledger_keeps_idle_partitions(spark):

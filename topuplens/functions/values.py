@@ -20,9 +20,13 @@ def json_object(c, schema: str, build=None) -> Column:
 
     Null for anything else, also for an object with text behind it: the text is
     read as the first of two array elements, so whatever follows the object
-    breaks the array or changes its length.  ``build`` shapes the parsed object.
+    breaks the array or changes its length.  Text that closes the array itself keeps
+    its length whatever is added, so text with a ``]`` must be one element on its own too.
+    ``build`` shapes the parsed object.
     """
-    parts = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",{}]")), f"array<{schema}>")
+    text = _col(c)
+    alone = ~F.contains(text, F.lit("]")) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    parts = F.from_json(F.when(alone, F.concat(F.lit("["), text, F.lit(",{}]"))), f"array<{schema}>")
 
     def only(p: Column) -> Column:
         found = F.get(p, F.lit(0))

@@ -7,6 +7,8 @@ partition, a number fixed by the topic layout, so they are broadcast.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,21 +44,34 @@ def unapplied(records: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.where(keep).drop("__topic", "__partition", "__next")
 
 
-def starting_offsets_json(ledger: DataFrame, max_rows: int = LEDGER_BROADCAST_ROWS) -> str:
-    """Kafka ``startingOffsets`` JSON (``{"topic": {"0": 42}}``) from a ledger.
+def current_partitions(records: DataFrame, topics) -> DataFrame:
+    """The bus partitions of ``topics`` with their smallest offset and one past the largest."""
+    return records.where(F.col("topic").isin(*topics)).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"))
+
+
+def start_offsets(partitions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where a stream starts in each current partition: topic, partition, start_offset.
 
-    The ledger holds one row per bus partition, a number fixed by the topic
-    layout; it is read on the driver only after checking that bound.
+    ``partitions`` names exactly the partitions that the topics have now, with first_offset
+    and end_offset.  A stored position counts while it lies between the two; otherwise the
+    partition starts at its first offset.  Ledger rows for other partitions give no row.
     """
-    import json
+    stored = latest_ledger(ledger).select("topic", "partition", "next_offset")
+    start = F.when(F.col("next_offset").between(F.col("first_offset"), F.col("end_offset")), F.col("next_offset"))
+    return partitions.join(stored, ["topic", "partition"], "left").select(
+        "topic", "partition", F.coalesce(start, F.col("first_offset")).alias("start_offset"))
 
-    latest = latest_ledger(ledger)
-    rows = latest.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"ledger has more than {max_rows} partitions")
+
+def start_offsets_json(starts: DataFrame) -> str:
+    """The ``startingOffsets`` text that Kafka takes: ``{"topic": {"0": 42}}``.
+
+    Kafka accepts it only when it names every partition of the subscribed topics and no
+    others; the topics' layout bounds its size.
+    """
     spec: dict[str, dict[str, int]] = {}
-    for r in rows:
-        spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
+    for row in starts.collect():
+        spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start_offset"])
     return json.dumps(spec, sort_keys=True)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.values import rounded_ratio
+from topuplens.staging import staged
 
 
 def _success_latency():
@@ -136,6 +137,40 @@ def province_minute_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
+def minute_totals(facts: DataFrame) -> DataFrame:
+    """Additive orders, successes and fee per date, hour, minute and region, from which coarser reports roll up."""
+    return facts.groupBy("date", "hour", "minute", "province").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("success")).alias("successes"), F.sum("fee").alias("fee"))
+
+
+def rolled_up_revenue(totals: DataFrame, *keys: str) -> DataFrame:
+    """Fee and count of successes per ``keys``, from :func:`minute_totals`."""
+    return totals.groupBy(*keys).agg(F.sum("fee").alias("fee"), F.sum("successes").alias("successes")).where("successes > 0")
+
+
+LEVELS = {
+    "day": ("date",), "hour": ("date", "hour"), "province_day": ("date", "province"),
+    "province_hour": ("date", "hour", "province"), "province_minute": ("date", "hour", "minute", "province"),
+}
+
+
+def report_levels(facts: DataFrame) -> DataFrame:
+    """Totals of all five reporting levels in one pass; columns that a level does not use are null.
+
+    ``phones`` counts the distinct phones of successes.
+    """
+    columns = ("date", "hour", "minute", "province")
+    # Bit masks of the columns that a level leaves out, the first column highest.
+    levels = {sum((c not in keys) << 3 - i for i, c in enumerate(columns)): level for level, keys in LEVELS.items()}
+    sets = [[F.col(c) for c in keys] for keys in LEVELS.values()]
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.grouping_id().cast("int"))
+    return facts.groupingSets(sets, *columns).agg(
+        level.alias("level"), F.count(F.lit(1)).alias("orders"), F.count_if(F.col("success")).alias("successes"),
+        F.count_if(~F.col("success")).alias("failures"), F.sum("fee").alias("fee"),
+        F.count_distinct(F.when(F.col("success"), F.col("phoneno"))).alias("phones"),
+    ).select("level", *columns, "orders", "successes", "failures", "fee", "phones")
+
+
 def province_orders(facts: DataFrame) -> DataFrame:
     """Facts per decoded region name; all unknown codes share one row."""
     return facts.groupBy("province").agg(F.count(F.lit(1)).alias("orders"))
@@ -216,17 +251,14 @@ def late_arrival_profile(facts: DataFrame) -> DataFrame:
 def duplicate_order_notifications(facts: DataFrame) -> DataFrame:
     """Orders notified by two or more distinct records, with their identities.
 
-    One aggregation with map-side combining; each order's identities are
-    gathered into its result row, which the output needs whole.
+    Orders are counted first; identities are gathered for repeated ones only, whose result
+    rows need them whole.
     """
     ident = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    with_id = facts.where(F.col("orderId").isNotNull()).select("orderId", ident.alias("record"))
-    return (
-        with_id.groupBy("orderId")
-        .agg(F.count(F.lit(1)).alias("notices"), F.collect_list("record").alias("offsets"))
-        .where(F.col("notices") >= 2)
-        .select("orderId", "notices", F.array_sort("offsets").alias("offsets"))
-    )
+    notices = staged(facts.where(F.col("orderId").isNotNull()).select("orderId", ident.alias("record")), "order_notices")
+    repeated = notices.groupBy("orderId").agg(F.count(F.lit(1)).alias("notices")).where(F.col("notices") >= 2)
+    return notices.join(repeated, "orderId").groupBy("orderId", "notices").agg(
+        F.array_sort(F.collect_list("record")).alias("offsets"))
 
 
 def province_hourly_latency_p95(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:

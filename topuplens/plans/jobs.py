@@ -97,15 +97,15 @@ def append_province_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the failure-ratio, hourly and minute revenue reports; rows written per report."""
     use_utc(spark)
     base = run_dir(spark, "province_reports")
-    facts = load_facts(spark, tables_dir).persist()
+    totals = staged(rp.minute_totals(load_facts(spark, tables_dir)), "minute_totals")
+    days = totals.groupBy("date", "province").agg(F.sum("orders").alias("orders"), F.sum("successes").alias("successes"))
     reports = {
-        "province_failure_ratio": rp.province_failure_ratio(facts),
-        "province_hourly_revenue": rp.province_hourly_revenue(facts),
-        "province_minute_revenue": rp.province_minute_revenue(facts),
+        "province_failure_ratio": rp.finish_failure_ratio(days),
+        "province_hourly_revenue": rp.rolled_up_revenue(totals, "date", "hour", "province"),
+        "province_minute_revenue": rp.rolled_up_revenue(totals, "date", "hour", "minute", "province"),
     }
     for name, df in reports.items():
         append_report(df, f"{base}/{name}")
-    facts.unpersist()
     counts = [
         spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows")
@@ -168,6 +168,16 @@ def published_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_facts(spark, target)
 
 
+def report_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the totals of all reporting levels, worked out from the published facts instead of the log."""
+    use_utc(spark)
+    base = run_dir(spark, "report_levels")
+    load_facts(spark, tables_dir, extra_fields=["phoneno"]).write.partitionBy("date").parquet(f"{base}/facts")
+    facts = spark.read.option("basePath", f"{base}/facts").parquet(f"{base}/facts").withColumn("date", F.col("date").cast("string"))
+    append_report(rp.report_levels(facts), f"{base}/report")
+    return spark.read.parquet(f"{base}/report")
+
+
 def payment_settlement_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write what became of paid orders per day and region, and a table of those settled twice or not at all."""
     use_utc(spark)

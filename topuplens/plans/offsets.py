@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.operators import offsets as ox
 from topuplens.plans.common import load_records
-from topuplens.sources import read_ledger
+from topuplens.sources import read_ledger, read_table
 
 
 def resume_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +27,10 @@ def offset_ledger_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored next offset, end offset and unread records per partition."""
     return ox.consumer_lag(load_records(spark, tables_dir), read_ledger(spark, tables_dir))
+
+
+def stream_start_offsets(spark: SparkSession, tables_dir: str, topics=("topup-notify", "order-flow")) -> DataFrame:
+    """Where a stream over the topics starts in each of their current partitions."""
+    records = read_table(spark, tables_dir, "topup_messages").select("topic", "partition", "offset").union(
+        read_table(spark, tables_dir, "order_messages").select("topic", "partition", "offset"))
+    return ox.start_offsets(ox.current_partitions(records, topics), read_ledger(spark, tables_dir))

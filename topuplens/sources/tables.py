@@ -104,22 +104,23 @@ def read_log_file_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, fmt: str, options: dict | None = None,
-                    path: str | None = None, ledger: DataFrame | None = None) -> DataFrame:
+                    path: str | None = None, starts: DataFrame | None = None) -> DataFrame:
     """Bus records as a streaming DataFrame with the record columns.
 
     ``fmt="kafka"`` subscribes through the Kafka source (``subscribe`` and
-    ``kafka.bootstrap.servers`` come in ``options``); with a stored ``ledger``
-    each partition starts at its next offset, otherwise at the earliest.
+    ``kafka.bootstrap.servers`` come in ``options``); with ``starts``, from
+    :func:`~topuplens.operators.offsets.start_offsets`, each partition starts where
+    they say, otherwise at the earliest offset.
     Any other format reads files holding the record columns, oldest first, one
     file per micro-batch unless ``maxFilesPerTrigger`` says otherwise.
     """
     options = dict(options or {})
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
-        if ledger is not None:
-            from topuplens.operators.offsets import starting_offsets_json
+        if starts is not None:
+            from topuplens.operators.offsets import start_offsets_json
 
-            options.setdefault("startingOffsets", starting_offsets_json(ledger))
+            options.setdefault("startingOffsets", start_offsets_json(starts))
         options.setdefault("startingOffsets", "earliest")
         raw = reader.options(**options).load()
         return raw.select(
