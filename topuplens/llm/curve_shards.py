@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topuplens.config import run_dir
-from topuplens.llm.staging import read_corpus, staged
+from topuplens.llm.staging import read_corpus
+from topuplens.staging import staged_in_order
 
 SHARDS = 24
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -45,14 +46,6 @@ def hilbert_index(cells: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _in_order(df: DataFrame, name: str, *order: str) -> DataFrame:
-    """``df`` written in a total order; ``_part`` and ``_row`` say where each row stands."""
-    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_place", F.monotonically_increasing_id()))
-    return staged(placed, name).withColumns({
-        "_part": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_place")
-
-
 def _before(parts: DataFrame, weight: Column) -> DataFrame:
     """``_part`` and the total ``_before`` it; one row for each task that wrote."""
     totals = parts.groupBy("_part").agg(weight.alias("_sum"))
@@ -61,7 +54,7 @@ def _before(parts: DataFrame, weight: Column) -> DataFrame:
 
 def cell_bounds(docs: DataFrame, column: str, cells: int) -> list[tuple[int, object]]:
     """Each cell that holds values, with its smallest: at most ``cells`` pairs, counted over all rows."""
-    counts = _in_order(docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+    counts = staged_in_order(docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("rows")), "shard-values", "value")
     total = counts.agg(F.sum("rows")).first()[0] or 1
     running = F.sum("rows").over(Window.partitionBy("_part").orderBy("_row")) - F.col("rows")
@@ -95,7 +88,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, dimensions:
     are written, but for existing ones called shard or slot.  Repeated rows are all kept.
     An empty table writes no shard.
     """
-    ordered = _in_order(
+    ordered = staged_in_order(
         docs.drop("shard", "slot").withColumns({"_curve": curve_position(docs, dimensions), "_text": F.crc32("text")}),
         "shard-order", "_curve", "_text", "doc_id")
     total = ordered.count()

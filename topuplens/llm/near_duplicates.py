@@ -27,10 +27,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.llm.graph import connected_groups
-from topuplens.llm.staging import join_frequent, read_corpus, staged
+from topuplens.llm.staging import read_corpus
 from topuplens.llm.words import mix, parts, shingle_hashes, word_hashes
 from topuplens.operators.dims import bounded_broadcast
+from topuplens.operators.groups import connected_groups
+from topuplens.staging import join_frequent, staged
 
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 24, 6
@@ -41,7 +42,7 @@ MAX_BROADCAST_TEXTS = 500_000
 STEP = 24  # MinHash values compared between two looks at the posterior
 SMALL_BUCKET = 32  # up to this many texts, a bucket emits its pairs
 # A block holds about twice this many texts or shingles at most.
-BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 2000, 2_000_000
 SLICE = 4096  # columns of a matrix product
 
 _FACTORS = (np.random.default_rng(20240501).integers(1, 1 << 63, HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -130,7 +131,7 @@ def _in_common(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     codes, owner = np.divmod(np.unique(codes * n + owner), n)
     several = np.bincount(codes)[codes] > 1 if len(codes) else np.empty(0, dtype=bool)
     _, codes = np.unique(codes[several], return_inverse=True)
-    owner, common = owner[several], np.zeros((n, n))
+    owner, common = owner[several], np.zeros((n, n), dtype=np.float32)
     for start in range(0, codes[-1] + 1 if len(codes) else 0, SLICE):
         low, high = np.searchsorted(codes, [start, start + SLICE])
         held = np.zeros((n, SLICE), dtype=np.float32)

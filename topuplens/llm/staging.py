@@ -1,51 +1,10 @@
-"""Written intermediate tables, text scans and skew-safe joins shared by the operators."""
+"""Tables of a corpus folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from topuplens.config import run_dir
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """One Parquet table of the corpus folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder as Parquet and read back.
-
-    Cuts the lineage: later passes, and tasks repeated after a lost executor,
-    read the written columns instead of computing them again.
-    """
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-# A key above this share of the rows is split over SALTS tasks.  At most 1 / HOT_SHARE keys
-# can be that frequent, so the list of them is safe to broadcast at any corpus size.
-HOT_SHARE = 0.001
-SALTS = 32
-
-
-def join_frequent(left: DataFrame, right: DataFrame, key: str, count: str, spread: Column,
-                  how: str = "inner") -> DataFrame:
-    """Join on ``key`` where a few keys may hold a large share of ``left``'s rows.
-
-    ``right`` has one row per key and ``count``, the number of ``left`` rows with
-    that key.  Rows of frequent keys are dealt over ``SALTS`` tasks by ``spread``
-    (an integer column of ``left``), and the matching ``right`` rows are repeated
-    as often.  The result equals a plain join on ``key``.
-    """
-    total = right.agg(F.sum(count)).first()[0] or 0
-    hot = F.col(count) > F.lit(max(total * HOT_SHARE, 1000.0))
-    frequent = right.where(hot).select(F.col(key).alias("_hot_key"))
-    left = left.join(F.broadcast(frequent), F.col(key) == F.col("_hot_key"), "left")
-    left = left.withColumn(
-        "_salt", F.when(F.col("_hot_key").isNotNull(), F.pmod(spread, F.lit(SALTS)).cast("int")).otherwise(0)
-    ).drop("_hot_key")
-    salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    right = right.withColumn("_salt", F.explode(salts))
-    return left.join(right, [key, "_salt"], how).drop("_salt")

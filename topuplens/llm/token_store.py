@@ -77,25 +77,30 @@ def _blocks(tokenizer: str):
                             ("low", pa.binary()), ("samples", pa.binary())])
         block = first = size = 0
         keys: list[int | None] = []
-        arrays: list[bytes] = []
+        arrays: list[np.ndarray] = []
+        lengths: list[np.ndarray] = []
 
         def closed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(arrays), dtype="<u4").astype(f"<u{width}").tobytes()
-            ends = np.cumsum([len(a) // 4 for a in arrays])
-            low_bits, high, low, samples = encode_boundaries(ends)
+            low_bits, high, low, samples = encode_boundaries(np.cumsum(np.concatenate(lengths)))
             return pa.RecordBatch.from_pylist([dict(
-                shard=shard, block=block, first_id=first, n_ids=size, doc_ids=keys, width=width, ids=ids,
+                shard=shard, block=block, first_id=first, n_ids=size, doc_ids=keys, width=width,
+                ids=np.concatenate(arrays).astype(f"<u{width}").tobytes(),
                 low_bits=low_bits, high=high, low=low, samples=samples)], schema=schema)
 
         for part in parts(batches):
-            for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode_closed(part.column("text"), END_ID),
-                                strict=True):
-                keys.append(key)
-                arrays.append(ids)
-                size += len(ids) // 4
+            ids, bounds = encoder.encode(part.column("text"))
+            ids, bounds = np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds))
+            doc_ids, at = part.column("doc_id").to_pylist(), 0
+            while at < len(doc_ids):
+                # Up to the document that fills the block.
+                end = min(len(doc_ids), int(np.searchsorted(bounds, bounds[at] + BLOCK_IDS - size)))
+                keys += doc_ids[at:end]
+                arrays.append(ids[bounds[at]:bounds[end]])
+                lengths.append(np.diff(bounds[at:end + 1]))
+                size, at = size + len(arrays[-1]), end
                 if size >= BLOCK_IDS:
                     yield closed()
-                    block, first, size, keys, arrays = block + 1, first + size, 0, [], []
+                    block, first, size, keys, arrays, lengths = block + 1, first + size, 0, [], [], []
         if keys:
             yield closed()
 
@@ -120,12 +125,13 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = batch.slice(row, 1).to_pylist()[0]
             ids = np.frombuffer(block["ids"], f"<u{block['width']}").astype("<u4")
             ends = decode_boundaries(len(block["doc_ids"]), block["low_bits"], block["high"], block["low"])
-            starts = np.concatenate([[0], ends[:-1]])
+            bounds = np.append(0, ends)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([block["shard"]] * len(ends), pa.int32()),
                 "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                "start": pa.array(starts + block["first_id"], pa.int64()),
-                "ids": pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
+                "start": pa.array(bounds[:-1] + block["first_id"], pa.int64()),
+                "ids": pa.Array.from_buffers(pa.binary(), len(ends), [
+                    None, pa.py_buffer((4 * bounds).astype("<i4")), pa.py_buffer(ids)]),
             })
 
 

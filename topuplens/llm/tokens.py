@@ -13,9 +13,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # A space between white space: there the tokenizer's own split depends on what surrounds it.
 _ODD_SPACING = r"[\t-\r\x{85}\p{Z}] (?:[\t-\r\x{85}\p{Z}]|\z)"
-_ENDINGS = {",", "."}
-# Words kept by a worker process: up to twice this number, rare ones being forgotten first.
-_CACHED_WORDS = 500_000
+# Words before which a space is not a token's first sign.
+_BLANK_START = r"^(?:[\t-\r\x1c-\x1f\x{85}\p{Z}]|$)"
+_WITH_ENDING = r"^\p{L}+[,.]$"
+# Above this many words, a worker process forgets those that the texts at hand don't have.
+_CACHED_WORDS = 1_000_000
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -48,9 +50,8 @@ class WordEncoder:
         self.vocabulary_size = max(vocabulary.values()) + 1
         self.starts_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         self.starts_with_space[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.endings = {sign: self._whole(sign) for sign in _ENDINGS}
+        self.words, self.pieces = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.comma, self.stop = self._whole(","), self._whole(".")
 
     @classmethod
     def of(cls, content: str) -> WordEncoder:
@@ -65,30 +66,46 @@ class WordEncoder:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _learn(self, seen: set[str]) -> None:
-        """Make sure that the ids of all ``seen`` words, given without the space before them, are kept."""
+    def _new(self, words: pa.StringArray) -> pa.Array:
+        """The ids of each word with a space before it."""
+        found = []
+        for at in range(0, len(words), 2000):
+            part = words.slice(at, 2000)
+            ids = self._whole(" " + " ".join(part.to_pylist()))
+            starts = np.flatnonzero(self.starts_with_space[np.frombuffer(ids, dtype="<u4")])
+            if len(starts) != len(part):
+                raise ValueError("the tokenizer joins words")
+            offsets = np.append(4 * starts, len(ids)).astype("<i4")
+            found.append(pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]))
+        return pa.concat_arrays(found)
+
+    def _known(self, words: pa.StringArray) -> pa.Array:
+        """The same for distinct words, most of them seen before."""
+        found = self.pieces.take(pc.index_in(words, value_set=self.words))
+        missing = pc.is_null(found)
+        if not pc.any(missing).as_py():
+            return found
+        new = words.filter(missing)
+        blank = pc.match_substring_regex(new, _BLANK_START)
+        made = pa.array([self._whole(" " + word) for word in new.filter(blank).to_pylist()], pa.binary())
+        usual = new.filter(pc.invert(blank))
+        if len(usual):
+            order = pc.array_sort_indices(pc.cast(blank, pa.int8()))
+            # Back from usual words first, then blank ones, to the order of ``new``.
+            made = pa.concat_arrays([self._new(usual), made]).take(pc.array_sort_indices(order))
+        found = pc.replace_with_mask(found, missing, made)
         if len(self.words) > _CACHED_WORDS:
-            self.words, self.older = {}, self.words
-        new, stems = [], []
-        for word in seen - self.words.keys():
-            if word in self.older:
-                self.words[word] = self.older[word]
-            elif word[-1:] in _ENDINGS and word[:-1].isalpha():
-                stems.append(word)
-            elif not word or word[0].isspace():
-                self.words[word] = self._whole(" " + word)
-            else:
-                new.append(word)
-        # A word's closing comma or full stop is a piece of its own.
-        new += {word[:-1] for word in stems} - self.words.keys() - set(new)
-        for at in range(0, len(new), 2000):
-            part = new[at:at + 2000]
-            ids = self._whole(" " + " ".join(part))
-            starts = 4 * np.flatnonzero(self.starts_with_space[np.frombuffer(ids, dtype="<u4")])
-            for word, (start, end) in zip(part, pairwise([*starts.tolist(), len(ids)]), strict=True):
-                self.words[word] = ids[start:end]
-        for word in stems:
-            self.words[word] = self.words[word[:-1]] + self.endings[word[-1]]
+            self.words, self.pieces = words, found
+        else:
+            self.words, self.pieces = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.pieces, made])
+        return found
+
+    def _all(self, words: pa.StringArray) -> pa.Array:
+        """The same for any words; a closing comma or full stop is a piece of its own."""
+        ended = pc.match_substring_regex(words, _WITH_ENDING)
+        stems = pc.if_else(ended, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
+        ending = pc.if_else(ended, pc.if_else(pc.ends_with(words, ","), self.comma, self.stop), b"")
+        return pc.binary_join_element_wise(self._known(stems.dictionary).take(stems.indices), ending, b"")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and each text's bounds; a null text is empty."""
@@ -96,20 +113,17 @@ class WordEncoder:
         odd = pc.match_substring_regex(texts, _ODD_SPACING)
         lists = pc.split_pattern(pc.if_else(odd, "", texts), " ")
         coded = lists.flatten().dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        words, codes = coded.dictionary, coded.indices.to_numpy().copy()
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         # No space comes before a text's first word; an odd text is one such word.
-        alone = [self._whole(text.as_py() if whole else words[code]) for text, whole, code in zip(
-            texts, odd.to_pylist(), codes[bounds[:-1]].tolist(), strict=True)]
+        firsts = pc.if_else(odd, texts, words.take(pa.array(codes[bounds[:-1]])))
+        alone = pa.array([self._whole(text) for text in firsts.to_pylist()], pa.binary())
         codes[bounds[:-1]] = np.arange(len(words), len(words) + len(alone))
-        self._learn(set(words))
-        pieces = [self.words[word] for word in words] + alone
-        ids = np.frombuffer(b"".join(pieces), dtype="<u4")
-        lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
-        starts = np.cumsum(lengths) - lengths
-        ends = np.cumsum(lengths[codes])
-        places = np.repeat(starts[codes] - ends + lengths[codes], lengths[codes]) + np.arange(ends[-1] if len(ends) else 0)
-        return ids[places], np.concatenate([[0], ends])[bounds]
+        pieces = pa.concat_arrays([self._all(words), alone])
+        # Taking words by their codes puts their ids next to each other.
+        _, ends, ids = pieces.take(pa.array(codes)).buffers()
+        ends = np.frombuffer(ends, dtype="<i4", count=len(codes) + 1) // 4
+        return np.frombuffer(ids or b"", dtype="<u4")[:ends[-1]], ends[bounds].astype(np.int64)
 
     def encode_closed(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """Each text's ids with ``end_id`` after them, as little-endian 32-bit integers."""
