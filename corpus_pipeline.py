@@ -5,6 +5,9 @@ before it kept.  Run it as a whole with ``run``:
 
     from corpus_pipeline import run
     run(spark, "/data/corpus").write.parquet("/data/packed")
+
+Null texts count as empty.  Rows that repeat a doc_id are copies, of which one stays.  Empty
+tables give empty results.
 """
 
 from __future__ import annotations
@@ -27,17 +30,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines copied from earlier ones; those made of copied lines alone go."""
-    cleaned = dedup_lines(docs, drop_emptied=True)
+    """Documents without lines copied from earlier ones; those made of copied lines to four fifths go."""
+    cleaned = dedup_lines(docs, min_left=0.2)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """The document with the smallest doc_id of each group of near duplicates, once."""
     others = near_duplicate_groups(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from topuplens.staging import staged
 EDIT_SHARE = 0.2
 MIN_WORDS = 8  # shorter items turn up by chance
 MAX_WORDS = 128  # longer items are searched by parts of this length
-WALKS, SAMPLED_STEPS = 16, 4
+WALKS, SAMPLED_STEPS = 16, 3
 TRIPLE_BITS = 1 << 24  # size of the set of word triples, whatever the number of items
 
 _WINDOW = "doc_id long, start long, n_words int, context binary, keys array<long>"

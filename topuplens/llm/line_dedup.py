@@ -144,20 +144,21 @@ def copied_lines(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_set("pos").alias("removed")))
 
 
-def dedup_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_left: float | None = None) -> DataFrame:
     """``docs`` with all columns, the copied lines taken out of ``text``; see ``copied_lines``.
 
-    Null texts stay null, and empty texts empty.  With ``drop_emptied``, documents
-    that consisted of copied lines alone go.  Rows that repeat a doc_id keep and lose
-    the same lines.
+    Null texts stay null, and empty texts empty.  With ``min_left``, documents go that keep
+    no word or less than this share of their characters: they were copies, and what is left
+    of them are scraps.  Rows that repeat a doc_id keep and lose the same lines.
     """
     removed = copied_lines(docs).select(F.col("doc_id").alias("_doc"), F.col("removed").alias("_removed"))
     kept = F.array_join(F.filter(
         F.split(F.col("text"), "\n"), lambda line, at: ~F.array_contains("_removed", at)), "\n")
-    cleaned = docs.join(removed, docs["doc_id"] == F.col("_doc"), "left").withColumn(
-        "text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept))
-    if drop_emptied:
-        cleaned = cleaned.where("_removed is null or text rlike '\\\\S'")
+    cleaned = docs.join(removed, docs["doc_id"] == F.col("_doc"), "left").withColumns({
+        "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept), "_chars": F.length("text")})
+    if min_left is not None:
+        cleaned = cleaned.where(F.col("_removed").isNull() | (
+            F.col("text").rlike(r"\S") & (F.length("text") >= min_left * F.col("_chars"))))
     return cleaned.select(*docs.columns)
 
 

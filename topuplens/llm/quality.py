@@ -61,7 +61,7 @@ class QualityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of good quality of each text; without words the bias decides."""
         places, bounds = features(texts)
-        sums = np.concatenate([[0.0], np.cumsum(self.weights[places])])
+        sums = np.concatenate([[0.0], np.cumsum(self.weights[places], dtype=np.float64)])
         counts = np.diff(bounds)
         totals = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.sqrt(np.maximum(counts, 1))
         return 1 / (1 + np.exp(-np.clip(totals + self.bias, -30, 30)))

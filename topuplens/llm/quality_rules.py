@@ -102,13 +102,19 @@ def remove_boilerplate(docs: DataFrame) -> DataFrame:
     frequent = repeated.join(bounded_broadcast(staged(hosts, "hosts")), "host").where(
         F.col("texts") > MAX_SHARE * F.col("host_texts")).select("line_key", "lines")
     found = join_frequent(lines, staged(frequent, "boilerplate-lines"), "line_key", "lines", F.col("doc_id"))
-    removed = staged(found.groupBy("doc_id").agg(
-        F.collect_set("at").alias("_removed_lines"), (F.sum("size") / F.max("chars")).alias("_removed_share")), "boilerplate")
+    # Rows that repeat a document hold the same lines, and each place counts once.
+    places = found.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).agg(
+        F.collect_set(F.struct("at", "size")).alias("places"), F.max("chars").alias("chars"))
+    removed = staged(places.select(
+        "_doc_id", "_text_key", F.col("places.at").alias("_removed_lines"),
+        (F.aggregate("places.size", F.lit(0), lambda total, size: total + size) / F.col("chars")).alias("_removed_share")), "boilerplate")
     left = F.array_join(F.filter(
         F.split("text", "\n"), lambda _, at: ~F.array_contains("_removed_lines", at)), "\n")
-    return docs.join(bounded_broadcast(removed, MAX_BROADCAST_DOCS), "doc_id", "left").withColumns({
+    same = (docs["doc_id"] == F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_key"))
+    return docs.join(bounded_broadcast(removed, MAX_BROADCAST_DOCS), same, "left").withColumns({
         "text": F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(left),
-        "boilerplate": F.coalesce("_removed_share", F.lit(0.0))}).drop("_removed_lines", "_removed_share")
+        "boilerplate": F.coalesce("_removed_share", F.lit(0.0))}).drop(
+        "_removed_lines", "_removed_share", "_doc_id", "_text_key")
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
