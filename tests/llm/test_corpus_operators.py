@@ -109,16 +109,16 @@ def test_line_dedup_equals_comparing_all_lines(spark):
         at = rng.randrange(len(line))
         return rng.choice([line, line[:at] + "q" + line[at:], line[:at] + line[at + 1:], line[:at] + "z" + line[at + 1:]])
 
-    made = [None, ""] + ["\n".join(edited(rng.choice(base)) if rng.random() < 0.8 else "short"
+    made = [None, ""] + ["\n".join(edited(rng.choice(base)) if rng.random() < 0.8 else rng.choice(["short", "shorn", "}", " 汉字。", "--"])
                                    for _ in range(rng.randint(0, 7))) for _ in range(150)]
     before, expected = [], []
     for text in made:
         kept = []
         for line in [] if text is None else text.split("\n"):
             own = line.strip(" \t\r")
-            copied = len(own) >= line_dedup.MIN_CHARS and any(own == o or one_edit(own, o) for o in before)
-            if len(own) >= line_dedup.MIN_CHARS:
-                before.append(own)
+            copied = re.search(r"\w", own) and any(
+                own == o or min(len(own), len(o)) >= line_dedup.EDITED_CHARS and one_edit(own, o) for o in before)
+            before.append(own)
             if not copied:
                 kept.append(line)
         expected.append(None if text is None else "\n".join(kept))
@@ -198,6 +198,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert got <= wanted and len(got) >= 0.95 * len(wanted)
 
 
+def test_short_benchmark_items_are_found_unchanged(spark):
+    items = ["Who wrote it?", "one two three four five six seven", "the end", "A b c d e f g h."]
+    docs = ["So, who wrote it then", "who has written it", "x one two three four five six seven", "one two three four five six",
+            "one two three for five six seven", "the end", "a b c d e f g", None]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_benchmark_items(frame(spark, docs), table).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (2, 1, 0), (6, 3, 1)}
+
+
 def test_benchmark_items_that_lost_words_are_found_at_the_ends_of_texts(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(400)]

@@ -1,7 +1,7 @@
 """Benchmark decontamination: documents that hold a benchmark item, also when edited.
 
 Texts are word sequences.  An item is found where at most a fifth of its words was
-inserted, deleted or replaced.
+inserted, deleted or replaced, and one of a few words where it stands unchanged.
 
 1. Item-sized windows go on if enough of their word triples occur in items of that size: an
    edit breaks three triples, so a window within the bound keeps the others.  Windows may
@@ -27,7 +27,8 @@ from topuplens.llm.words import letters_and_digits, mix, parts, word_hashes
 from topuplens.staging import staged
 
 EDIT_SHARE = 0.2
-MIN_WORDS = 8  # shorter items turn up by chance
+MIN_WORDS = 3  # one or two words turn up in any text
+EDITED_WORDS = 8  # shorter items are found unchanged only: edited ones turn up by chance
 MAX_WORDS = 128  # longer items are searched by parts of this length
 WALKS, SAMPLED_STEPS = 16, 3
 TRIPLE_BITS = 1 << 24  # size of the set of word triples, whatever the number of items
@@ -37,7 +38,7 @@ _ITEM = "item_id long, part int, n_words int, words binary, keys array<long>"
 
 
 def max_edits(n_words: int) -> int:
-    return int(n_words * EDIT_SHARE)
+    return int(n_words * EDIT_SHARE) if n_words >= EDITED_WORDS else 0
 
 
 def _triples(words: np.ndarray) -> np.ndarray:
@@ -154,7 +155,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edits[rows] = nearest_edits(
                 np.frombuffer(b"".join(items[r] for r in rows), np.uint64).reshape(len(rows), n),
                 np.frombuffer(b"".join(contexts[r].ljust(longest, b"\0") for r in rows), np.uint64).reshape(len(rows), -1))
-        close = np.flatnonzero(edits <= lengths * EDIT_SHARE)
+        close = np.flatnonzero(edits <= np.array([max_edits(n) for n in lengths.tolist()]))
         found = batch.select(["doc_id", "item_id", "start", "n_words"]).take(pa.array(close))
         yield pa.RecordBatch.from_arrays([*found.columns, pa.array(edits[close])], [*found.schema.names, "edits"])
 

@@ -1,8 +1,8 @@
 """Near-duplicate lines across documents: a deletion-neighbourhood join.
 
 Two lines are copies when one edit (a character inserted, deleted or replaced) or none
-turns one into the other.  Then deleting one character of each, or of the longer,
-leaves equal strings.  Joining all such variants of all lines would multiply the text
+turns one into the other; short lines must be equal.  Then deleting one character of each,
+or of the longer, leaves equal strings.  Joining all such variants of all lines would multiply the text
 by its line lengths, so the neighbourhood is opened in two steps:
 
 1. with half a line deleted, four hashed variants a line: an edit leaves one half as it was;
@@ -21,8 +21,8 @@ from topuplens.llm.staging import read_corpus
 from topuplens.operators.dims import bounded_broadcast
 from topuplens.staging import join_frequent, staged
 
-# Shorter lines (a closing bracket, a one-word answer) recur without being copied.
-MIN_CHARS = 20
+# In shorter lines one edit changes what they say.
+EDITED_CHARS = 20
 # Up to this many documents with candidate lines are looked up without moving any text.
 MAX_BROADCAST_DOCS = 200_000
 
@@ -33,9 +33,9 @@ def _line(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, pos, line: every line that is long enough to compare."""
+    """doc_id, pos, line: every line with a letter or digit; others, such as a bracket, are no text of their own."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return lines.withColumn("line", _line(F.col("line"))).where(F.length("line") >= MIN_CHARS)
+    return lines.withColumn("line", _line(F.col("line"))).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
 
 
 def _key(line: Column) -> Column:
@@ -81,7 +81,7 @@ def _one_deleted(line: Column, half: Column, shorter: Column) -> Column:
 
 def _edited_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """key of each distinct line that is one edit away from an earlier one."""
-    met = lines.select("key", "first", F.posexplode("halves").alias("part", "half_key"))
+    met = lines.select("key", "first", F.posexplode("halves").alias("part", "half_key")).where("half_key is not null")
     met = met.withColumn("shorter", F.col("part") >= 2)
     shared = met.groupBy("half_key").agg(
         F.count(F.lit(1)).alias("texts"), F.count_if(~F.col("shorter")).alias("longer")
@@ -125,13 +125,14 @@ def copied_lines(docs: DataFrame) -> DataFrame:
 
     Reads doc_id and text.  Earlier means a smaller doc_id, or a higher place in the
     same document.  A line counts as copied if any earlier line is equal or one edit
-    away, whether that line is itself a copy or not.  Lines of fewer than ``MIN_CHARS``
-    characters never count.  Documents without copied lines have no row.
+    away, whether that line is itself a copy or not.  Between lines of fewer than
+    ``EDITED_CHARS`` characters only equal ones count, and lines without a letter or digit
+    never do.  Documents without copied lines have no row.
     """
     docs = docs.select("doc_id", "text")
     halves = [f"half{i}" for i in range(4)]
     occurrences = _lines(docs).select("doc_id", "pos", _key(F.col("line")).alias("key"), *(
-        half.alias(name) for half, name in zip(_half_deleted(F.col("line")), halves, strict=True)))
+        F.when(F.length("line") >= EDITED_CHARS, half).alias(name) for half, name in zip(_half_deleted(F.col("line")), halves, strict=True)))
     lines = staged(occurrences.groupBy("key", *halves).agg(
         F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("copies")).select(
         "key", "first", "copies", F.array(*halves).alias("halves")), "line-distinct")
