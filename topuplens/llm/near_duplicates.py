@@ -9,7 +9,8 @@ similarity of 0.8 or more.
 3. Small buckets emit their pairs.  These compare MinHash values a few at a time, are dropped
    as soon as the posterior probability of reaching the threshold falls below a tolerance,
    and are else verified exactly on their texts.
-4. Large buckets are cut into blocks.  A task holds the texts of one block, finds the exact
+4. Large buckets with the same first text are joined into one, as alike texts share most of
+   their buckets, and cut into blocks.  A task holds the texts of one block, finds the exact
    similarity of all its pairs by matrix products, and returns one row per text, so that the
    rows stay in proportion to the texts although every pair is compared.
 5. Links join classes to groups.
@@ -111,7 +112,10 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     """Of candidate pairs ``a < b`` of classes, those at or above the threshold."""
     pairs = staged(pairs.distinct(), "near-candidates")
     meets = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("pairs"))
-    sketches = classes.select("text_id", "sketch")
+
+    def held(side: DataFrame, rows: DataFrame) -> DataFrame:
+        wanted = staged(rows.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "near-wanted")
+        return side.join(bounded_broadcast(wanted, MAX_BROADCAST_TEXTS), "text_id")
 
     def with_both(rows: DataFrame, side: DataFrame, column: str) -> DataFrame:
         first = meets.join(side.select(F.col("text_id").alias("a"), F.col(column).alias(f"{column}_a")), "a")
@@ -119,10 +123,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
         return join_frequent(rows.join(second, "b"), first, "a", "pairs", F.xxhash64("b")).select(
             "a", "b", f"{column}_a", f"{column}_b")
 
+    sketches = held(classes.select("text_id", "sketch"), pairs)
     likely = staged(with_both(pairs, sketches, "sketch").mapInArrow(_plausible, "a long, b long"), "near-plausible")
-    wanted = staged(likely.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "near-wanted")
-    chosen = staged(texts.join(bounded_broadcast(wanted, MAX_BROADCAST_TEXTS), "text_id"), "near-texts")
-    return staged(with_both(likely, chosen, "text").mapInArrow(_similar, "a long, b long"), "near-links")
+    return staged(with_both(likely, staged(held(texts, likely), "near-texts"), "text").mapInArrow(_similar, "a long, b long"), "near-links")
 
 
 def _in_common(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -172,9 +175,13 @@ def _block_links(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     return pa.table({"a": ids[_smallest_linked(similar)[linked]], "b": ids[linked], "n_links": counted.sum(axis=1)[linked]})
 
 
-def _large_bucket_links(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``_block_links`` of all large buckets, and the texts in them with their buckets."""
-    known = staged(members.groupBy("text_id").agg(
+def _large_bucket_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``_block_links`` of all large buckets, and the texts in them with their joined buckets."""
+    joined = staged(members.select("text_id", F.col("first").alias("bucket")).distinct().join(
+        classes.select("text_id", "shingles"), "text_id"), "near-joined-buckets")
+    sizes = joined.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    known = staged(join_frequent(joined, staged(sizes, "near-blocks"), "bucket", "texts", F.col("text_id")).groupBy("text_id").agg(
         F.collect_list("bucket").alias("buckets"), F.collect_list(F.struct("bucket", "blocks")).alias("homes")), "near-large")
     chosen = staged(texts.join(bounded_broadcast(known, MAX_BROADCAST_TEXTS), "text_id"), "near-large-texts")
     part = F.pmod(F.xxhash64("text_id"), F.col("home.blocks"))
@@ -202,14 +209,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("sketch", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))))
-    members = classes.select("text_id", "shingles", F.explode(band).alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    members = classes.select("text_id", F.explode(band).alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.min("text_id").alias("first"))
     shared = staged(
-        join_frequent(members.drop("shingles"), staged(buckets.where("texts > 1"), "near-buckets"), "bucket", "texts",
+        join_frequent(members, staged(buckets.where("texts > 1"), "near-buckets"), "bucket", "texts",
                       F.col("text_id")), "near-members")
     texts = docs.withColumnRenamed("doc_id", "text_id")
-    in_blocks, large = _large_bucket_links(shared.where(F.col("texts") > SMALL_BUCKET), texts)
+    in_blocks, large = _large_bucket_links(shared.where(F.col("texts") > SMALL_BUCKET), classes, texts)
 
     small = shared.where(F.col("texts") <= SMALL_BUCKET).groupBy("bucket").agg(F.sort_array(F.collect_list("text_id")).alias("ids"))
     pairs = small.select("ids", F.posexplode("ids").alias("at", "a")).select(
