@@ -18,6 +18,9 @@ from topuplens.operators.records import evaluate_once, is_json_object, parsed_lo
 from topuplens.schema import NOTIFY_SERVICE, RECORD_KEY, SUCCESS_CODE
 
 PAYMENT_SERVICE, REFUND_SERVICE = "payNotifyReq", "refundNotifyReq"
+# The way of an order from its creation to the top-up.
+FUNNEL_STEPS = ("makeNewOrder", "sendPayReq", PAYMENT_SERVICE, "sendRechargeReq", NOTIFY_SERVICE)
+FUNNEL_MEASURES = ("passed", "ended", "timed", "wait_ms")
 REQUIRED = ("orderId", "serviceName", "bussinessRst", "requestId")
 
 # How each column of an order's state merges.
@@ -97,3 +100,32 @@ def payment_settlement(settled: DataFrame) -> DataFrame:
         F.count_if(refunded & ~topped).alias("refunded"), F.count_if(topped & refunded).alias("both"),
         F.count_if(~topped & ~refunded).alias("neither"),
         F.coalesce(F.sum(F.when(~topped & ~refunded, F.col("fee"))), F.lit(0).cast("long")).alias("owed_fee"))
+
+
+def order_funnel(events: DataFrame, provinces: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Per day and region of an order's earliest event, one row for each step.
+
+    orders: all orders; passed: those with a success of the step; ended: those for which it is
+    the last step passed, even where earlier ones are missing; timed and wait_ms: orders that
+    passed this step and the one before, and the time between both successes.
+    """
+    def at(i: int) -> Column:
+        return F.col(f"step_{i}")
+
+    def measures(i: int) -> list[Column]:
+        ended = reduce(lambda a, b: a & b, [at(j).isNull() for j in range(i + 1, len(steps))], at(i).isNotNull())
+        wait = at(i) - at(i - 1) if i else F.lit(None).cast("long")
+        return [F.count(at(i)).alias(f"passed_{i}"), F.count_if(ended).alias(f"ended_{i}"),
+                F.count(wait).alias(f"timed_{i}"), F.coalesce(F.sum(wait), F.lit(0).cast("long")).alias(f"wait_ms_{i}")]
+
+    first = F.min(F.struct("event_time", *RECORD_KEY, "date", "provinceCode")).alias("first")
+    passed = [F.min(F.when(F.col("ok") & (F.col("service") == step), F.unix_millis("event_time"))).alias(f"step_{i}")
+              for i, step in enumerate(steps)]
+    orders = events.where(F.col("service").isin(*steps)).groupBy("orderId").agg(first, *passed)
+    placed = decode_codes(orders.select("first.date", "first.provinceCode", *[at(i) for i in range(len(steps))]),
+                          "provinceCode", provinces, "province")
+    totals = placed.groupBy("date", "province").agg(
+        F.count(F.lit(1)).alias("orders"), *[column for i in range(len(steps)) for column in measures(i)])
+    rows = [F.struct(F.lit(step).alias("step"), "orders", *[F.col(f"{name}_{i}").alias(name) for name in FUNNEL_MEASURES])
+            for i, step in enumerate(steps)]
+    return totals.select("date", "province", F.inline(F.array(*rows)))

@@ -82,3 +82,20 @@ def lost_topups(facts: DataFrame) -> DataFrame:
     return failed_orders(facts).groupBy("date", "province").agg(
         F.count(F.lit(1)).alias("failed"), F.count_if("recovered").alias("recovered"), F.count_if(lost).alias("lost"),
         F.coalesce(F.sum(F.when(lost, F.col("requested_fee"))), F.lit(0).cast("long")).alias("lost_fee"))
+
+
+def phone_retention(facts: DataFrame) -> DataFrame:
+    """Phones by the week of their first successful top-up, and how many came back in each later week.
+
+    first_week: its Monday; weeks_later: 0 for the first week itself; first_phones: all phones
+    of that week; phones: those topped up in the week counted.
+    """
+    week = F.to_date(F.date_trunc("week", "event_time"))
+    # A phone has at most as many entries as the log has weeks, however often it was topped up.
+    weeks = facts.where(F.col("success") & F.col("phoneno").isNotNull()).groupBy("phoneno").agg(F.collect_set(week).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("first"), F.explode("weeks").alias("week"))
+    later = (F.date_diff("week", "first") / 7).cast("int")
+    counts = active.groupBy("first", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("phones"))
+    first_phones = F.max(F.when(F.col("weeks_later") == 0, F.col("phones"))).over(Window.partitionBy("first"))
+    return counts.select(F.date_format("first", "yyyy-MM-dd").alias("first_week"), "weeks_later",
+                         first_phones.alias("first_phones"), "phones")

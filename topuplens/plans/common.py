@@ -23,8 +23,8 @@ def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, tables_dir)
 
 
-def load_all_facts(spark: SparkSession, tables_dir: str, extra_fields=()) -> DataFrame:
+def load_all_facts(spark: SparkSession, tables_dir: str, extra_fields=(), dedupe: bool = True) -> DataFrame:
     """Facts of both bus topics, the notifications' own and the orders'."""
     use_utc(spark)
     records = read_table(spark, tables_dir, "topup_messages").unionByName(read_table(spark, tables_dir, "order_messages"))
-    return build_facts(spread_across_cores(records), read_provinces(spark, tables_dir), extra_fields=extra_fields)
+    return build_facts(spread_across_cores(records), read_provinces(spark, tables_dir), extra_fields=extra_fields, dedupe=dedupe)

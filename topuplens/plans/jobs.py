@@ -19,6 +19,8 @@ from topuplens.operators import reports as rp
 from topuplens.operators import token_index as ti
 from topuplens.operators.facts import build_facts, checked_records, narrow_checked, rejects_from_checked
 from topuplens.operators.offsets import applied_flag, latest_ledger
+from topuplens.operators.ranked_search import ranked_search
+from topuplens.operators.spikes import failure_spikes
 from topuplens.plans.common import load_facts
 from topuplens.sinks.batches import replace_snapshot
 from topuplens.sinks.tables import (
@@ -35,6 +37,7 @@ from topuplens.sources import (
     read_log_file_records,
     read_messages,
     read_provinces,
+    read_search_requests,
     read_table,
 )
 from topuplens.sources.tables import spread_across_cores
@@ -190,6 +193,30 @@ def payment_settlement_report_job(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(f"{base}/report")
 
 
+def order_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write how far orders get from creation to top-up, per day, region and step."""
+    use_utc(spark)
+    report = f"{run_dir(spark, 'order_funnel')}/report"
+    records = spread_across_cores(read_table(spark, tables_dir, "order_messages"))
+    append_report(od.order_funnel(od.order_events(records), read_provinces(spark, tables_dir)), report)
+    return spark.read.parquet(report)
+
+
+def failure_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write an alert for each hour in which a region's top-ups failed more than in the week before."""
+    use_utc(spark)
+    alerts = f"{run_dir(spark, 'failure_spikes')}/alerts"
+    append_report(failure_spikes(load_facts(spark, tables_dir)), alerts)
+    return spark.read.parquet(alerts)
+
+
+def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ten most relevant documents of every stored word search."""
+    answers = f"{run_dir(spark, 'ranked_search')}/answers"
+    append_report(ranked_search(read_doc_store(spark, tables_dir), read_search_requests(spark, tables_dir)), answers)
+    return spark.read.parquet(answers)
+
+
 def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a token index of the documents after all change requests; how frequent each token is."""
     docs = dx.apply_requests(read_doc_store(spark, tables_dir), read_doc_requests(spark, tables_dir))

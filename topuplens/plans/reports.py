@@ -233,6 +233,12 @@ def phone_repeat_topups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ph.repeat_topups(ph.phone_orders(load_all_facts(spark, tables_dir, ["phoneno", "orderId"])))
 
 
+def phone_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the phones first topped up in a week, how many are topped up again in each later week."""
+    # Weeks are collected as sets, so redelivered records need no step of their own.
+    return ph.phone_retention(load_all_facts(spark, tables_dir, ["phoneno"], dedupe=False))
+
+
 def lost_topups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and region: failed orders whose phone was not topped up within a day, and the fee lost."""
     return ph.lost_topups(load_all_facts(spark, tables_dir, ["phoneno", "orderId"]))
