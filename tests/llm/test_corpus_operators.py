@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -300,6 +302,36 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+def test_words_sum_over_all_their_segmentations():
+    rng = random.Random(3)
+    mark = language_id.WORD_START
+    # Made-up pieces over two letters, one of them as long as a sentence.
+    pieces = sorted({mark, "a", "b", mark + "a", "ab", "ba", "aab", "bbbb", "ab" * 15})
+    model = language_id.PieceModel(pieces, ["x", "y"])
+    model.probabilities[model.pieces] = [[rng.uniform(1e-6, 0.3), rng.uniform(1e-6, 0.3)] for _ in pieces]
+
+    def listed(text):
+        """The probability of every segmentation by itself."""
+        return np.sum([model.probabilities[model.pieces[i]] * (listed(text[len(piece):]) if len(piece) < len(text) else 1)
+                       for i, piece in enumerate(pieces) if text.startswith(piece)], axis=0)
+
+    def summed(text):
+        """Exact fractions, so that nothing gets too small."""
+        sums = [[Fraction(1)] * 2]
+        for end in range(1, len(text) + 1):
+            sums.append([sum(Fraction(model.probabilities[model.pieces[i]][lang]) * sums[end - len(piece)][lang]
+                             for i, piece in enumerate(pieces) if text[:end].endswith(piece)) for lang in (0, 1)])
+        return [math.log(s.numerator) - math.log(s.denominator) for s in sums[-1]]
+
+    short = ["".join(rng.choices("ab", k=rng.randint(1, 12))) for _ in range(40)]
+    long = ["ab" * 40, "a" * 25, "".join(rng.choices("ab", k=300))]
+    want = [np.log(listed(mark + word)) for word in short] + [summed(mark + word) for word in long]
+    np.testing.assert_allclose(model.log_probabilities(short + long), want, rtol=1e-9)
+    # A letter that no piece has costs the same in every language.
+    [[x, y], [x_strange, y_strange]] = model.log_probabilities(["ab", "abé"])
+    assert x - x_strange == pytest.approx(y - y_strange) == pytest.approx(-math.log(model.strange))
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = quality.document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()

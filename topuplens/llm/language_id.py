@@ -25,8 +25,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 # Documents of each language to learn from, chosen by a hash of their id; they fit on one machine.
 TRAINING_ROWS = 600
 ROUNDS = 4
-MAX_PIECE = 8
-WIDTH = 24  # longer words are cut into stretches of this length
+WIDTH = 24  # training cuts longer words into stretches of this length; predictions never do
+RESCALE = 8  # letters after which sums are scaled up again, long before they get too small
 SMOOTHING = 0.05
 HELD_OUT_FOLD, FOLDS = 2, 4
 UNKNOWN = "und"
@@ -40,7 +40,7 @@ def vocabulary(folder: str | None = None) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= MAX_PIECE and (p == WORD_START or p.removeprefix(WORD_START).isalpha()))
+    return sorted(p for p in pieces if p == WORD_START or p.removeprefix(WORD_START).isalpha())
 
 
 def letter_words(words: pa.Array) -> pa.Array:
@@ -53,6 +53,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
+        self.longest = max(map(len, pieces), default=0)
         letters = sorted(set("".join(pieces)))
         self.letters = np.zeros(0x110000, dtype=np.uint8 if len(letters) < 255 else np.int32)
         self.letters[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
@@ -89,7 +90,7 @@ class PieceModel:
         """(start, end, rows, nodes) for all pieces in the rows, by ascending start."""
         for start in range(int(lengths.max(initial=0))):
             rows, node = np.flatnonzero(lengths > start), 1
-            for end in range(start + 1, min(start + MAX_PIECE, WIDTH) + 1):
+            for end in range(start + 1, min(start + self.longest, WIDTH) + 1):
                 node = self.trie[node, matrix[rows, end - 1]]
                 alive = (node > 0) & (lengths[rows] >= end)
                 rows, node = rows[alive], node[alive]
@@ -113,12 +114,47 @@ class PieceModel:
         return sums
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language."""
-        matrix, lengths, owner = self._matrix(words)
-        sums = self._forward(matrix, lengths)[lengths, np.arange(len(matrix))]
+        """Log probability of each word in each language, summed over all its segmentations.
+
+        A position that no piece reaches is passed as a strange letter.  Only the sums that a
+        piece can still reach are held, so memory does not grow with a word's length.
+        """
+        marked = [WORD_START + word for word in words]
+        lengths = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
+        letters = self.letters[np.frombuffer("".join(marked).encode("utf-32-le"), dtype=np.uint32)]
+        order = np.argsort(-lengths, kind="stable")
+        firsts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
         logs = np.zeros((len(words), len(self.languages)))
-        np.add.at(logs, owner, np.log(np.maximum(sums, 1e-300)))
-        return logs
+        slots = self.longest + 1
+        sums = np.zeros((slots, *logs.shape))  # by position, modulo the number of slots
+        sums[0], unfinished = 1, len(words)
+        for start in range(int(lengths.max(initial=0)) + 1):
+            here = sums[start % slots, :unfinished]
+            if start:
+                here = np.where(here == 0, before[:unfinished] * self.strange, here)
+            # Longest words come first, so those that go on stand before those that end here.
+            going_on = int(np.searchsorted(-lengths[:unfinished], -start))
+            logs[going_on:unfinished] += np.log(here[going_on:])
+            unfinished, here = going_on, here[:going_on].copy()
+            sums[start % slots] = 0
+            if start % RESCALE == RESCALE - 1:
+                scale = np.maximum(here, sums[:, :unfinished].max(axis=0))
+                logs[:unfinished] += np.log(scale)
+                here /= scale
+                sums[:, :unfinished] /= scale
+            rows, node = np.arange(unfinished), 1
+            for end in range(start + 1, start + slots):
+                node = self.trie[node, letters[firsts[rows] + end - 1]]
+                rows, node = rows[node > 0], node[node > 0]
+                sums[end % slots, rows] += here[rows] * self.probabilities[node]
+                longer = lengths[rows] > end
+                rows, node = rows[longer], node[longer]
+                if not len(rows):
+                    break
+            before = here
+        found = np.empty_like(logs)
+        found[order] = logs
+        return found
 
     def learn(self, words: list[str], counts: np.ndarray) -> None:
         """One round of expectation maximisation on ``counts`` (words x languages)."""
