@@ -15,9 +15,11 @@ from topuplens.operators import reports as rp
 from topuplens.operators import ranking as rk
 from topuplens.operators.facts import build_facts, rejects
 from topuplens.operators.offsets import latest_ledger, offset_ledger_update, resume_from_offsets, unapplied
+from topuplens.plans import streams
 from topuplens.schema import RECORD_SCHEMA
 from topuplens.sinks.batches import latest_batch, read_batches
 from topuplens.sources import read_ledger, read_messages, read_provinces, read_stream_table
+from topuplens.sources.tables import BACKLOG
 from topuplens.streaming import jobs as sj
 from topuplens.streaming import stateful as st
 from topuplens.streaming.ledgered import LedgeredJob, run_to_end
@@ -62,6 +64,22 @@ def test_stream_equals_batch_across_micro_batches(spark, sf001, scratch):
         assert ok, msg
 
 
+@pytest.mark.parametrize("table, stream", [("topup_messages", streams.message_stream)])
+def test_size_not_file_count_sets_the_micro_batches(spark, scratch, monkeypatch, table, stream):
+    B.golden_records(spark).repartition(4).write.parquet(f"{scratch}/{table}.parquet")
+
+    def batches(checkpoint: str) -> list[int]:
+        sizes = []
+        run_to_end(stream(spark, scratch).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+                   .option("checkpointLocation", f"{scratch}/{checkpoint}").trigger(**NOW).start())
+        return sizes
+
+    assert batches("whole") == [len(B.GOLDEN)]
+    monkeypatch.setitem(BACKLOG, "maxBytesPerTrigger", "1")
+    split = batches("split")
+    assert len(split) == 4 and sum(split) == len(B.GOLDEN)
+
+
 def test_restart_resumes_without_double_counting(spark, sf001, scratch):
     records = read_messages(spark, sf001)
     provinces = read_provinces(spark, sf001)

@@ -19,6 +19,7 @@ from topuplens.operators.orders import order_status, overdue_topups
 from topuplens.schema import RECORD_SCHEMA
 from topuplens.sinks.batches import latest_batch, read_batches
 from topuplens.sources import read_ledger, read_provinces, read_stream_table
+from topuplens.sources.tables import BACKLOG
 from topuplens.streaming import jobs as sj
 from topuplens.streaming import stateful as st
 from topuplens.streaming.ledgered import LedgeredJob, run_to_end
@@ -29,7 +30,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topup_messages`` of the folder as a stream (the glob names exactly that file)."""
-    return read_stream_table(spark, f"{tables_dir.rstrip('/')}/topup_message[s].parquet", RECORD_SCHEMA)
+    return read_stream_table(spark, f"{tables_dir.rstrip('/')}/topup_message[s].parquet", RECORD_SCHEMA, BACKLOG)
 
 
 def run_report(spark: SparkSession, tables_dir: str, job: str, report: sj.StreamReport,
