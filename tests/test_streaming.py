@@ -64,7 +64,8 @@ def test_stream_equals_batch_across_micro_batches(spark, sf001, scratch):
         assert ok, msg
 
 
-@pytest.mark.parametrize("table, stream", [("topup_messages", streams.message_stream)])
+@pytest.mark.parametrize("table, stream", [
+    ("topup_messages", streams.message_stream), ("order_messages", streams.order_stream)])
 def test_size_not_file_count_sets_the_micro_batches(spark, scratch, monkeypatch, table, stream):
     B.golden_records(spark).repartition(4).write.parquet(f"{scratch}/{table}.parquet")
 

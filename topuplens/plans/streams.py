@@ -105,7 +105,7 @@ def stream_dedupe_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``order_messages`` of the folder as a stream."""
-    return read_stream_table(spark, f"{tables_dir.rstrip('/')}/order_message[s].parquet", RECORD_SCHEMA)
+    return read_stream_table(spark, f"{tables_dir.rstrip('/')}/order_message[s].parquet", RECORD_SCHEMA, BACKLOG)
 
 
 def stream_order_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
