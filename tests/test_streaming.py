@@ -65,7 +65,8 @@ def test_stream_equals_batch_across_micro_batches(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("table, stream", [
-    ("topup_messages", streams.message_stream), ("order_messages", streams.order_stream)])
+    ("topup_messages", streams.message_stream), ("order_messages", streams.order_stream),
+    ("console_lines", streams.line_stream)])
 def test_size_not_file_count_sets_the_micro_batches(spark, scratch, monkeypatch, table, stream):
     B.golden_records(spark).repartition(4).write.parquet(f"{scratch}/{table}.parquet")
 

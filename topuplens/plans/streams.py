@@ -26,6 +26,7 @@ from topuplens.streaming.ledgered import LedgeredJob, run_to_end
 from topuplens.streaming.orders import OrderJob
 
 AVAILABLE_NOW = {"availableNow": True}
+LINE_SCHEMA = "line_id long, received_at timestamp_ntz, value string"
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,17 +135,15 @@ def hourly_revenue_watermarked(spark: SparkSession, tables_dir: str, lateness: s
     return spark.read.parquet(f"{base}/hours")
 
 
+def line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``console_lines`` of the folder as a stream."""
+    return read_stream_table(spark, f"{tables_dir.rstrip('/')}/console_line[s].parquet", LINE_SCHEMA, BACKLOG)
+
+
 def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative token counts over the console lines read as a stream."""
-    from pyspark.sql import types as T
-
     use_utc(spark)
     base = run_dir(spark, "stream_word_count")
-    schema = T.StructType([
-        T.StructField("line_id", T.LongType()), T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("value", T.StringType()),
-    ])
-    lines = read_stream_table(spark, f"{tables_dir.rstrip('/')}/console_line[s].parquet", schema)
-    counts = st.word_counts(lines)
+    counts = st.word_counts(line_stream(spark, tables_dir))
     run_to_end(st.start_snapshot_sink(counts, f"{base}/word_counts", f"{base}/checkpoint", AVAILABLE_NOW))
     return latest_batch(read_batches(spark, f"{base}/word_counts", counts.schema))
