@@ -244,6 +244,17 @@ def test_files_in_any_offset_order_lose_nothing(spark, sf001, scratch, order):
     assert tuple(got) == tuple(expected)
 
 
+def test_only_rejects_keep_their_line_while_a_batch_is_counted(spark, scratch):
+    # Made-up log lines, the last one broken on purpose.
+    records = B.golden_records(spark).union(B.records(spark, ["{bad"], start=100))
+    job = LedgeredJob(spark, f"{scratch}/job", sj.province_report(), B.provinces(spark))
+    job.prepare()
+    fresh = job.fresh(records.union(records), 0)
+    assert sorted((r.offset, r.value) for r in fresh.collect()) == [*((i, None) for i in range(len(B.GOLDEN))), (100, "{bad")]
+    job.process(records.where("offset < 3"), 0)
+    assert sorted(r.offset for r in job.fresh(records, 1).collect()) == [*range(3, len(B.GOLDEN)), 100]
+
+
 def test_counted_offsets_are_told_apart(spark):
     from topuplens.streaming import ledgered
 

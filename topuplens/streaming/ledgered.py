@@ -28,7 +28,6 @@ from topuplens.operators.offsets import unapplied
 from topuplens.schema import LEDGER_SCHEMA, RECORD_KEY, RECORD_SCHEMA
 from topuplens.sinks.batches import BATCH, read_batches, rows_of_batch, write_batch
 from topuplens.sinks.tables import merge_additive
-from topuplens.sources.tables import spread_across_cores
 
 EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 
@@ -71,9 +70,17 @@ def counted_offsets(records: DataFrame) -> DataFrame:
         F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
 
 
-def not_counted(records: DataFrame, applied: DataFrame) -> DataFrame:
-    """Records whose offset has no bit in ``applied``, of which only the blocks at hand are read."""
-    touched = records.select("topic", "partition", _block()).distinct()
+def seen_blocks(records: DataFrame) -> DataFrame:
+    """The blocks of offsets that the records lie in, with one past the largest offset of each."""
+    return records.groupBy("topic", "partition", _block()).agg((F.max("offset") + 1).alias("next_offset"))
+
+
+def not_counted(records: DataFrame, applied: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Records whose offset has no bit in ``applied``, of which only the blocks at hand are read.
+
+    ``blocks`` passes the records' :func:`seen_blocks` where they are known already.
+    """
+    touched = (seen_blocks(records) if blocks is None else blocks).select("topic", "partition", "block")
     marks = applied.join(touched, ["topic", "partition", "block"], "left_semi").groupBy(
         F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "block").agg(
         F.bitmap_or_agg("bits").alias("bits"))
@@ -99,33 +106,45 @@ class LedgeredJob:
         self.spark, self.folder, self.report, self.provinces = spark, folder.rstrip("/"), report, provinces
         self.initial_ledger = initial_ledger
         no_records = spark.createDataFrame([], RECORD_SCHEMA)
-        tables, _ = self._partial_tables(no_records)
-        tables |= {"applied": counted_offsets(no_records), "positions": self._positions(no_records, counted_offsets(no_records)),
+        tables, _ = self._partial_tables(self._checked(no_records))
+        tables |= {"applied": counted_offsets(no_records), "positions": self._positions(seen_blocks(no_records), counted_offsets(no_records)),
                    "start": spark.createDataFrame([], LEDGER_SCHEMA)}
         self._schemas = {name: df.schema for name, df in tables.items()}
         totals = {t.name: self._summed(t, tables[t.name]) for t in report.totals}
         self._schemas |= {name: derive(totals).schema for name, derive in report.derived.items()}
 
-    def _partial_tables(self, fresh: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-        """The batch's own rows of each table, and what was cached for them.  Each line is parsed once."""
+    def _checked(self, records: DataFrame) -> DataFrame:
+        """Records with the fields that the report needs; only rejects keep their line."""
+        return narrow_checked(checked_records(records, self.report.extra_fields, self.report.carry))
+
+    def fresh(self, batch: DataFrame, batch_id: int, blocks: DataFrame | None = None) -> DataFrame:
+        """The batch's records that no earlier batch has counted, each once and checked.
+
+        Copies meet in one task, which parses the lines before it sorts out copies, so whole
+        lines are neither sorted nor cached.
+        """
+        applied = self.rows("applied").where(F.col(BATCH) < batch_id)
+        checked = self._checked(unapplied(batch, self.read("start")).repartition(*RECORD_KEY))
+        return not_counted(checked, applied, seen_blocks(batch) if blocks is None else blocks).dropDuplicates(list(RECORD_KEY))
+
+    def _partial_tables(self, checked: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+        """The batch's own rows of each table, and what was cached for them."""
         report, cached, tables = self.report, [], {}
-        checked = checked_records(fresh, report.extra_fields, report.carry)
         if report.quarantine:
-            if report.totals or report.selected:
-                checked = narrow_checked(checked).persist()
-                cached.append(checked)
             tables[report.quarantine] = rejects_from_checked(checked, dedupe=False)
         if report.totals or report.selected:
             facts = build_facts(None, self.provinces, report.extra_fields, report.carry, dedupe=False,
-                                checked=checked).persist()
-            cached.append(facts)
+                                checked=checked)
+            # A single table needs few of the columns, and only those are worked out then.
+            if len(report.totals) + len(report.selected) > 1:
+                cached.append(facts.persist())
             tables |= {t.name: t.delta(facts).select(*t.keys, *t.measures, *t.maxima) for t in report.totals}
             tables |= {name: select(facts) for name, select in report.selected.items()}
         return tables, cached
 
     @staticmethod
-    def _positions(batch: DataFrame, counted: DataFrame) -> DataFrame:
-        seen = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    def _positions(blocks: DataFrame, counted: DataFrame) -> DataFrame:
+        seen = blocks.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
         new = counted.groupBy("topic", "partition").agg(F.sum(F.bitmap_count("bits")).alias("records"))
         return seen.join(new, ["topic", "partition"], "left").withColumn("records", F.coalesce("records", F.lit(0).cast("long")))
 
@@ -166,9 +185,9 @@ class LedgeredJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of records; the same ``batch_id`` again replaces its own rows."""
-        start, applied = self.read("start"), self.rows("applied").where(F.col(BATCH) < batch_id)
-        batch = spread_across_cores(batch.select(*RECORD_KEY, "value", "arrival_time"))
-        fresh = not_counted(unapplied(batch, start), applied).dropDuplicates(list(RECORD_KEY)).persist()
+        batch = batch.select(*RECORD_KEY, "value", "arrival_time")
+        blocks = seen_blocks(batch).persist()
+        fresh = self.fresh(batch, batch_id, blocks).persist()
         tables, cached = self._partial_tables(fresh)
         try:
             # Writing ``applied`` drops what was cached from it, so it comes after the others.
@@ -178,9 +197,9 @@ class LedgeredJob:
             for name, derive in self.report.derived.items():
                 write_batch(derive(totals), f"{self.folder}/{name}", batch_id)
             counted = self.rows("applied").where(F.col(BATCH) == batch_id)
-            write_batch(self._positions(batch, counted), f"{self.folder}/positions", batch_id)
+            write_batch(self._positions(blocks, counted), f"{self.folder}/positions", batch_id)
         finally:
-            for df in [*cached, fresh]:
+            for df in [*cached, fresh, blocks]:
                 df.unpersist()
 
     def prepare(self) -> None:
